@@ -42,6 +42,26 @@ def warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
     return wh.run_all()
 
 
+def current_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse | None:
+    """The stored warehouse of a folder if it has committed its last delivery, else None.
+
+    Never starts a build.
+    """
+    root = warehouse_root(spark, sf_dir)
+    with _GUARD:
+        wh = _OPEN.get(root)
+        if wh is None or wh.spark is not spark:
+            wh = Warehouse(spark, root, {e: scan_source(spark, sf_dir, e) for e in ENTITIES})
+            _OPEN[root] = wh
+    rec = wh.current()
+    if rec is None:
+        return None
+    if getattr(wh, "_last_delivery", None) is None:
+        deliveries = wh.deliveries()
+        wh._last_delivery = deliveries[-1] if deliveries else None
+    return wh if rec.run == wh._last_delivery else None
+
+
 def bronze_bookings_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bronze bookings after every delivery was appended under the high-water mark."""
     return warehouse(spark, sf_dir).bronze("bookings")

@@ -1,8 +1,8 @@
 """Dashboard jobs: each reads the staged tables of a folder and returns one report.
 
-The OBT is planned from the staged tables in the same job (see ``replay``), so a report is
-a single Spark plan from Parquet scan to aggregate, and only aggregated rows leave the
-executors.
+Reports read the stored OBT when the warehouse is current and otherwise plan it from the
+staged tables in the same job (see ``tables``); either way a report is one Spark plan from
+Parquet scan to aggregate, and only aggregated rows leave the executors.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.plans import dashboard as D
-from lodgeflow.plans import replay
+from lodgeflow.plans import tables
 
 # A narrowed selection: upper price bands, superhosts, one to three bedrooms, one year.
 NARROWED = D.Filters(
@@ -20,7 +20,7 @@ NARROWED = D.Filters(
 
 
 def base(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return D.report_base(replay.obt(spark, sf_dir))
+    return D.report_base(tables.obt(spark, sf_dir))
 
 
 def default_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
