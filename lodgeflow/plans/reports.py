@@ -121,3 +121,50 @@ def segment_summary_display(spark: SparkSession, sf_dir: str) -> DataFrame:
 def raw_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The default selection's bookings with nine display columns."""
     return D.raw_records(default_selection(spark, sf_dir))
+
+
+def _long(report: str, df: DataFrame, keys: list[str], metrics: list[str]) -> DataFrame:
+    """A report in long form: one row per key and metric, values as doubles."""
+    key = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("NULL")) for k in keys]) if keys else F.lit("")
+    pairs = F.create_map(*[x for m in metrics for x in (F.lit(m), F.col(m).cast("double"))])
+    return df.select(F.lit(report).alias("report"), key.alias("item"), F.explode(pairs).alias("metric", "value"))
+
+
+def refresh(base_df: DataFrame, filters: D.Filters = D.DEFAULT_FILTERS) -> DataFrame:
+    """Every filter choice, count, KPI and report of one selection, as one long frame.
+
+    All parts are planned over the same report base and unioned, so one action computes
+    the whole dashboard and only aggregated rows come back.
+    """
+    f = D.apply_filters(base_df, filters)
+    opts = D.filter_options(base_df)
+    parts = [
+        opts.select(F.lit("filter_options").alias("report"), F.explode("price_tags").alias("item"),
+                    F.lit("price_tag").alias("metric"), F.lit(None).cast("double").alias("value")),
+        opts.select(F.lit("filter_options").alias("report"), F.explode("months").alias("item"),
+                    F.lit("month").alias("metric"), F.lit(None).cast("double").alias("value")),
+        _long("filter_options", opts, [], ["min_bedrooms", "max_bedrooms"]),
+        _long("record_counts", D.record_counts(base_df, filters), [], ["shown", "total"]),
+        _long("kpis", D.kpis(f), [], ["total_bookings", "unique_hosts", "avg_price", "median_price",
+                                      "superhost_rate", "avg_guests"]),
+        _long("monthly_trend", D.monthly_trend(f), [D.MONTH], ["bookings", "avg_price"]),
+        _long("price_by_bedrooms", D.price_by_bedrooms(f), ["bedrooms"], ["avg_price"]),
+        _long("segment_share", D.segment_share(f), [D.TAG], ["bookings", "pct"]),
+        _long("price_spread", D.price_spread(f), [D.TAG], D.BOX_COLUMNS),
+        _long("price_density", D.price_density(f), [D.TAG, "point_index"], ["x", "density"]),
+        _long("superhost_pricing", D.superhost_pricing(f), [D.LABEL], ["avg_price", "median_price"]),
+        _long("response_quality_share", D.response_quality_share(f), ["response_rate_quality"], ["bookings", "pct"]),
+        _long("host_tenure", D.host_tenure(f), ["host_name", D.LABEL, "host_year"], ["avg_price", "bookings"]),
+        _long("segment_summary", D.segment_summary(f), [D.TAG, D.LABEL],
+              ["bookings", "avg_price", "median_price", "avg_bedrooms", "avg_guests"]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def dashboard_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The whole dashboard for the default selection in one job, in long form
+    (report, item, metric, value)."""
+    return refresh(base(spark, sf_dir))
