@@ -44,15 +44,18 @@ def scd2_merge(open_versions: DataFrame | None, feed: DataFrame, key: str, ts: s
     joined = o.join(f, F.col(f"o.{key}") == F.col(f"f.{key}"), "full_outer")
     advance = F.coalesce(F.col("f.updated_at") > F.col("o.updated_at"), F.lit(False))
     take_new = F.col(f"o.{key}").isNull() | advance
-    still_open = joined.select(
+    still_open = F.struct(
         *[F.when(take_new, F.col(f"f.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in cols],
         F.lit(OPEN).alias("kind"),
     )
-    closed = joined.where(advance).select(
+    closed = F.when(advance, F.struct(
         *[(F.col("f.updated_at") if c == "valid_to" else F.col(f"o.{c}")).alias(c) for c in cols],
         F.lit(CLOSED).alias("kind"),
-    )
-    return still_open.unionByName(closed)
+    ))
+    # One pass over the join emits the open version and, when the feed advanced, the
+    # version it closes.
+    rows = F.filter(F.array(still_open, closed), lambda v: v.isNotNull())
+    return joined.select(F.inline(rows))
 
 
 def scd2_init(feed: DataFrame, key: str, ts: str) -> DataFrame:

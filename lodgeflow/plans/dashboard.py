@@ -67,9 +67,15 @@ class Filters:
         else:
             conds.append(F.col("bedrooms").between(*self.bedrooms))
         if self.months is None:
-            conds.append(F.col(MONTH).isNotNull())
+            # Same rows as a non-NULL month, stated on the stored column so the scan can use it.
+            conds.append(F.col("booking_date").isNotNull())
         else:
             conds.append(F.col(MONTH).between(*self.months))
+            span = _month_span(*self.months)
+            if span is not None:
+                # The equivalent date range, which reaches the Parquet scan and skips row groups.
+                conds.append((F.col("booking_date") >= F.lit(span[0]).cast("timestamp_ntz"))
+                             & (F.col("booking_date") < F.lit(span[1]).cast("timestamp_ntz")))
         out = F.lit(True)
         for c in conds:
             out = out & c
@@ -79,6 +85,19 @@ class Filters:
 DEFAULT_FILTERS = Filters()
 
 
+def _month_span(lo: str, hi: str) -> tuple[str, str] | None:
+    """First day of month ``lo`` and first day after month ``hi``, for ``yyyy-MM`` bounds."""
+    import re
+
+    if not (re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", lo) and re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", hi)):
+        return None
+    year, month = int(hi[:4]), int(hi[5:])
+    year, month = (year + 1, 1) if month == 12 else (year, month + 1)
+    if year > 9999:
+        return None
+    return f"{lo}-01 00:00:00", f"{year:04d}-{month:02d}-01 00:00:00"
+
+
 def apply_filters(base: DataFrame, filters: Filters = DEFAULT_FILTERS) -> DataFrame:
     """Rows of the report base within the selection, as one pushed-down predicate."""
     return base.where(filters.predicate())
