@@ -20,7 +20,7 @@ from lodgeflow.session import checkpoint_root, input_fingerprint, table_path
 from lodgeflow.sources.staging import scan_source
 
 # Bumped whenever the stored layout or a table's meaning changes, so old state is not reused.
-STATE_VERSION = "warehouse-1"
+STATE_VERSION = "warehouse-2"
 
 _OPEN: dict[str, Warehouse] = {}
 _GUARD = threading.Lock()

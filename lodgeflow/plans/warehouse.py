@@ -58,6 +58,7 @@ LEDGER_SCHEMA = StructType([
     StructField("versions", MapType(StringType(), IntegerType())),
     StructField("bronze_rows", MapType(StringType(), LongType())),
     StructField("bronze_max", MapType(StringType(), StringType())),
+    StructField("open_rows", MapType(StringType(), LongType())),
 ])
 
 
@@ -69,6 +70,7 @@ class RunRecord:
     versions: dict[str, int] = field(default_factory=dict)
     bronze_rows: dict[str, int] = field(default_factory=dict)
     bronze_max: dict[str, str | None] = field(default_factory=dict)
+    open_rows: dict[str, int] = field(default_factory=dict)
     changed: set = field(default_factory=set)
     rebuilt: bool = False
 
@@ -114,13 +116,13 @@ class Warehouse:
             recs = {}
             for r in rows:
                 recs[r.run] = RunRecord(r.run, dict(r.versions or {}), dict(r.bronze_rows or {}),
-                                        dict(r.bronze_max or {}))
+                                        dict(r.bronze_max or {}), dict(r.open_rows or {}))
             self._records = [recs[k] for k in sorted(recs)]
         return self._records
 
     def _commit(self, rec: RunRecord) -> None:
         payload = json.dumps({"run": rec.run, "versions": rec.versions, "bronze_rows": rec.bronze_rows,
-                              "bronze_max": rec.bronze_max})
+                              "bronze_max": rec.bronze_max, "open_rows": rec.open_rows})
         (self.spark.range(1).select(F.lit(payload).alias("value"))
          .write.mode("append").text(self.path("_ledger")))
         self.records().append(rec)
@@ -265,17 +267,20 @@ class Warehouse:
         obt_df = self.spark.read.parquet(self._version_path("obt", rec.versions["obt"]))
         models.fact(obt_df).write.mode("overwrite").parquet(self._version_path("fact", rec.run))
 
-    def _merge_dimension(self, dim: str, rec: RunRecord, prev: RunRecord | None) -> None:
+    def _merge_dimension(self, dim: str, rec: RunRecord, prev: RunRecord | None) -> int:
         """Merge the run's OBT feed into a history; closed versions go to their own partition."""
         spec = models.DIMENSION_FEEDS[dim]
         feed = models.dimension_feed(self.spark.read.parquet(self._version_path("obt", rec.versions["obt"])), dim)
         open_prev = None
-        if prev is not None and f"dim.{dim}" in prev.versions:
-            # An empty open set leaves no folder; it merges like no history at all.
-            open_prev = self._read_optional(
+        # An empty open set leaves no folder; it merges like no history at all.
+        if prev is not None and f"dim.{dim}" in prev.versions and prev.open_rows.get(f"dim.{dim}", 1):
+            open_prev = self.spark.read.parquet(
                 self.path("dim", dim, f"run={prev.versions[f'dim.{dim}']}", f"kind={OPEN}"))
         merged = scd2_merge(open_prev, feed, spec["key"], spec["updated_at"])
+        obs = Observation(f"{dim}_{rec.run}")
+        merged = merged.observe(obs, F.count_if(F.col("kind") == OPEN).alias("open_rows"))
         merged.write.mode("overwrite").partitionBy("kind").parquet(self.path("dim", dim, f"run={rec.run}"))
+        return int(obs.get["open_rows"])
 
     def _parallel(self, fns):
         if not fns:
@@ -321,7 +326,7 @@ class Warehouse:
                 rec.versions["fact"] = rec.run
 
             def merge(d):
-                self._merge_dimension(d, rec, prev)
+                rec.open_rows[f"dim.{d}"] = self._merge_dimension(d, rec, prev)
                 rec.versions[f"dim.{d}"] = rec.run
             return [fact] + [lambda d=d: merge(d) for d in DIMENSIONS]
         raise ValueError(layer)
@@ -356,6 +361,8 @@ class Warehouse:
                     for k, v in prev.versions.items():
                         if self._layer_of(k) == layer:
                             rec.versions[k] = v
+                    if layer == "history":
+                        rec.open_rows.update(prev.open_rows)
                 first = base is None and i == 0
                 tasks += self._layer_tasks(layer, rec, prev, first, recs[:i])
             self._parallel(tasks)

@@ -146,10 +146,15 @@ class HostHistoryStream:
         batch = batch.where(F.col("host_id").isNotNull() & F.col("created_at").isNotNull())
         feed = latest_per_key(batch, "host_id").select(*HOST_HISTORY_COLUMNS)
         prev = self.log.before(delivery)
-        open_prev = None if prev is None else _read_optional(self.spark, f"{self.root}/run={prev}/kind={OPEN}")
+        open_prev = None
+        # The log notes how many versions each batch left open; an empty set has no folder.
+        if prev is not None and self.log.entries().get(prev) != "0":
+            open_prev = self.spark.read.parquet(f"{self.root}/run={prev}/kind={OPEN}")
         merged = scd2_merge(open_prev, feed, "host_id", "created_at")
+        obs = Observation(f"host_history_{delivery}")
+        merged = merged.observe(obs, F.count_if(F.col("kind") == OPEN).alias("n"))
         merged.write.mode("overwrite").partitionBy("kind").parquet(f"{self.root}/run={delivery}")
-        self.log.add(delivery)
+        self.log.add(delivery, str(obs.get["n"]))
 
     def run(self, deliveries: list[int] | None = None) -> "HostHistoryStream":
         deliveries = delivery_numbers(self.staged) if deliveries is None else deliveries
