@@ -7,7 +7,7 @@ Parquet scan to aggregate, and only aggregated rows leave the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.plans import dashboard as D
@@ -130,14 +130,92 @@ def _long(report: str, df: DataFrame, keys: list[str], metrics: list[str]) -> Da
     return df.select(F.lit(report).alias("report"), key.alias("item"), F.explode(pairs).alias("metric", "value"))
 
 
+# Groupings of the one-pass dashboard aggregate: report name and its grouping columns.
+GROUPINGS = {
+    "kpis": [],
+    "monthly_trend": [D.MONTH],
+    "price_by_bedrooms": ["bedrooms"],
+    "segment_share": [D.TAG],
+    "superhost_pricing": [D.LABEL],
+    "response_quality_share": ["response_rate_quality"],
+    "segment_summary": [D.TAG, D.LABEL],
+    "host_tenure": ["host_name"],
+}
+GROUPING_KEYS = [D.MONTH, "bedrooms", D.TAG, D.LABEL, "response_rate_quality", "host_name"]
+
+
+def _gid(cols: list[str]) -> int:
+    """``grouping_id()`` of a grouping: one bit per key left out, first key highest."""
+    n = len(GROUPING_KEYS)
+    return sum(1 << (n - 1 - i) for i, k in enumerate(GROUPING_KEYS) if k not in cols)
+
+
+def dashboard_aggregate(f: DataFrame) -> DataFrame:
+    """Every grouped figure of the dashboard in one aggregate over the selection.
+
+    The groupings are grouping sets of one aggregate: each row is expanded once per
+    grouping and aggregated partially before the shuffle, so the selection is scanned once
+    and only one row per group and partition moves.  ``gid`` tells the groupings apart.
+    Sums stay exact and are divided once, as in the single reports.
+    """
+    price = F.col(D.PRICE)
+    tenure_row = F.col("host_since").isNotNull() & F.col("host_name").isNotNull()
+    tenure_price = F.when(tenure_row, price)
+    return f.groupingSets([tuple(c) for c in GROUPINGS.values()], *GROUPING_KEYS).agg(
+        F.grouping_id().alias("gid"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count(price).alias("prices"),
+        F.sum(price).alias("price_sum"),
+        F.percentile(price.cast("double"), F.lit(0.5)).alias("median_price"),
+        F.sum("bedrooms").alias("bedroom_sum"), F.count("bedrooms").alias("bedroom_n"),
+        F.sum("accommodates").alias("guest_sum"), F.count("accommodates").alias("guest_n"),
+        F.sum(F.col("is_superhost").cast("int")).alias("superhosts"),
+        F.count_if(tenure_row).alias("tenure_rows"),
+        F.sum(tenure_price).alias("tenure_price_sum"), F.count(tenure_price).alias("tenure_prices"),
+        F.min(F.when(tenure_row, F.struct("host_since", D.LABEL))).alias("tenure_first"),
+    )
+
+
+def _ratio(num: str, den: str):
+    return F.try_divide(F.col(num).cast("double"), F.col(den))
+
+
+def _grouping(agg: DataFrame, report: str) -> DataFrame:
+    cols = GROUPINGS[report]
+    out = agg.where(F.col("gid") == _gid(cols))
+    for c in cols:
+        out = out.where(F.col(c).isNotNull())
+    return out
+
+
+def _share(df: DataFrame, count: str):
+    return F.col(count) * 100.0 / F.sum(count).over(Window.partitionBy())
+
+
 def refresh(base_df: DataFrame, filters: D.Filters = D.DEFAULT_FILTERS) -> DataFrame:
-    """Every filter choice, count, KPI and report of one selection, as one long frame.
+    """Every filter choice, count, KPI and report of one selection, as one long frame
+    (report, item, metric, value).
 
-    All parts are planned over the same report base and unioned, so one action computes
-    the whole dashboard and only aggregated rows come back.
+    The grouped reports all come from one grouping-sets aggregate over the selection; box
+    whiskers and the density curve take one more pass each, and the filter choices and
+    counts one pass over the base.  All parts are unioned, so one action computes the whole
+    dashboard and only aggregated rows come back.
     """
     f = D.apply_filters(base_df, filters)
+    agg = dashboard_aggregate(f)
     opts = D.filter_options(base_df)
+    kpis = _grouping(agg, "kpis").select(
+        F.col("rows").alias("total_bookings"),
+        F.lit(None).cast("double").alias("unique_hosts"),
+        _ratio("price_sum", "prices").alias("avg_price"), "median_price",
+        (_ratio("superhosts", "rows") * 100.0).alias("superhost_rate"),
+        _ratio("guest_sum", "guest_n").alias("avg_guests"))
+    names = _grouping(agg, "host_tenure").agg(F.count(F.lit(1)).alias("unique_hosts"))
+    tenure = _grouping(agg, "host_tenure").where(F.col("tenure_rows") > 0).select(
+        "host_name", F.col(f"tenure_first.{D.LABEL}").alias(D.LABEL),
+        F.year("tenure_first.host_since").alias("host_year"),
+        _ratio("tenure_price_sum", "tenure_prices").alias("avg_price"), F.col("tenure_prices").alias("bookings"))
+    quality = _grouping(agg, "response_quality_share")
     parts = [
         opts.select(F.lit("filter_options").alias("report"), F.explode("price_tags").alias("item"),
                     F.lit("price_tag").alias("metric"), F.lit(None).cast("double").alias("value")),
@@ -145,23 +223,34 @@ def refresh(base_df: DataFrame, filters: D.Filters = D.DEFAULT_FILTERS) -> DataF
                     F.lit("month").alias("metric"), F.lit(None).cast("double").alias("value")),
         _long("filter_options", opts, [], ["min_bedrooms", "max_bedrooms"]),
         _long("record_counts", D.record_counts(base_df, filters), [], ["shown", "total"]),
-        _long("kpis", D.kpis(f), [], ["total_bookings", "unique_hosts", "avg_price", "median_price",
-                                      "superhost_rate", "avg_guests"]),
-        _long("monthly_trend", D.monthly_trend(f), [D.MONTH], ["bookings", "avg_price"]),
-        _long("price_by_bedrooms", D.price_by_bedrooms(f), ["bedrooms"], ["avg_price"]),
-        _long("segment_share", D.segment_share(f), [D.TAG], ["bookings", "pct"]),
+        _long("kpis", kpis, [], ["total_bookings", "avg_price", "median_price", "superhost_rate", "avg_guests"]),
+        _long("kpis", names, [], ["unique_hosts"]),
+        _long("monthly_trend", _grouping(agg, "monthly_trend").where(F.col("prices") > 0).select(
+            D.MONTH, F.col("prices").alias("bookings"), _ratio("price_sum", "prices").alias("avg_price")),
+            [D.MONTH], ["bookings", "avg_price"]),
+        _long("price_by_bedrooms", _grouping(agg, "price_by_bedrooms").select(
+            "bedrooms", _ratio("price_sum", "prices").alias("avg_price")), ["bedrooms"], ["avg_price"]),
+        _long("segment_share", _grouping(agg, "segment_share").select(
+            D.TAG, F.col("rows").alias("bookings"), _share(agg, "rows").alias("pct")), [D.TAG], ["bookings", "pct"]),
         _long("price_spread", D.price_spread(f), [D.TAG], D.BOX_COLUMNS),
         _long("price_density", D.price_density(f), [D.TAG, "point_index"], ["x", "density"]),
-        _long("superhost_pricing", D.superhost_pricing(f), [D.LABEL], ["avg_price", "median_price"]),
-        _long("response_quality_share", D.response_quality_share(f), ["response_rate_quality"], ["bookings", "pct"]),
-        _long("host_tenure", D.host_tenure(f), ["host_name", D.LABEL, "host_year"], ["avg_price", "bookings"]),
-        _long("segment_summary", D.segment_summary(f), [D.TAG, D.LABEL],
-              ["bookings", "avg_price", "median_price", "avg_bedrooms", "avg_guests"]),
+        _long("superhost_pricing", _grouping(agg, "superhost_pricing").select(
+            D.LABEL, _ratio("price_sum", "prices").alias("avg_price"), "median_price"),
+            [D.LABEL], ["avg_price", "median_price"]),
+        _long("response_quality_share", quality.select(
+            "response_rate_quality", F.col("rows").alias("bookings"), F.bround(_share(quality, "rows"), 1).alias("pct")),
+            ["response_rate_quality"], ["bookings", "pct"]),
+        _long("host_tenure", tenure, ["host_name", D.LABEL, "host_year"], ["avg_price", "bookings"]),
+        _long("segment_summary", _grouping(agg, "segment_summary").select(
+            D.TAG, D.LABEL, F.col("prices").alias("bookings"), _ratio("price_sum", "prices").alias("avg_price"),
+            "median_price", _ratio("bedroom_sum", "bedroom_n").alias("avg_bedrooms"),
+            _ratio("guest_sum", "guest_n").alias("avg_guests")),
+            [D.TAG, D.LABEL], ["bookings", "avg_price", "median_price", "avg_bedrooms", "avg_guests"]),
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.where(~((F.col("report") == "kpis") & (F.col("metric") == "unique_hosts") & F.col("value").isNull()))
 
 
 def dashboard_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
