@@ -111,3 +111,49 @@ def test_dashboard_refresh_covers_every_report(spark):
     kpis = {r.metric: r.value for r in out.where("report = 'kpis'").collect()}
     exact = reports.dashboard_kpis(spark, data_dir("sf0.001")).first()
     assert kpis["total_bookings"] == exact.total_bookings and kpis["median_price"] == exact.median_price
+
+
+def test_dashboard_refresh_equals_single_reports(spark, selection):
+    import math
+
+    got = {(r.report, r.item, r.metric): r.value for r in reports.refresh(
+        D.report_base(replay.obt(spark, data_dir("odd")))).collect()}
+
+    def check(report, df, keys, metrics):
+        for r in df.collect():
+            item = "|".join("NULL" if r[k] is None else str(r[k]) for k in keys) if keys else ""
+            for m in metrics:
+                want = None if r[m] is None else float(r[m])
+                have = got[(report, item, m)]
+                assert (have is None and want is None) or math.isclose(have, want, rel_tol=1e-9, abs_tol=1e-9), \
+                    (report, item, m, have, want)
+
+    check("kpis", D.kpis(selection), [], ["total_bookings", "unique_hosts", "avg_price", "median_price",
+                                         "superhost_rate", "avg_guests"])
+    check("monthly_trend", D.monthly_trend(selection), [D.MONTH], ["bookings", "avg_price"])
+    check("price_by_bedrooms", D.price_by_bedrooms(selection), ["bedrooms"], ["avg_price"])
+    check("segment_share", D.segment_share(selection), [D.TAG], ["bookings", "pct"])
+    check("superhost_pricing", D.superhost_pricing(selection), [D.LABEL], ["avg_price", "median_price"])
+    check("response_quality_share", D.response_quality_share(selection), ["response_rate_quality"], ["bookings", "pct"])
+    check("host_tenure", D.host_tenure(selection), ["host_name", D.LABEL, "host_year"], ["avg_price", "bookings"])
+    check("segment_summary", D.segment_summary(selection), [D.TAG, D.LABEL],
+          ["bookings", "avg_price", "median_price", "avg_bedrooms", "avg_guests"])
+    check("price_spread", D.price_spread(selection), [D.TAG], D.BOX_COLUMNS)
+
+
+def test_filters_none_versus_empty_and_month_span():
+    from lodgeflow.plans.dashboard import _month_span
+
+    assert _month_span("2023-01", "2023-12") == ("2023-01-01 00:00:00", "2024-01-01 00:00:00")
+    assert _month_span("2023-02", "2023-02") == ("2023-02-01 00:00:00", "2023-03-01 00:00:00")
+    assert _month_span("2023-1", "2023-12") is None
+
+
+def test_empty_segment_list_keeps_null_tags(spark):
+    rows = [(None, 1, "2024-01"), ("low", 1, "2024-01"), ("high", None, "2024-02")]
+    df = spark.createDataFrame(rows, f"{D.TAG} string, bedrooms int, {D.MONTH} string").withColumn(
+        "booking_date", F.to_timestamp(F.concat(D.MONTH, F.lit("-01"))).cast("timestamp_ntz")).withColumn(
+        D.LABEL, F.lit("Superhost"))
+    assert D.apply_filters(df).count() == 1
+    assert D.apply_filters(df, D.Filters(segments=())).count() == 2
+    assert D.apply_filters(df, D.Filters(segments=(), bedrooms=(0, 5), months=("2024-01", "2024-01"))).count() == 2
