@@ -139,9 +139,8 @@ GROUPINGS = {
     "superhost_pricing": [D.LABEL],
     "response_quality_share": ["response_rate_quality"],
     "segment_summary": [D.TAG, D.LABEL],
-    "host_tenure": ["host_name"],
 }
-GROUPING_KEYS = [D.MONTH, "bedrooms", D.TAG, D.LABEL, "response_rate_quality", "host_name"]
+GROUPING_KEYS = [D.MONTH, "bedrooms", D.TAG, D.LABEL, "response_rate_quality"]
 
 
 def _gid(cols: list[str]) -> int:
@@ -156,11 +155,10 @@ def dashboard_aggregate(f: DataFrame) -> DataFrame:
     The groupings are grouping sets of one aggregate: each row is expanded once per
     grouping and aggregated partially before the shuffle, so the selection is scanned once
     and only one row per group and partition moves.  ``gid`` tells the groupings apart.
-    Sums stay exact and are divided once, as in the single reports.
+    Sums stay exact and are divided once, as in the single reports.  Every aggregate is
+    hash-based, so the expanded rows are never sorted.
     """
     price = F.col(D.PRICE)
-    tenure_row = F.col("host_since").isNotNull() & F.col("host_name").isNotNull()
-    tenure_price = F.when(tenure_row, price)
     return f.groupingSets([tuple(c) for c in GROUPINGS.values()], *GROUPING_KEYS).agg(
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("rows"),
@@ -170,9 +168,27 @@ def dashboard_aggregate(f: DataFrame) -> DataFrame:
         F.sum("bedrooms").alias("bedroom_sum"), F.count("bedrooms").alias("bedroom_n"),
         F.sum("accommodates").alias("guest_sum"), F.count("accommodates").alias("guest_n"),
         F.sum(F.col("is_superhost").cast("int")).alias("superhosts"),
+    )
+
+
+_EPOCH = F.lit("1970-01-01").cast("date")
+
+
+def host_aggregate(f: DataFrame) -> DataFrame:
+    """Per host name: rows with a joining date, their priced bookings and price sum, and
+    the smallest (joining date, label) among them.
+
+    The pair is packed into one number, day number times two plus one for ``Superhost``
+    (which sorts after ``Non-Superhost``), so its minimum is a hash aggregate.
+    """
+    tenure_row = F.col("host_since").isNotNull()
+    tenure_price = F.when(tenure_row, F.col(D.PRICE))
+    packed = F.date_diff(F.col("host_since").cast("date"), _EPOCH).cast("long") * 2 + \
+        F.when(F.col(D.LABEL) == "Superhost", 1).otherwise(0)
+    return f.where(F.col("host_name").isNotNull()).groupBy("host_name").agg(
         F.count_if(tenure_row).alias("tenure_rows"),
         F.sum(tenure_price).alias("tenure_price_sum"), F.count(tenure_price).alias("tenure_prices"),
-        F.min(F.when(tenure_row, F.struct("host_since", D.LABEL))).alias("tenure_first"),
+        F.min(F.when(tenure_row, packed)).alias("tenure_first"),
     )
 
 
@@ -196,9 +212,9 @@ def refresh(base_df: DataFrame, filters: D.Filters = D.DEFAULT_FILTERS) -> DataF
     """Every filter choice, count, KPI and report of one selection, as one long frame
     (report, item, metric, value).
 
-    The grouped reports all come from one grouping-sets aggregate over the selection; box
-    whiskers and the density curve take one more pass each, and the filter choices and
-    counts one pass over the base.  All parts are unioned, so one action computes the whole
+    The grouped reports all come from one grouping-sets aggregate over the selection and
+    one per-host aggregate; box whiskers and the density curve take one more pass each, and
+    the filter choices and counts one pass over the base.  All parts are unioned, so one action computes the whole
     dashboard and only aggregated rows come back.
     """
     f = D.apply_filters(base_df, filters)
@@ -210,10 +226,13 @@ def refresh(base_df: DataFrame, filters: D.Filters = D.DEFAULT_FILTERS) -> DataF
         _ratio("price_sum", "prices").alias("avg_price"), "median_price",
         (_ratio("superhosts", "rows") * 100.0).alias("superhost_rate"),
         _ratio("guest_sum", "guest_n").alias("avg_guests"))
-    names = _grouping(agg, "host_tenure").agg(F.count(F.lit(1)).alias("unique_hosts"))
-    tenure = _grouping(agg, "host_tenure").where(F.col("tenure_rows") > 0).select(
-        "host_name", F.col(f"tenure_first.{D.LABEL}").alias(D.LABEL),
-        F.year("tenure_first.host_since").alias("host_year"),
+    hosts = host_aggregate(f)
+    names = hosts.agg(F.count(F.lit(1)).alias("unique_hosts"))
+    first_day = F.date_add(_EPOCH, F.floor(F.col("tenure_first") / 2).cast("int"))
+    tenure = hosts.where(F.col("tenure_rows") > 0).select(
+        "host_name",
+        F.when(F.pmod("tenure_first", F.lit(2)) == 1, "Superhost").otherwise("Non-Superhost").alias(D.LABEL),
+        F.year(first_day).alias("host_year"),
         _ratio("tenure_price_sum", "tenure_prices").alias("avg_price"), F.col("tenure_prices").alias("bookings"))
     quality = _grouping(agg, "response_quality_share")
     parts = [
