@@ -171,7 +171,8 @@ def dashboard_aggregate(f: DataFrame) -> DataFrame:
     )
 
 
-_EPOCH = F.lit("1970-01-01").cast("date")
+def _epoch():
+    return F.lit("1970-01-01").cast("date")
 
 
 def host_aggregate(f: DataFrame) -> DataFrame:
@@ -183,7 +184,7 @@ def host_aggregate(f: DataFrame) -> DataFrame:
     """
     tenure_row = F.col("host_since").isNotNull()
     tenure_price = F.when(tenure_row, F.col(D.PRICE))
-    packed = F.date_diff(F.col("host_since").cast("date"), _EPOCH).cast("long") * 2 + \
+    packed = F.date_diff(F.col("host_since").cast("date"), _epoch()).cast("long") * 2 + \
         F.when(F.col(D.LABEL) == "Superhost", 1).otherwise(0)
     return f.where(F.col("host_name").isNotNull()).groupBy("host_name").agg(
         F.count_if(tenure_row).alias("tenure_rows"),
@@ -228,7 +229,7 @@ def refresh(base_df: DataFrame, filters: D.Filters = D.DEFAULT_FILTERS) -> DataF
         _ratio("guest_sum", "guest_n").alias("avg_guests"))
     hosts = host_aggregate(f)
     names = hosts.agg(F.count(F.lit(1)).alias("unique_hosts"))
-    first_day = F.date_add(_EPOCH, F.floor(F.col("tenure_first") / 2).cast("int"))
+    first_day = F.date_add(_epoch(), F.floor(F.col("tenure_first") / 2).cast("int"))
     tenure = hosts.where(F.col("tenure_rows") > 0).select(
         "host_name",
         F.when(F.pmod("tenure_first", F.lit(2)) == 1, "Superhost").otherwise("Non-Superhost").alias(D.LABEL),
