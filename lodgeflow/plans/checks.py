@@ -14,7 +14,7 @@ from lodgeflow.sources.staging import scan_source
 
 ENTITIES = ("bookings", "listings", "hosts")
 
-# Freshness limits of the staged tables and the time they are judged at.
+# Freshness limits of the staged tables and the time at which ages are measured.
 FRESHNESS_AS_OF = "2025-01-01 00:00:00"
 FRESHNESS_WARN_HOURS = 24.0
 FRESHNESS_ERROR_HOURS = 72.0
