@@ -95,6 +95,8 @@ class Warehouse:
         self.cast_mode = cast_mode
         self.threads = threads
         self._records: list[RunRecord] | None = None
+        # Version folders written by this object, the only ones it may remove.
+        self._written: set[str] = set()
 
     # ----------------------------------------------------------------- locations
     def path(self, *parts) -> str:
@@ -127,6 +129,30 @@ class Warehouse:
          .write.mode("append").text(self.path("_ledger")))
         self.records().append(rec)
 
+    def _version_folder(self, key: str, run: int) -> str:
+        """Folder of one stored version; for a history only its open part is a version."""
+        if key.startswith("dim."):
+            return self.path("dim", key[4:], f"run={run}", f"kind={OPEN}")
+        return self._version_path(key, run)
+
+    def _remove_superseded(self, rec: RunRecord, prev: RunRecord | None) -> None:
+        """Delete the versions a committed run replaced, if this object wrote them.
+
+        Keeps storage near two versions per table instead of one per run.  Closed history
+        versions are never touched, and versions from other builds are left alone.
+        """
+        if prev is None:
+            return
+        for key, old in prev.versions.items():
+            if rec.versions.get(key) == old:
+                continue
+            folder = self._version_folder(key, old)
+            if folder in self._written:
+                jvm = self.spark.sparkContext._jvm
+                target = jvm.org.apache.hadoop.fs.Path(folder)
+                target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+                self._written.discard(folder)
+
     def current(self) -> RunRecord | None:
         recs = self.records()
         return recs[-1] if recs else None
@@ -256,16 +282,21 @@ class Warehouse:
             target = self.spark.read.schema(SILVER_SCHEMAS[entity]).parquet(
                 self._version_path(f"silver.{entity}", prev.versions[f"silver.{entity}"]))
         upsert(target, src, KEYS[entity]).write.mode("overwrite").parquet(self._version_path(f"silver.{entity}", run))
+        self._written.add(self._version_path(f"silver.{entity}", run))
 
     def _build_obt(self, rec: RunRecord) -> None:
         silver = {e: self.spark.read.schema(SILVER_SCHEMAS[e]).parquet(
             self._version_path(f"silver.{e}", rec.versions[f"silver.{e}"])) for e in ENTITIES}
         obt_df = models.obt(silver["bookings"], silver["listings"], silver["hosts"])
-        obt_df.write.mode("overwrite").parquet(self._version_path("obt", rec.run))
+        # Rows sorted by date within each file keep Parquet row-group ranges tight, so date
+        # and month filters of the reports skip row groups; no extra shuffle is added.
+        obt_df.sortWithinPartitions("booking_date").write.mode("overwrite").parquet(self._version_path("obt", rec.run))
+        self._written.add(self._version_path("obt", rec.run))
 
     def _build_fact(self, rec: RunRecord) -> None:
         obt_df = self.spark.read.parquet(self._version_path("obt", rec.versions["obt"]))
         models.fact(obt_df).write.mode("overwrite").parquet(self._version_path("fact", rec.run))
+        self._written.add(self._version_path("fact", rec.run))
 
     def _merge_dimension(self, dim: str, rec: RunRecord, prev: RunRecord | None) -> int:
         """Merge the run's OBT feed into a history; closed versions go to their own partition."""
@@ -280,6 +311,7 @@ class Warehouse:
         obs = Observation(f"{dim}_{rec.run}")
         merged = merged.observe(obs, F.count_if(F.col("kind") == OPEN).alias("open_rows"))
         merged.write.mode("overwrite").partitionBy("kind").parquet(self.path("dim", dim, f"run={rec.run}"))
+        self._written.add(self._version_folder(f"dim.{dim}", rec.run))
         return int(obs.get["open_rows"])
 
     def _parallel(self, fns):
@@ -369,6 +401,8 @@ class Warehouse:
             done = step - (n_layers - 1)
             if 0 <= done < len(runs):
                 self._commit(recs[done])
+                # Runs still in flight read only versions of this run or later ones.
+                self._remove_superseded(recs[done], recs[done - 1] if done else base)
         return recs
 
     @staticmethod
