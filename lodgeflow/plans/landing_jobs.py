@@ -30,3 +30,30 @@ def landing_hosts_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
 def landing_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every landing line that is neither a header, empty, nor a well-formed record."""
     return landing.quarantine(landing_lines(spark, sf_dir))
+
+
+def landing_deliveries(lines: DataFrame, entity: str) -> DataFrame:
+    """Well-formed landing records of an entity as staged rows: the delivery number is
+    read from the ``dNNN`` folder of each file."""
+    from pyspark.sql import functions as F
+
+    from lodgeflow.sources.schemas import STAGING_SCHEMAS
+
+    parsed = landing.parse_entity(lines, entity)
+    delivery = F.regexp_extract("source_file", r"/d(\d+)/", 1).cast("int")
+    return parsed.withColumn("delivery_no", delivery).select(*[f.name for f in STAGING_SCHEMAS[entity]])
+
+
+def landing_bronze_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bronze bookings after the staged deliveries and then the landing deliveries were
+    loaded in delivery order under the high-water mark.
+
+    The landing files continue the staged deliveries; their well-formed records join the
+    load with the delivery number of their folder, malformed lines stay in the quarantine.
+    """
+    from lodgeflow.operators.incremental import replay_loads
+    from lodgeflow.sources.staging import scan_source
+
+    staged = scan_source(spark, sf_dir, "bookings")
+    landed = landing_deliveries(landing_lines(spark, sf_dir), "bookings")
+    return replay_loads(staged.unionByName(landed))

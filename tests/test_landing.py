@@ -77,3 +77,25 @@ def test_every_data_line_lands_in_exactly_one_place(spark):
     assert placed.count() == data.count()
     assert placed.distinct().count() == data.distinct().count()
     assert data.subtract(placed).count() == 0
+
+
+def test_landing_deliveries_continue_the_bronze_load(spark):
+    import os
+
+    from lodgeflow.plans import landing_jobs
+    from tests.conftest import data_dir
+    from tests.test_operators import brute_loads
+
+    folder = data_dir("sf0.001")
+    out = landing_jobs.landing_bronze_load(spark, folder)
+    staged = spark.read.parquet(os.path.join(folder, "bookings.parquet"))
+    landed = landing_jobs.landing_deliveries(landing_jobs.landing_lines(spark, folder), "bookings")
+    assert landed.where("delivery_no IS NULL").count() == 0
+    rows = [tuple(r) for r in staged.unionByName(landed).collect()]
+    cols = staged.columns
+    key = [cols.index(c) for c in ("booking_id", "booking_status", "created_at", "delivery_no")]
+    simple = [(r[key[0]], r[key[1]], r[key[2]], r[key[3]]) for r in rows]
+    expected = sorted(brute_loads(simple), key=repr)
+    got = sorted(((r.booking_id, r.booking_status, r.created_at, r.delivery_no) for r in out.collect()), key=repr)
+    assert got == expected
+    assert out.where("delivery_no > 48").count() > 0
