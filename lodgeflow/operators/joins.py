@@ -9,6 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def hot_keys(counts: DataFrame, key: str, count: str, total, share: float, rows_per_bucket: int) -> DataFrame:
+    """Keys whose row count is at least ``share`` of ``total``, with the number of buckets
+    their rows are spread over (one per ``rows_per_bucket`` rows).
+
+    At most ``1 / share`` keys qualify, so the result has a proven size bound and can be
+    broadcast.
+    """
+    return counts.where(F.col(count) >= total * share).select(
+        F.col(key).alias("_hot_key"),
+        F.greatest(F.lit(1), F.ceil(F.col(count) / F.lit(rows_per_bucket))).cast("int").alias("_buckets"),
+    )
+
+
 @dataclass
 class JoinSpec:
     """One table of a join chain.
@@ -23,6 +36,37 @@ class JoinSpec:
     columns: dict[str, str]
     join_on: tuple[str, str] | None = None
     extra: dict = field(default_factory=dict)
+    # Optional hot keys of this join (``_hot_key``, ``_buckets``) and the column of the rows
+    # being joined that spreads a hot key's rows over its buckets.
+    hot: DataFrame | None = None
+    spread_by: str | None = None
+
+
+def skew_split_step(acc: DataFrame, spec: JoinSpec) -> DataFrame:
+    """A left join in which the rows of each hot key are split over that key's buckets.
+
+    A left row with a hot key gets bucket ``xxhash64(spread_by) mod buckets`` (the same on
+    every task retry), and the key's right rows are copied once per bucket; other rows use
+    bucket 0.  The join then shuffles on (key, bucket), so no task receives a hot key's rows
+    whole.  The hot-key table is bounded by construction and broadcast.
+    """
+    left, right = spec.join_on
+    salt, rsalt = f"_salt_{spec.alias}", f"_copy_{spec.alias}"
+    hot = F.broadcast(spec.hot)
+    lk = F.col(left)
+    with_hot = acc.join(hot, lk == F.col("_hot_key"), "left")
+    bucket = F.when(F.col("_buckets").isNotNull(),
+                    F.pmod(F.xxhash64(F.col(spec.spread_by)), F.col("_buckets").cast("long")))
+    salted_left = with_hot.withColumn(salt, F.coalesce(bucket, F.lit(0).cast("long"))).drop("_hot_key", "_buckets")
+    rk = F.col(right)
+    copies = F.when(F.col("_buckets").isNotNull(), F.sequence(F.lit(0).cast("long"), (F.col("_buckets") - 1).cast("long")))
+    salted_right = spec.df.join(hot, rk == F.col("_hot_key"), "left").select(
+        *[F.col(c) for c in spec.df.columns],
+        F.explode(F.coalesce(copies, F.array(F.lit(0).cast("long")))).alias(rsalt),
+    )
+    r = salted_right.alias(spec.alias)
+    cond = (F.col(left) == F.col(f"{spec.alias}.{right}")) & (F.col(salt) == F.col(rsalt))
+    return salted_left.join(r, cond, "left").drop(salt, rsalt)
 
 
 def join_chain(specs: list[JoinSpec]) -> DataFrame:
@@ -36,7 +80,9 @@ def join_chain(specs: list[JoinSpec]) -> DataFrame:
 
     def step(acc: DataFrame, spec: JoinSpec) -> DataFrame:
         left, right = spec.join_on
-        return acc.join(spec.df.alias(spec.alias), F.col(left) == F.col(f"{spec.alias}.{right}"), "left")
+        if spec.hot is None:
+            return acc.join(spec.df.alias(spec.alias), F.col(left) == F.col(f"{spec.alias}.{right}"), "left")
+        return skew_split_step(acc, spec)
 
     joined = reduce(step, rest, base.df.alias(base.alias))
     return joined.select(*[

@@ -82,3 +82,16 @@ def test_restart_and_repeat_change_nothing(spark, staged_dir, scratch_dir):
     again = new_warehouse(spark, staged_dir, root).run_all()
     assert [r.run for r in again.records()] == [1, 2, 3]
     assert norm(again.obt().collect()) == norm(full.obt().collect())
+
+
+def test_obt_split_of_hot_keys_keeps_every_row(spark):
+    from lodgeflow.plans import models
+    from tests.conftest import data_dir
+
+    folder = data_dir("odd")
+    b, l, h = (replay.silver(spark, folder, e) for e in ("bookings", "listings", "hosts"))
+    plain = models.obt(b, l, h, hot_share=None)
+    # A tiny share and task size make many keys hot and split each over many tasks.
+    split = models.obt(b, l, h, hot_share=0.001, rows_per_task=7)
+    assert norm(split.collect()) == norm(plain.collect())
+    assert split.count() == b.count()
