@@ -1,7 +1,6 @@
 """Generic operators against brute-force Python versions on small built rows."""
 
 import datetime as dt
-import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
