@@ -284,10 +284,14 @@ class Warehouse:
         upsert(target, src, KEYS[entity]).write.mode("overwrite").parquet(self._version_path(f"silver.{entity}", run))
         self._written.add(self._version_path(f"silver.{entity}", run))
 
-    def _build_obt(self, rec: RunRecord) -> None:
+    def _build_obt(self, rec: RunRecord, pending: list[RunRecord] = ()) -> None:
         silver = {e: self.spark.read.schema(SILVER_SCHEMAS[e]).parquet(
             self._version_path(f"silver.{e}", rec.versions[f"silver.{e}"])) for e in ENTITIES}
-        obt_df = models.obt(silver["bookings"], silver["listings"], silver["hosts"])
+        # Bronze rows loaded so far bound the OBT's rows; below one join task's worth no key
+        # can need splitting, so the hot-key counts are skipped.
+        loaded = sum(r.bronze_rows.get("bookings", 0) for r in [*self.records(), *pending, rec])
+        hot_share = models.HOT_KEY_SHARE if loaded >= models.HOT_ROWS_PER_TASK else None
+        obt_df = models.obt(silver["bookings"], silver["listings"], silver["hosts"], hot_share=hot_share)
         # Rows sorted by date within each file keep Parquet row-group ranges tight, so date
         # and month filters of the reports skip row groups; no extra shuffle is added.
         obt_df.sortWithinPartitions("booking_date").write.mode("overwrite").parquet(self._version_path("obt", rec.run))
@@ -345,7 +349,7 @@ class Warehouse:
                 return []
 
             def gold():
-                self._build_obt(rec)
+                self._build_obt(rec, pending)
                 rec.versions["obt"] = rec.run
                 rec.rebuilt = True
             return [gold]
