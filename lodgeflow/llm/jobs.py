@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm import simhash
+from lodgeflow.llm import bpe, mixing, quality, secret_scan, simhash
 from lodgeflow.session import table_path
 
 
@@ -17,3 +17,45 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(documents(spark, sf_dir)).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    return encoded_digests(documents(spark, sf_dir))
+
+
+def encoded_digests(docs: DataFrame) -> DataFrame:
+    encoded = docs.select("doc_id", bpe.encode(F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality figures of every document and whether it is kept."""
+    return quality.judged(documents(spark, sf_dir)).select(
+        "doc_id", *[f"quality.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                                             "base_failed", "kept", "probability")])
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of every document that the source mix takes, beside its size and its source's size and target."""
+    return mixing.queued(documents(spark, sf_dir)).select(
+        "doc_id", "mix.size", "mix.source_size", "mix.target",
+        (F.col("mix.copies") * F.col("mix.size")).cast("long").alias("taken"))
+
+
+def span_list(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets found in every document: counts and a digest of those of known form, and all spans."""
+    found = documents(spark, sf_dir).select("doc_id", secret_scan.spans(F.col("text")).alias("found"))
+    return found.select(
+        "doc_id", *[F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
+                    for k in secret_scan.KINDS[:3]],
+        F.sha2(span_list(F.filter("found", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
+        span_list(F.col("found")).alias("spans"))
