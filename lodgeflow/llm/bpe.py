@@ -5,19 +5,23 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+UNEVEN = re.compile(r"^ | $| \s|[^\S ] ")
 #: Texts are merged together up to this many characters; more at once save time and take more memory.
-GROUP_CHARS = 40_000_000
+GROUP_CHARS = 6_000_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -39,35 +43,39 @@ class Codec:
         self.tokens = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items()}
         self.tokens |= {i: content.encode() for content, i in self.added.items()}
         self.split_added = regex.compile("|".join(f"({regex.escape(t)})" for t in self.added)) if self.added else None
-        self.byte_ids = np.array([vocabulary[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])], np.int64)
+        self.byte_ids = np.array([vocabulary[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])], np.int32)
         merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         self.pairs = np.array([(vocabulary[a], vocabulary[b]) for a, b in merges], np.int64)
-        self.products = np.array([vocabulary[a + b] for a, b in merges], np.int64)
+        self.products = np.array([vocabulary[a + b] for a, b in merges], np.int32)
         if len(set(self.products.tolist())) < len(merges):
             raise ValueError("two merges make the same token, so their order depends on the text")
         keys = self.pairs[:, 0] << 32 | self.pairs[:, 1]
         self.rank_order = np.argsort(keys)
         self.keys = keys[self.rank_order]
 
-    def pieces(self, text: str) -> Iterable[str]:
+    def pieces(self, text: str) -> list[str]:
         """Words with their leading space, numbers, punctuation and white space; special tokens stand alone."""
         if not any(t in text for t in self.added):
             return PIECES.findall(text)
         return [piece for part in self.split_added.split(text) if part
                 for piece in ([part] if part in self.added else PIECES.findall(part))]
 
-    def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
-        """Token ids of each text; none for NULL and empty texts."""
+    def encode(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in a row, and where each text starts, with the end of the last one.
+
+        NULL and empty texts have none.  Each distinct chunk of the texts is encoded once.
+        """
         index: defaultdict[str, int] = defaultdict(lambda: len(index))
-        coded = [np.fromiter(map(index.__getitem__, self.pieces(t or "")), np.int32) for t in texts]
-        ids, ends = self._encode_pieces(list(index))
-        starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
-        out = []
-        for codes in coded:
-            sizes = ends[codes] - starts[codes]
-            stops = np.cumsum(sizes)
-            out.append(ids[np.repeat(starts[codes] - stops + sizes, sizes) + np.arange(stops[-1] if len(stops) else 0)])
-        return out
+        coded = [np.fromiter(map(index.__getitem__, c), np.int32, len(c)) for c in map(_chunks, texts)]
+        pieces = [self.pieces(chunk) for chunk in index]
+        ids, ends = self._encode_pieces(list(chain.from_iterable(pieces)))
+        bounds = np.concatenate([[0], ends])[np.cumsum([0, *map(len, pieces)])].astype(np.int32)
+        codes = np.concatenate([np.zeros(0, np.int32), *coded])
+        sizes = np.diff(bounds)[codes]
+        stops = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        places = np.repeat(bounds[codes] - stops[:-1], sizes)
+        places += np.arange(len(places), dtype=np.int32)
+        return ids[places], stops[np.cumsum([0, *map(len, coded)])]
 
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces in a row, and where each piece ends.
@@ -83,7 +91,7 @@ class Codec:
         for i, token in special.items():
             symbols[ends[i] - 1] = token
         n = len(symbols)
-        after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+        after, before = np.arange(1, n + 1, dtype=np.int32), np.arange(-1, n - 1, dtype=np.int32)
         after[ends - 1] = -1
         before[ends[:-1]] = -1
         before[:1] = -1
@@ -108,12 +116,12 @@ class Codec:
         while ranks:
             rank = heapq.heappop(ranks)
             parts = positions.pop(rank)
-            at = parts[0] if len(parts) == 1 else np.unique(np.concatenate(parts))
+            at = np.unique(np.concatenate(parts))
             left, right = self.pairs[rank]
             at = at[(symbols[at] == left) & (after[at] >= 0)]
             at = at[symbols[after[at]] == right]
             if left == right:
-                at = _every_other(np.sort(at), after)
+                at = _every_other(at, after)
             if not len(at):
                 continue
             gone = after[at]
@@ -123,12 +131,12 @@ class Codec:
             inner = at[after[at] >= 0]
             before[after[inner]] = inner
             previous = before[at]
-            add(np.unique(np.concatenate([previous[previous >= 0], inner])))
+            add(np.concatenate([previous[previous >= 0], inner]))
         kept = symbols >= 0
         return symbols[kept], np.cumsum(kept)[ends - 1] if len(ends) else ends
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        keys = left << 32 | right
+        keys = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.rank_order[at], -1)
 
@@ -147,6 +155,13 @@ def _every_other(at: np.ndarray, after: np.ndarray) -> np.ndarray:
     return at[(places - run_start) % 2 == 0]
 
 
+def _chunks(text: str | None) -> list[str]:
+    """Cut a text before its spaces, where every piece ends; one with two white spaces in a row or at an end stays whole."""
+    if not text:
+        return []
+    return [text] if "\0" in text or UNEVEN.search(text) else text.replace(" ", "\0 ").split("\0")
+
+
 @lru_cache(2)
 def codec(path: str) -> Codec:
     return Codec(path)
@@ -158,22 +173,23 @@ def _vocabulary(path: str | None) -> str:
 
 def encode(text: Column, vocabulary: str | None = None) -> Column:
     """Token ids of each whole text as an array; empty for NULL."""
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        out: list[np.ndarray] = []
-        lengths = texts.str.len().fillna(0).cumsum() // GROUP_CHARS
-        for _, group in texts.groupby(lengths.to_numpy()):
-            out += codec(_vocabulary(vocabulary)).encode(group)
-        return pd.Series([x.astype(np.int32) for x in out], dtype=object)
+    @F.arrow_udf("array<int>")
+    def ids(texts: pa.Array) -> pa.Array:
+        groups = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)) // GROUP_CHARS
+        parts = [pa.array([], pa.list_(pa.int32()))]
+        for start, stop in pairwise([0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(texts)]):
+            values, bounds = codec(_vocabulary(vocabulary)).encode(texts[start:stop].to_pylist())
+            parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, pa.int32())))
+        return pa.concat_arrays(parts)
 
     return ids(text)
 
 
 def decode(ids: Column, vocabulary: str | None = None) -> Column:
     """Text of each array of token ids; NULL for NULL."""
-    @F.pandas_udf("string")
-    def texts(arrays: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def texts(arrays: pa.Array) -> pa.Array:
         own = codec(_vocabulary(vocabulary))
-        return pd.Series([None if a is None else own.decode(a.tolist()) for a in arrays], dtype=object)
+        return pa.array((own.decode(a.values.to_pylist()) if a.is_valid else None for a in arrays), pa.string())
 
     return texts(ids)
