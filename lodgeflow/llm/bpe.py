@@ -172,7 +172,9 @@ def _vocabulary(path: str | None) -> str:
 
 
 def encode(text: Column, vocabulary: str | None = None) -> Column:
-    """Token ids of each whole text as an array; empty for NULL."""
+    """Token ids of each whole text as an array; empty for NULL.
+
+    Marked as nondeterministic, so that Spark doesn't encode once more for each use of the column."""
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         groups = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)) // GROUP_CHARS
@@ -182,7 +184,7 @@ def encode(text: Column, vocabulary: str | None = None) -> Column:
             parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, pa.int32())))
         return pa.concat_arrays(parts)
 
-    return ids(text)
+    return ids.asNondeterministic()(text)
 
 
 def decode(ids: Column, vocabulary: str | None = None) -> Column:

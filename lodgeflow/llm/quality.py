@@ -58,11 +58,12 @@ def _repeated_words(words: list[bytes]) -> int:
 
 
 def _measured(text: Column) -> Column:
+    """Column form of `measures`, marked as nondeterministic so that it runs once for all its uses."""
     @F.pandas_udf(MEASURES)
     def measure(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([measures(t) for t in texts], columns=[c.split()[0] for c in MEASURES.split(", ")])
 
-    return measure(text)
+    return measure.asNondeterministic()(text)
 
 
 def _vote(bad: Column, good: Column) -> Column:
