@@ -28,6 +28,18 @@ def connected_components(links: DataFrame) -> DataFrame:
             return star.select("node", F.col("up").alias("component"))
 
 
+def named_groups(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Give each class of equal rows the smallest row id of all classes it is linked with, directly or not.
+
+    ``classes`` has ``node`` and ``first_id``, the smallest id of its rows; ``links`` has nodes ``a`` and ``b``.
+    Returns ``node, component_id``.
+    """
+    labelled = classes.join(connected_components(links), "node", "left").select(
+        "node", "first_id", F.coalesce("component", "node").alias("label"))
+    names = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
+    return labelled.join(names, "label").select("node", "component_id")
+
+
 def _distinct_links(links: DataFrame) -> DataFrame:
     return links.where(F.col("node") != F.col("up")).distinct()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm import bpe, mixing, quality, secret_scan, simhash
+from lodgeflow.llm import bpe, language, mixing, personal_data, quality, secret_scan, simhash, token_files, vector_links
 from lodgeflow.session import table_path
 
 
@@ -59,3 +59,32 @@ def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
                     for k in secret_scan.KINDS[:3]],
         F.sha2(span_list(F.filter("found", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
         span_list(F.col("found")).alias("spans"))
+
+
+def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's ids, read back from newly written token files."""
+    return token_files.round_trip(documents(spark, sf_dir))
+
+
+def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the common kinds, and all spans."""
+    common = [k.name for k in personal_data.KINDS[:4]]
+    found = personal_data.with_personal_data(documents(spark, sf_dir).select("doc_id", "text"))
+    spans = F.col("personal_data")
+    return found.select(
+        "doc_id", *[F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in common],
+        F.sha2(span_list(F.filter(spans, lambda s: s["kind"].isin(common))), 256).alias("base_sha256"),
+        span_list(spans).alias("spans"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones, split by a checksum of the id."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    found = language.identified(documents(spark, sf_dir), ~held_out & F.col("doc_id").isNotNull())
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"),
+                        "language.score", "language.accepted")
+
+
+def embedding_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and component of every vector of ``embeddings``."""
+    return vector_links.linked_vectors(spark.read.parquet(table_path(sf_dir, "embeddings")))

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.components import connected_components
+from lodgeflow.llm.components import named_groups
 from lodgeflow.llm.storage import stored
 
 SHINGLE_WORDS = 3
@@ -72,12 +72,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     prints = stored(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")),
                     "fingerprints")
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(fingerprint_links(classes.select("fingerprint"), max_bits, block_rows))
-    labelled = classes.join(groups, classes["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("label"))
-    names = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    return prints.join(labelled.join(names, "label").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id")
+    links = fingerprint_links(classes.select("fingerprint"), max_bits, block_rows)
+    groups = named_groups(classes.withColumnRenamed("fingerprint", "node"), links).withColumnRenamed("node", "fingerprint")
+    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, block_rows: int = BLOCK_ROWS) -> DataFrame:
