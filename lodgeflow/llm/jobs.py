@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm import bpe, language, mixing, personal_data, quality, secret_scan, simhash, token_files, vector_links
+from lodgeflow.llm import (bpe, language, mixing, personal_data, quality, repeated_passages, secret_scan, simhash,
+                           token_files, vector_links)
 from lodgeflow.session import table_path
 
 
@@ -88,3 +89,9 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embedding_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and component of every vector of ``embeddings``."""
     return vector_links.linked_vectors(spark.read.parquet(table_path(sf_dir, "embeddings")))
+
+
+def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of every document that repeat earlier documents, and a digest of the words left."""
+    left = repeated_passages.without_repeats(documents(spark, sf_dir).select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
