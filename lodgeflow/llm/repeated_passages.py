@@ -27,7 +27,7 @@ PATH_EDGES = 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Size of the table of anchors that occur in several documents, which spares others the way to the join.  Anchors
 #: that meet in one place only make it less selective.
-PLACES = 1 << 27
+PLACES = 1 << 25
 
 
 class _WordHashes(dict):
@@ -96,7 +96,7 @@ def _shared_anchors(docs: DataFrame) -> DataFrame:
 
 
 def _anchor_table(anchors: DataFrame) -> np.ndarray:
-    """A bit for each place that an anchor's hash leads to; 16 MB at any number of anchors."""
+    """A bit for each place that an anchor's hash leads to; 4 MB at any number of anchors."""
     place = F.pmod("anchor", F.lit(PLACES))
     cells = anchors.groupBy((place / 32).cast("int").alias("cell")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 32).cast("int"))).alias("bits")).toPandas()
