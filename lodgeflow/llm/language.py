@@ -106,7 +106,7 @@ def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> tuple[list[str], l
     known = docs.where("lang is not null and text is not null")
     words = (sampled(known, sample_docs).where("xxhash64(text) % 4 != 0")
              .select("lang", F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).where("word != ''")
-             .groupBy("lang", "word").count().toPandas().sort_values(["lang", "word"]))
+             .groupBy("lang", "word").count().toArrow().to_pandas().sort_values(["lang", "word"]))
     groups = [(lang, Model.fit(g["word"].tolist(), g["count"].to_numpy())) for lang, g in words.groupby("lang")]
     return [g[0] for g in groups], [g[1] for g in groups]
 

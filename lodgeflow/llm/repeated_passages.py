@@ -99,9 +99,9 @@ def _anchor_table(anchors: DataFrame) -> np.ndarray:
     """A bit for each place that an anchor's hash leads to; 4 MB at any number of anchors."""
     place = F.pmod("anchor", F.lit(PLACES))
     cells = anchors.groupBy((place / 32).cast("int").alias("cell")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 32).cast("int"))).alias("bits")).toPandas()
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 32).cast("int"))).alias("bits")).toArrow()
     table = np.zeros(PLACES // 32, np.uint32)
-    table[cells["cell"].to_numpy(int)] = cells["bits"].to_numpy(np.uint64).astype(np.uint32)
+    table[cells["cell"].to_numpy()] = cells["bits"].to_numpy().astype(np.uint32)
     return table
 
 
