@@ -87,9 +87,7 @@ def _shared_anchors(docs: DataFrame) -> DataFrame:
     """Anchors that occur in at least two documents."""
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, (text, _, anchor, _, _) in _slices(batches):
-            once = np.unique(np.stack([anchor, text.astype(np.uint64)]), axis=1)
-            yield pa.RecordBatch.from_arrays([_signed(once[0].copy()), part.column("doc_id").take(pa.array(once[1].astype(np.int64)))],
-                                             ["anchor", "doc_id"])
+            yield pa.RecordBatch.from_arrays([_signed(anchor), part.column("doc_id").take(pa.array(text))], ["anchor", "doc_id"])
 
     found = docs.select("doc_id", "text").mapInArrow(anchors, "anchor long, doc_id long")
     return found.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor")
@@ -105,18 +103,14 @@ def _anchor_table(anchors: DataFrame) -> np.ndarray:
     return table
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Runs of edges that a document with a smaller ``doc_id`` holds too.
-
-    Returns ``doc_id, text_id`` (a hash that tells rows with one ``doc_id`` apart), ``start`` (first word) and
-    ``edges``: the words ``start`` to ``start + edges + 11`` are repeated.
-    """
-    known = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("text_id"), "text")
-    table = docs.sparkSession.sparkContext.broadcast(_anchor_table(_shared_anchors(known)))
+def _paths_at(docs: DataFrame, anchors: DataFrame, with_edges: bool) -> DataFrame:
+    """Paths of all documents with one of these anchors, and possibly a few others, with the hashes of their edges if
+    asked for."""
+    table = docs.sparkSession.sparkContext.broadcast(_anchor_table(anchors))
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, (text, start, anchor, bounds, edges) in _slices(batches):
-            place = (anchor.view(np.int64) % PLACES).astype(np.int64)
+            place = anchor.view(np.int64) % PLACES
             kept = np.flatnonzero(table.value[place // 32] >> (place % 32).astype(np.uint32) & np.uint32(1))
             sizes = np.diff(bounds)[kept]
             ends = np.concatenate([[0], np.cumsum(sizes)])
@@ -124,18 +118,29 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             mixed = (own + np.arange(len(own), dtype=np.uint64) - np.repeat(ends[:-1], sizes).astype(np.uint64)) * MIX
             path = np.add.reduceat(mixed ^ mixed >> np.uint64(31), ends[:-1]) if len(kept) else own
             rows = pa.array(text[kept])
+            last = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), _signed(own)) if with_edges else pa.array(sizes, pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(rows), part.column("text_id").take(rows), pa.array(start[kept], pa.int32()), _signed(anchor[kept]),
-                 _signed(path), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), _signed(own))],
-                ["doc_id", "text_id", "start", "anchor", "path", "edges"])
+                [part.column("doc_id").take(rows), part.column("text_id").take(rows), pa.array(start[kept], pa.int32()),
+                 _signed(anchor[kept]), _signed(path), last], ["doc_id", "text_id", "start", "anchor", "path", "edges"])
+
+    return docs.mapInArrow(find, "doc_id long, text_id long, start int, anchor long, path long, edges "
+                           + ("array<long>" if with_edges else "int"))
 
-    found = stored(known.mapInArrow(candidates, "doc_id long, text_id long, start int, anchor long, path long, edges array<long>"), "paths")
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """Runs of edges that a document with a smaller ``doc_id`` holds too.
+
+    Returns ``doc_id, text_id`` (a hash that tells rows with one ``doc_id`` apart), ``start`` (first word) and
+    ``edges``: the words ``start`` to ``start + edges + 11`` are repeated.
+    """
+    known = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("text_id"), "text")
+    found = stored(_paths_at(known, _shared_anchors(known), False), "paths")
     firsts = stored(found.groupBy("anchor", "path").agg(F.min("doc_id").alias("first_doc")), "first-paths")
-    whole = found.select("doc_id", "text_id", "start", "path", "anchor", F.size("edges").alias("edges")).join(firsts, ["anchor", "path"]).where(
-        "doc_id > first_doc").select("doc_id", "text_id", "start", "edges")
-    branching = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    single = (found.join(firsts.join(branching, "anchor"), ["anchor", "path"]).where("doc_id = first_doc")
+    whole = found.join(firsts, ["anchor", "path"]).where("doc_id > first_doc").select("doc_id", "text_id", "start", "edges")
+    branching = stored(firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "branches")
+    single = (_paths_at(known, branching, True).join(firsts.join(branching, "anchor"), ["anchor", "path"]).where("doc_id = first_doc")
               .select("doc_id", "text_id", "start", F.posexplode("edges").alias("place", "edge")))
+    single = stored(single, "branching-edges")
     sources = single.groupBy("edge").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     parts = single.join(sources, "edge").where("doc_id > low").select(
         "doc_id", "text_id", (F.col("start") + F.col("place")).alias("start"), F.lit(1).alias("edges"))
