@@ -22,6 +22,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 UNEVEN = re.compile(r"^ | $| \s|[^\S ] ")
 #: Texts are merged together up to this many characters; more at once save time and take more memory.
 GROUP_CHARS = 6_000_000
+#: Chunks of text whose ids a worker remembers before it starts afresh.
+KNOWN_CHUNKS = 400_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -52,6 +54,7 @@ class Codec:
         keys = self.pairs[:, 0] << 32 | self.pairs[:, 1]
         self.rank_order = np.argsort(keys)
         self.keys = keys[self.rank_order]
+        self.known: dict[str, bytes] = {}
 
     def pieces(self, text: str) -> list[str]:
         """Words with their leading space, numbers, punctuation and white space; special tokens stand alone."""
@@ -60,22 +63,22 @@ class Codec:
         return [piece for part in self.split_added.split(text) if part
                 for piece in ([part] if part in self.added else PIECES.findall(part))]
 
-    def encode(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all texts in a row, and where each text starts, with the end of the last one.
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """Token ids of each text as 32-bit integers; none for NULL and empty texts.
 
-        NULL and empty texts have none.  Each distinct chunk of the texts is encoded once.
+        Distinct chunks of the texts are encoded once and remembered for further calls.
         """
-        index: defaultdict[str, int] = defaultdict(lambda: len(index))
-        coded = [np.fromiter(map(index.__getitem__, c), np.int32, len(c)) for c in map(_chunks, texts)]
-        pieces = [self.pieces(chunk) for chunk in index]
+        if len(self.known) > KNOWN_CHUNKS:
+            self.known = {}
+        known = self.known
+        chunks = [_chunks(t) for t in texts]
+        new = list({c for own in chunks for c in own if c not in known})
+        pieces = [self.pieces(c) for c in new]
         ids, ends = self._encode_pieces(list(chain.from_iterable(pieces)))
-        bounds = np.concatenate([[0], ends])[np.cumsum([0, *map(len, pieces)])].astype(np.int32)
-        codes = np.concatenate([np.zeros(0, np.int32), *coded])
-        sizes = np.diff(bounds)[codes]
-        stops = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-        places = np.repeat(bounds[codes] - stops[:-1], sizes)
-        places += np.arange(len(places), dtype=np.int32)
-        return ids[places], stops[np.cumsum([0, *map(len, coded)])]
+        bounds = (np.concatenate([[0], ends])[np.cumsum([0, *map(len, pieces)])] * ids.itemsize).tolist()
+        data = ids.tobytes()
+        known.update((c, data[i:j]) for c, i, j in zip(new, bounds, bounds[1:]))
+        return [b"".join(map(known.__getitem__, own)) for own in chunks]
 
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces in a row, and where each piece ends.
@@ -180,8 +183,9 @@ def encode(text: Column, vocabulary: str | None = None) -> Column:
         groups = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)) // GROUP_CHARS
         parts = [pa.array([], pa.list_(pa.int32()))]
         for start, stop in pairwise([0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(texts)]):
-            values, bounds = codec(_vocabulary(vocabulary)).encode(texts[start:stop].to_pylist())
-            parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, pa.int32())))
+            found = codec(_vocabulary(vocabulary)).encode(texts[start:stop].to_pylist())
+            bounds = np.cumsum([0, *map(len, found)]) // 4
+            parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32))))
         return pa.concat_arrays(parts)
 
     return ids.asNondeterministic()(text)
