@@ -30,7 +30,7 @@ SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 CHECKSUMS = 0x80
 END_ID = 1
 #: Words whose ids a worker remembers before it starts afresh.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 
 
 def write_frames(out, doc_ids: Iterable[int | None], documents: Iterable[bytes]) -> None:
