@@ -52,12 +52,15 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def span_count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets found in every document: counts and a digest of those of known form, and all spans."""
     found = documents(spark, sf_dir).select("doc_id", secret_scan.spans(F.col("text")).alias("found"))
     return found.select(
-        "doc_id", *[F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
-                    for k in secret_scan.KINDS[:3]],
+        "doc_id", *[span_count(F.col("found"), k) for k in secret_scan.KINDS[:3]],
         F.sha2(span_list(F.filter("found", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
         span_list(F.col("found")).alias("spans"))
 
@@ -73,7 +76,7 @@ def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = personal_data.with_personal_data(documents(spark, sf_dir).select("doc_id", "text"))
     spans = F.col("personal_data")
     return found.select(
-        "doc_id", *[F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in common],
+        "doc_id", *[span_count(spans, k) for k in common],
         F.sha2(span_list(F.filter(spans, lambda s: s["kind"].isin(common))), 256).alias("base_sha256"),
         span_list(spans).alias("spans"))
 

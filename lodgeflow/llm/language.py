@@ -112,8 +112,12 @@ def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> tuple[list[str], l
 
 
 def sampled(known: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
-    sizes = known.groupBy("lang").agg((F.lit(float(sample_docs)) / F.count("*")).alias("_share"))
-    return known.join(sizes, "lang").where(F.expr("pmod(xxhash64(doc_id, text), 1000000) < _share * 1000000")).drop("_share")
+    """About ``sample_docs`` documents per language, chosen by a hash.  One number per language is collected."""
+    shares = known.groupBy("lang").agg((F.lit(float(sample_docs)) / F.count("*")).alias("share")).collect()
+    if not shares:
+        return known.limit(0)
+    share = F.create_map(*[F.lit(x) for row in shares for x in row])[F.col("lang")]
+    return known.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < share * 1_000_000)
 
 
 def predicted(docs: DataFrame, languages: list[str], models: list[Model]) -> DataFrame:
