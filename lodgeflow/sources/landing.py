@@ -25,14 +25,13 @@ ENTITIES = tuple(ENTITY_FIELDS)
 
 # One CSV field: a quoted field with doubled quotes inside, or an unquoted field with no
 # comma or quote.
-_FIELD = r'"[^"]*(?:""[^"]*)*"|[^,"]*'
-RECORD_PATTERN = rf'^(?:{_FIELD})(?:,(?:{_FIELD}))*$'
-FIELD_PATTERN = rf'(?:^|,)({_FIELD})'
+# Each field is read with the comma before it; the first one gets one, too.
+FIELD_PATTERN = r',(?:"(?:[^"]|"")*+"|[^,"]*+)'
 
 # Text shapes accepted for each type before the conversion itself is tried.
-_INTEGER = r'^-?[0-9]+$'
-_DATE = r'^[0-9]{4}-[0-9]{2}-[0-9]{2}$'
-_TIMESTAMP = r'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$'
+_INTEGER = r'\A-?[0-9]+\z'
+_DATE = r'\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z'
+_TIMESTAMP = r'\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z'
 
 
 def entity_of(source_file: Column) -> Column:
@@ -42,15 +41,20 @@ def entity_of(source_file: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Unquoted fields of a CSV record, or NULL when the record is not valid CSV (for
-    example an unclosed quote).  Empty fields come back as NULL."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    example an unclosed quote).  Empty fields come back as NULL.
 
-    def unquote(f):
+    The fields with their commas must make up the whole line again.
+    """
+    whole = F.concat(F.lit(","), line)
+    raw = F.regexp_extract_all(whole, F.lit(FIELD_PATTERN), F.lit(0))
+
+    def unquote(part):
+        f = F.substring(part, F.lit(2), F.length(part) - 1)
         inner = F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')
         value = F.when(f.startswith('"'), inner).otherwise(f)
         return F.nullif(value, F.lit(""))
 
-    return F.when(line.rlike(RECORD_PATTERN), F.transform(raw, unquote))
+    return F.when(F.array_join(raw, "") == whole, F.transform(raw, unquote))
 
 
 def convert(text: Column, dtype) -> Column:
@@ -60,7 +64,7 @@ def convert(text: Column, dtype) -> Column:
     if isinstance(dtype, (LongType, IntegerType)):
         return F.when(text.rlike(_INTEGER), text.try_cast(dtype))
     if isinstance(dtype, DecimalType):
-        shape = rf'^-?[0-9]+(\.[0-9]{{1,{dtype.scale}}})?$' if dtype.scale else _INTEGER
+        shape = rf'\A-?[0-9]+(\.[0-9]{{1,{dtype.scale}}})?\z' if dtype.scale else _INTEGER
         return F.when(text.rlike(shape), text.try_cast(dtype))
     if isinstance(dtype, DateType):
         return F.when(text.rlike(_DATE), text.try_cast(dtype))
@@ -115,8 +119,12 @@ def quarantine(lines: DataFrame) -> DataFrame:
 
 def file_report(lines: DataFrame) -> DataFrame:
     """Per file: entity, records loaded and records rejected (headers and empty lines in
-    neither)."""
+    neither).  Files without a record count 0."""
     parts = [_typed(lines, e).groupBy("source_file", "entity").agg(
         F.count_if("well_formed").alias("records_loaded"),
         F.count_if(~F.col("well_formed")).alias("records_rejected")) for e in ENTITIES]
-    return reduce(DataFrame.unionByName, parts)
+    files = lines.select("source_file", entity_of(F.col("source_file")).alias("entity")).where(
+        F.col("entity").isin(*ENTITIES)).distinct().select(
+        "*", F.lit(0).cast("bigint").alias("records_loaded"), F.lit(0).cast("bigint").alias("records_rejected"))
+    return reduce(DataFrame.unionByName, parts, files).groupBy("source_file", "entity").agg(
+        F.sum("records_loaded").alias("records_loaded"), F.sum("records_rejected").alias("records_rejected"))

@@ -99,3 +99,21 @@ def test_landing_deliveries_continue_the_bronze_load(spark):
     got = sorted(((r.booking_id, r.booking_status, r.created_at, r.delivery_no) for r in out.collect()), key=repr)
     assert got == expected
     assert out.where("delivery_no > 48").count() > 0
+
+
+def test_empty_first_fields_wide_lines_and_line_ends(spark):
+    # Made-up host records with rare shapes.
+    rows = [
+        (HOSTS, 2, ",No Id,2021-01-01,false,90,2025-01-01 00:00:00"),
+        (HOSTS, 3, "1," * 20000),
+        (HOSTS, 4, '"' + '""' * 20000 + '",x'),
+        (HOSTS, 5, "2,Return,2021-01-01,false,90,2025-01-01 00:00:00\r"),
+        (HOSTS, 6, ",,,,,"),
+        ("landing/hosts/d049/header_only.csv", 1, "host_id,host_name"),
+    ]
+    df = lines(spark, rows)
+    parsed = {r.line_no: r for r in landing.parse_entity(df, "hosts").collect()}
+    assert sorted(parsed) == [2, 6] and parsed[2].host_id is None and parsed[2].host_name == "No Id"
+    assert sorted(r.line_no for r in landing.quarantine(df).collect()) == [3, 4, 5]
+    report = sorted(tuple(r) for r in landing.file_report(df).collect())
+    assert report == [("landing/hosts/d049/header_only.csv", "hosts", 0, 0), (HOSTS, "hosts", 2, 3)]
