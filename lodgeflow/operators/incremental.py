@@ -31,24 +31,27 @@ def incremental_append(source: DataFrame, target: DataFrame | None, ts: str = "c
     return source.join(F.broadcast(mark), F.col(ts) > F.col("mark"), "left_semi")
 
 
+FIRST_RUN = 1
+
+
 def delivery_marks(staging: DataFrame, batch: str = "delivery_no", ts: str = "created_at") -> DataFrame:
     """Mark each run sees when batches load one at a time in increasing ``batch`` order.
 
     Every row a run appends lies strictly above all earlier rows, so the table's largest
     timestamp after run k is the running maximum of the per-batch maxima up to k.  The
-    result has one row per batch present: ``mark_before`` is NULL for the first batch (no
-    table yet) and the largest timestamp of earlier batches otherwise; ``effective_mark``
+    result has one row per batch present: ``mark_before`` is NULL for the first batch and the
+    largest timestamp of earlier batches otherwise; ``first_run`` holds for batch
+    ``FIRST_RUN`` alone, since a table without rows in it exists from then on; ``effective_mark``
     applies the floor used when the table holds no timestamp.
 
     The window runs over one row per batch, a set bounded by the number of deliveries.
     """
     per_batch = staging.groupBy(batch).agg(F.max(ts).alias("batch_max"))
     earlier = Window.orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
-    first = Window.orderBy(batch)
     return per_batch.select(
         batch,
         F.max("batch_max").over(earlier).alias("mark_before"),
-        (F.row_number().over(first) == 1).alias("first_run"),
+        (F.col(batch) == FIRST_RUN).alias("first_run"),
     ).select(
         batch,
         "mark_before",

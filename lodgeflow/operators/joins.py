@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(counts: DataFrame, key: str, count: str, total, share: float, rows_per_bucket: int) -> DataFrame:
-    """Keys whose row count is at least ``share`` of ``total``, with the number of buckets
-    their rows are spread over (one per ``rows_per_bucket`` rows).
+# Tasks that rows without a join key are spread over.
+NULL_BUCKETS = 1024
 
-    At most ``1 / share`` keys qualify, so the result has a proven size bound and can be
-    broadcast.
+
+def hot_keys(rows: DataFrame, key: str, rows_per_bucket: int) -> DataFrame:
+    """Keys with more than ``rows_per_bucket`` rows, and the number of buckets to spread them over.
+
+    There is at most one such key per ``rows_per_bucket`` rows of the table.
     """
-    return counts.where(F.col(count) >= total * share).select(
-        F.col(key).alias("_hot_key"),
-        F.greatest(F.lit(1), F.ceil(F.col(count) / F.lit(rows_per_bucket))).cast("int").alias("_buckets"),
-    )
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return counts.where(F.col("n") > rows_per_bucket).select(
+        F.col(key).alias("_hot_key"), F.ceil(F.col("n") / F.lit(rows_per_bucket)).cast("int").alias("_buckets"))
 
 
 @dataclass
@@ -35,7 +36,6 @@ class JoinSpec:
     alias: str
     columns: dict[str, str]
     join_on: tuple[str, str] | None = None
-    extra: dict = field(default_factory=dict)
     # Optional hot keys of this join (``_hot_key``, ``_buckets``) and the column of the rows
     # being joined that spreads a hot key's rows over its buckets.
     hot: DataFrame | None = None
@@ -47,16 +47,17 @@ def skew_split_step(acc: DataFrame, spec: JoinSpec) -> DataFrame:
 
     A left row with a hot key gets bucket ``xxhash64(spread_by) mod buckets`` (the same on
     every task retry), and the key's right rows are copied once per bucket; other rows use
-    bucket 0.  The join then shuffles on (key, bucket), so no task receives a hot key's rows
-    whole.  The hot-key table is bounded by construction and broadcast.
+    bucket 0.  Rows without a key match nothing and are spread over ``NULL_BUCKETS``.  The
+    join then shuffles on (key, bucket), so no task receives a hot key's rows whole.  Spark
+    broadcasts the hot keys where their measured size allows it.
     """
     left, right = spec.join_on
     salt, rsalt = f"_salt_{spec.alias}", f"_copy_{spec.alias}"
-    hot = F.broadcast(spec.hot)
+    hot = spec.hot
     lk = F.col(left)
     with_hot = acc.join(hot, lk == F.col("_hot_key"), "left")
-    bucket = F.when(F.col("_buckets").isNotNull(),
-                    F.pmod(F.xxhash64(F.col(spec.spread_by)), F.col("_buckets").cast("long")))
+    buckets = F.when(lk.isNull(), F.lit(NULL_BUCKETS)).otherwise(F.col("_buckets")).cast("long")
+    bucket = F.pmod(F.xxhash64(F.col(spec.spread_by)), buckets)
     salted_left = with_hot.withColumn(salt, F.coalesce(bucket, F.lit(0).cast("long"))).drop("_hot_key", "_buckets")
     rk = F.col(right)
     copies = F.when(F.col("_buckets").isNotNull(), F.sequence(F.lit(0).cast("long"), (F.col("_buckets") - 1).cast("long")))

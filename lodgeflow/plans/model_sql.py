@@ -18,7 +18,7 @@ def _bronze_cte(entity: str) -> str:
     return f"""
 {entity}_runs AS (
   SELECT delivery_no,
-         delivery_no = min(delivery_no) OVER () AS first_run,
+         delivery_no = 1 AS first_run,
          max(batch_max) OVER (ORDER BY delivery_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark_before
   FROM (SELECT delivery_no, max(created_at) AS batch_max FROM {entity} GROUP BY delivery_no)
 ),

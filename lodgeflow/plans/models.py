@@ -69,50 +69,38 @@ SILVER_PROJECTIONS = {
 }
 
 
-# Share of all bookings from which a listing or host counts as hot in the OBT joins, and
-# the rows of a hot key given to one join task.
-HOT_KEY_SHARE = 0.01
-HOT_ROWS_PER_TASK = 1_000_000
+# Bookings of one listing that a task joins; a listing with more is split over several tasks.
+ROWS_PER_TASK = 1_000_000
 
 
-def obt(bookings: DataFrame, listings: DataFrame, hosts: DataFrame, hot_share: float | None = HOT_KEY_SHARE,
-        rows_per_task: int = HOT_ROWS_PER_TASK) -> DataFrame:
+def obt(bookings: DataFrame, listings: DataFrame, hosts: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The one big table: one row per silver booking, 27 columns.
 
-    Bookings left-join their listing on ``listing_id`` and then the listing's host on the
-    listing's ``host_id``, so an unknown listing leaves listing and host columns NULL and an
-    unknown host keeps its id with NULL host columns.
+    Listings left-join their host first, and bookings then left-join the result on
+    ``listing_id``.  So bookings are shuffled once, and an unknown listing leaves listing
+    and host columns NULL while an unknown host keeps its id with NULL host columns.
 
-    A listing or host holding at least ``hot_share`` of all bookings is a hot key: its
-    bookings are split over one join task per ``rows_per_task`` rows by a hash of the
-    booking id, and its single listing or host row is copied to each of those tasks.  The
-    counts behind this aggregate partially before their shuffle, and at most
-    ``1 / hot_share`` keys qualify, so the hot-key tables are broadcast with a proven bound.
-    ``hot_share=None`` joins without splitting.
+    A listing with more than ``rows_per_task`` bookings is split over one join task per that
+    many rows by a hash of the booking id, and its one row is copied to each of them.
+    Bookings without a listing are spread by the same hash.
     """
-    booking_cols = {c: c for c in bookings.columns}
-    hot_listings = hot_hosts = None
-    if hot_share is not None:
-        total = bookings.agg(F.count(F.lit(1))).scalar()
-        per_listing = bookings.where(F.col("listing_id").isNotNull()).groupBy("listing_id").agg(
-            F.count(F.lit(1)).alias("n"))
-        per_host = per_listing.join(listings.select("listing_id", "host_id"), "listing_id").where(
-            F.col("host_id").isNotNull()).groupBy("host_id").agg(F.sum("n").alias("n"))
-        hot_listings = hot_keys(per_listing, "listing_id", "n", total, hot_share, rows_per_task)
-        hot_hosts = hot_keys(per_host, "host_id", "n", total, hot_share, rows_per_task)
-    return join_chain([
-        JoinSpec(bookings, "b", booking_cols),
+    listed = join_chain([
         JoinSpec(listings, "l", {
-            "host_id": "host_id", "property_type": "property_type", "room_type": "room_type",
+            "listing_id": "listing_id", "host_id": "host_id", "property_type": "property_type", "room_type": "room_type",
             "city": "city", "country": "country", "accommodates": "accommodates",
             "bedrooms": "bedrooms", "bathrooms": "bathrooms", "price_per_night": "price_per_night",
             "price_per_night_tag": "price_per_night_tag", "listing_created_at": "created_at",
-        }, join_on=("b.listing_id", "listing_id"), hot=hot_listings, spread_by="b.booking_id"),
+        }),
         JoinSpec(hosts, "h", {
             "host_name": "host_name", "host_since": "host_since", "is_superhost": "is_superhost",
             "response_rate": "response_rate", "response_rate_quality": "response_rate_quality",
             "host_created_at": "created_at",
-        }, join_on=("l.host_id", "host_id"), hot=hot_hosts, spread_by="b.booking_id"),
+        }, join_on=("l.host_id", "host_id")),
+    ])
+    return join_chain([
+        JoinSpec(bookings, "b", {c: c for c in bookings.columns}),
+        JoinSpec(listed, "d", {c: c for c in listed.columns if c != "listing_id"}, join_on=("b.listing_id", "listing_id"),
+                 hot=hot_keys(bookings, "listing_id", rows_per_task), spread_by="b.booking_id"),
     ]).select(*OBT_COLUMNS)
 
 

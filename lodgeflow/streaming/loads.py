@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lodgeflow.operators.incremental import FIRST_RUN
 from lodgeflow.functions.expressions import MARK_FLOOR
 from lodgeflow.operators.dedup import latest_per_key
 from lodgeflow.operators.history import CLOSED, OPEN, scd2_merge
@@ -58,10 +59,8 @@ class BronzeStream:
         table's maximum.
         """
         earlier = {v: n for v, n in self.marks.entries().items() if v < delivery}
-        if not earlier:
-            return True, None
         maxima = [n for n in earlier.values() if n]
-        return False, (max(maxima) if maxima else None)
+        return delivery == FIRST_RUN, (max(maxima) if maxima else None)
 
     def load(self, delivery: int, batch_id: int | None = None) -> None:
         first, mark = self._mark_before(delivery)

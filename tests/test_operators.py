@@ -36,9 +36,9 @@ def brute_latest(rows):
 def brute_loads(rows):
     """Load deliveries one at a time under the strict high-water mark."""
     table = []
-    for i, d in enumerate(sorted({r[3] for r in rows})):
+    for d in sorted({r[3] for r in rows}):
         batch = [r for r in rows if r[3] == d]
-        if i == 0:
+        if d == 1:
             table += batch
             continue
         stamps = [r[2] for r in table if r[2] is not None]

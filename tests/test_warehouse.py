@@ -5,6 +5,8 @@ import os
 import duckdb
 import pytest
 
+from pyspark.sql import functions as F
+
 from lodgeflow.plans import history_sql, model_sql, replay
 from lodgeflow.plans.warehouse import DIMENSIONS, ENTITIES, Warehouse
 from lodgeflow.sources.staging import scan_source
@@ -90,8 +92,9 @@ def test_obt_split_of_hot_keys_keeps_every_row(spark):
 
     folder = data_dir("odd")
     b, l, h = (replay.silver(spark, folder, e) for e in ("bookings", "listings", "hosts"))
-    plain = models.obt(b, l, h, hot_share=None)
-    # A tiny share and task size make many keys hot and split each over many tasks.
-    split = models.obt(b, l, h, hot_share=0.001, rows_per_task=7)
+    b = b.withColumn("listing_id", F.when(F.col("booking_id") % 9 != 0, F.col("listing_id")))  # some have no listing
+    plain = models.obt(b, l, h, rows_per_task=10**9)
+    # A tiny task size makes many keys hot and splits each over many tasks.
+    split = models.obt(b, l, h, rows_per_task=7)
     assert norm(split.collect()) == norm(plain.collect())
     assert split.count() == b.count()
