@@ -122,19 +122,22 @@ def record_counts(base: DataFrame, filters: Filters = DEFAULT_FILTERS) -> DataFr
 
 
 def kpis(df: DataFrame) -> DataFrame:
-    """Headline figures in one aggregate: bookings, distinct host names, price mean and
-    median, superhost percentage and mean capacity."""
+    """Headline figures: bookings, distinct host names, price mean and median, superhost
+    percentage and mean capacity.
+
+    Host names are counted by themselves; beside them, the median would be collected per name.
+    """
+    names = df.agg(F.count_distinct("host_name")).scalar()
     return df.agg(
         F.count(F.lit(1)).alias("total_bookings"),
-        F.count_distinct("host_name").alias("unique_hosts"),
         S.mean(PRICE).alias("avg_price"),
         S.median(PRICE).alias("median_price"),
         (S.mean(F.col("is_superhost").cast("int")) * 100.0).alias("superhost_rate"),
         S.mean("accommodates").alias("avg_guests"),
-    )
+    ).select("total_bookings", names.alias("unique_hosts"), "avg_price", "median_price", "superhost_rate", "avg_guests")
 
 
-def kpis_approx(df: DataFrame, rsd: float = 0.02, accuracy: int = 10000) -> DataFrame:
+def kpis_approx(df: DataFrame, rsd: float = 0.01, accuracy: int = 10000) -> DataFrame:
     """Headline figures with a sketch-based distinct count and an approximate median.
 
     Both sketches have fixed size per task, so the figures cost the same memory for any

@@ -37,17 +37,16 @@ def monthly_revenue_by_status(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def city_market_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bookings, distinct listings and price mean and median per country and city."""
-    o = tables.obt(spark, sf_dir)
-    return (
-        o.where(F.col("city").isNotNull())
-        .groupBy("country", "city")
-        .agg(
-            F.count(F.lit(1)).alias("bookings"),
-            F.count_distinct("listing_id").alias("listings"),
-            S.mean("price_per_night").alias("avg_price"),
-            S.median("price_per_night").alias("median_price"),
-        )
+    known = tables.obt(spark, sf_dir).where(F.col("city").isNotNull())
+    place = F.struct("country", "city").alias("place")
+    # Listings are counted by themselves; beside them, the median would be collected per listing.
+    listings = known.groupBy(place).agg(F.count_distinct("listing_id").alias("listings"))
+    figures = known.groupBy(place).agg(
+        F.count(F.lit(1)).alias("bookings"),
+        S.mean("price_per_night").alias("avg_price"),
+        S.median("price_per_night").alias("median_price"),
     )
+    return figures.join(listings, "place").select("place.*", "bookings", "listings", "avg_price", "median_price")
 
 
 def host_portfolio(spark: SparkSession, sf_dir: str) -> DataFrame:
