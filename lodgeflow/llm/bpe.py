@@ -195,7 +195,8 @@ def decode(ids: Column, vocabulary: str | None = None) -> Column:
     """Text of each array of token ids; NULL for NULL."""
     @F.arrow_udf("string")
     def texts(arrays: pa.Array) -> pa.Array:
-        own = codec(_vocabulary(vocabulary))
-        return pa.array((own.decode(a.values.to_pylist()) if a.is_valid else None for a in arrays), pa.string())
+        own, values, bounds = codec(_vocabulary(vocabulary)), arrays.values.to_numpy(), arrays.offsets.to_pylist()
+        return pa.array((own.decode(values[i:j].tolist()) if known else None
+                         for i, j, known in zip(bounds, bounds[1:], arrays.is_valid().to_pylist())), pa.string())
 
     return texts(ids)
