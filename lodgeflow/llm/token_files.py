@@ -14,9 +14,12 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -31,6 +34,12 @@ CHECKSUMS = 0x80
 END_ID = 1
 #: Words whose ids a worker remembers before it starts afresh.
 CACHED_WORDS = 1_000_000
+#: A character that hardly occurs in texts, put between words that are encoded together.
+BORDER = "\0"
+#: Punctuation that is encoded apart from the word before it.
+ENDINGS = ".,;:!?*%&#$"
+#: Text that is encoded at a time.
+SLICE_BYTES = 8 << 20
 
 
 def write_frames(out, doc_ids: Iterable[int | None], documents: Iterable[bytes]) -> None:
@@ -77,8 +86,17 @@ class TokenFile:
         return np.frombuffer(self._frame(number), "<u4")
 
 
+def _parts(word: str) -> tuple[str, str]:
+    """A word without the punctuation at its end, and that punctuation; ASCII words in small letters."""
+    if word.isascii() and "|" not in word:
+        word = word.lower()
+    stem = word.rstrip(ENDINGS)
+    return (stem, word[len(stem):]) if stem[-1:].isalnum() else (word, "")
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, so that words can be encoded and remembered one by one."""
+    """Encodes texts with a tokenizer that ignores case, drops white space and parts words from punctuation, so that
+    these can be encoded and remembered one by one."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -86,16 +104,56 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        self.border = self._ids(BORDER)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        parts = list(map(_parts, words))
+        self._learn_parts(list(set(chain.from_iterable(parts)).difference(self.known)))
+        self.known.update((w, self.known[stem] + self.known[ending]) for w, (stem, ending) in zip(words, parts))
+
+    def _learn_parts(self, words: list[str]) -> None:
+        """Encode parts of words, many in one text with a border between them; those that hold the border go alone."""
+        for start in range(0, len(words), 500):
+            some = words[start:start + 500]
+            ids = self._ids(f" {BORDER} ".join(some))
+            borders = np.flatnonzero(ids == self.border[0])
+            if len(self.border) == 1 and len(borders) == len(some) - 1:
+                data, ends = ids.tobytes(), [*(4 * borders).tolist(), 4 * len(ids)]
+                self.known.update(zip(some, (data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends))))
+            else:
+                self.known.update((w, self._ids(w).tobytes()) for w in some)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Little-endian ids of each text; none for NULL and empty texts."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        words, codes = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        new = list({w for words in split for w in words if w not in self.known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self._learn([w for w in words if w not in self.known])
+        found = list(map(self.known.__getitem__, words))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        ends = np.cumsum(sizes[codes])
+        shifts = (np.cumsum(sizes) - sizes)[codes] - ends + sizes[codes]
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(shifts, sizes[codes]) + np.arange(ends[-1] if len(ends) else 0)]
+        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])]
+        return [ids[a:b].tobytes() for a, b in pairwise(bounds.tolist())]
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that no part has more than ``SLICE_BYTES`` of text, unless it is a single one."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    start, total = 0, 0
+    for row, size in enumerate(sizes.tolist()):
+        if total + size > SLICE_BYTES and row > start:
+            yield batch.slice(start, row - start)
+            start, total = row, 0
+        total += size
+    if len(batch) > start:
+        yield batch.slice(start)
 
 
 @lru_cache(1)
@@ -106,38 +164,36 @@ def _encoder(path: str) -> WordEncoder:
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None, end_id: int = END_ID) -> DataFrame:
     """Encode ``text`` and write token files to ``folder`` in ascending ``doc_id`` order, NULL first.
 
-    ``folder`` must be one that all executors see.  ``tokenizer`` is the path of a tokenizers file that drops white
-    space; ``end_id`` closes each document, also NULL and empty ones.  Returns the list of files, one row each with
-    ``part, path, n_docs, n_tokens``; order them by ``part``.  A repeated task writes a file of its own, and only files
-    of tasks that ended well are in the list.
+    ``folder`` must be one that all executors see.  ``tokenizer`` is the path of a tokenizers file that ignores case,
+    drops white space and parts words from punctuation; ``end_id`` closes each document, also NULL and empty ones.
+    Returns the list of files, one row each with ``part, path, n_docs, n_tokens``; order them by ``part``.  A repeated
+    task writes a file of its own, and only files of tasks that ended well are in the list.
     """
     ending = np.array([end_id], "<u4").tobytes()
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         path = f"{folder}/{uuid.uuid4().hex}.tokens.zst"
         store, place = fs.FileSystem.from_uri(path)
         store.create_dir(os.path.dirname(place), recursive=True)
-        doc_ids, tokens = [], [0]
+        doc_ids, tokens = [], 0
 
         def documents() -> Iterator[bytes]:
-            for batch in batches:
-                for start in range(0, len(batch), 1000):
-                    part = batch.iloc[start:start + 1000]
-                    doc_ids.extend(None if pd.isna(i) else int(i) for i in part["id_text"])
-                    for data in encoder.encode(part["text"]):
-                        tokens[0] += len(data) // 4 + 1
-                        yield data + ending
+            nonlocal tokens
+            for part in chain.from_iterable(map(_slices, batches)):
+                doc_ids.extend(part.column("doc_id").to_pylist())
+                for data in encoder.encode(part.column("text")):
+                    tokens += len(data) // 4 + 1
+                    yield data + ending
 
         with store.open_output_stream(place, compression=None) as out:
             write_frames(out, doc_ids, documents())
         if doc_ids:
-            yield pd.DataFrame([(TaskContext.get().partitionId(), path, len(doc_ids), tokens[0])],
-                               columns=["part", "path", "n_docs", "n_tokens"])
+            yield pa.RecordBatch.from_pydict({"part": pa.array([TaskContext.get().partitionId()], pa.int32()), "path": [path],
+                                              "n_docs": [len(doc_ids)], "n_tokens": [tokens]})
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    files = ordered.select(F.col("doc_id").cast("string").alias("id_text"), "text").mapInPandas(
-        write, "part int, path string, n_docs long, n_tokens long")
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    files = ordered.mapInArrow(write, "part int, path string, n_docs long, n_tokens long")
     return stored(files, "token-files")
 
 
