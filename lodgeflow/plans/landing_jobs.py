@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeflow.session import table_path
+from lodgeflow.session import checkpoint_root, table_path
 from lodgeflow.sources import landing
 
 
@@ -32,6 +34,20 @@ def landing_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     return landing.quarantine(landing_lines(spark, sf_dir))
 
 
+def quarantine_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Why each quarantined line was rejected, and what could be saved of it.
+
+    The report and a typed table of saved records per entity are written to a new folder
+    ``lodgeflow/repairs-...`` under the checkpoint folder, apart from the raw tables.
+    """
+    folder = f"{checkpoint_root(spark)}/lodgeflow/repairs-{uuid.uuid4().hex}"
+    landing.repairs(landing_lines(spark, sf_dir)).write.parquet(f"{folder}/report")
+    report = spark.read.parquet(f"{folder}/report")
+    for entity in landing.ENTITIES:
+        landing.repaired_records(report, entity).write.parquet(f"{folder}/{entity}")
+    return report
+
+
 def landing_deliveries(lines: DataFrame, entity: str) -> DataFrame:
     """Well-formed landing records of an entity as staged rows: the delivery number is
     read from the ``dNNN`` folder of each file."""

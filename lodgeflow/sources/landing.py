@@ -28,6 +28,9 @@ ENTITIES = tuple(ENTITY_FIELDS)
 # Each field is read with the comma before it; the first one gets one, too.
 FIELD_PATTERN = r',(?:"(?:[^"]|"")*+"|[^,"]*+)'
 
+# The same for rejected lines: a quote inside an unquoted field is part of its text.
+LOOSE_FIELD_PATTERN = r',(?:"(?:[^"]|"")*+"(?=,|\z)|(?!")[^,]*+)'
+
 # Text shapes accepted for each type before the conversion itself is tried.
 _INTEGER = r'\A-?[0-9]+\z'
 _DATE = r'\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z'
@@ -39,14 +42,14 @@ def entity_of(source_file: Column) -> Column:
     return F.regexp_extract(source_file, r'^landing/([^/]+)/', 1)
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: Column, pattern: str = FIELD_PATTERN) -> Column:
     """Unquoted fields of a CSV record, or NULL when the record is not valid CSV (for
     example an unclosed quote).  Empty fields come back as NULL.
 
     The fields with their commas must make up the whole line again.
     """
     whole = F.concat(F.lit(","), line)
-    raw = F.regexp_extract_all(whole, F.lit(FIELD_PATTERN), F.lit(0))
+    raw = F.regexp_extract_all(whole, F.lit(pattern), F.lit(0))
 
     def unquote(part):
         f = F.substring(part, F.lit(2), F.length(part) - 1)
@@ -117,6 +120,38 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts + [unknown])
 
 
+def repairs(lines: DataFrame) -> DataFrame:
+    """Why each quarantined line was rejected, and the fields of those that can be saved.
+
+    ``reason`` is ``quoting`` (a field opens with a quote that isn't closed at its end), ``field_count`` (not the
+    entity's number of fields, or no known entity) or ``bad_value``, for which ``bad_columns`` names the columns that
+    don't convert.  A ``bad_value`` line with a sound key is ``repaired``: its ``fields`` have NULL in place of bad values.
+    """
+    rejected = quarantine(lines).withColumn("_f", split_fields(F.col("line"), LOOSE_FIELD_PATTERN))
+    right_count, bad = F.lit(False), F.array().cast("array<string>")
+    for entity, fields in ENTITY_FIELDS.items():
+        texts = [F.get(F.col("_f"), i) for i in range(len(fields))]
+        faults = F.array_compact(F.array(*[F.when(text.isNotNull() & convert(text, dtype).isNull(), name)
+                                           for text, (name, dtype) in zip(texts, fields)]))
+        right_count = F.when(F.col("entity") == entity, F.size("_f") == len(fields)).otherwise(right_count)
+        bad = F.when(F.col("entity") == entity, faults).otherwise(bad)
+    names = F.create_map(*[x for e, fields in ENTITY_FIELDS.items() for x in (F.lit(e), F.array(*[F.lit(n) for n, _ in fields]))])
+    reason = F.when(F.col("_f").isNull(), "quoting").when(~right_count, "field_count").otherwise("bad_value")
+    judged = rejected.withColumn("reason", reason).withColumn(
+        "bad_columns", F.when(F.col("reason") == "bad_value", bad).otherwise(F.array().cast("array<string>"))).withColumn(
+        "_names", names[F.col("entity")])
+    repaired = (F.col("reason") == "bad_value") & ~F.array_contains("bad_columns", F.get("_names", F.lit(0)))
+    saved = F.zip_with("_f", "_names", lambda text, name: F.when(~F.array_contains("bad_columns", name), text))
+    return judged.withColumn("repaired", F.coalesce(repaired, F.lit(False))).select(
+        "source_file", "line_no", "entity", "reason", "bad_columns", "repaired", F.when(F.col("repaired"), saved).alias("fields"))
+
+
+def repaired_records(repaired: DataFrame, entity: str) -> DataFrame:
+    """The repaired lines of one entity as typed rows with their file and line."""
+    return repaired.where((F.col("entity") == entity) & F.col("repaired")).select("source_file", "line_no", *[
+        convert(F.get(F.col("fields"), i), dtype).alias(name) for i, (name, dtype) in enumerate(ENTITY_FIELDS[entity])])
+
+
 def file_report(lines: DataFrame) -> DataFrame:
     """Per file: entity, records loaded and records rejected (headers and empty lines in
     neither).  Files without a record count 0."""

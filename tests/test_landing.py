@@ -117,3 +117,26 @@ def test_empty_first_fields_wide_lines_and_line_ends(spark):
     assert sorted(r.line_no for r in landing.quarantine(df).collect()) == [3, 4, 5]
     report = sorted(tuple(r) for r in landing.file_report(df).collect())
     assert report == [("landing/hosts/d049/header_only.csv", "hosts", 0, 0), (HOSTS, "hosts", 2, 3)]
+
+
+def test_rejected_lines_are_explained_and_repaired(spark):
+    # Made-up records with one fault each.
+    rows = [("landing/hosts/d049/a.csv", i, line) for i, line in enumerate([
+        "host_id,host_name,host_since,is_superhost,response_rate,created_at",
+        '7,"Ann ""A"", B",2020-13-01,true,n/a,2025-01-02 03:04:05',
+        'x,Bob,2020-01-01,true,90,2025-01-02 03:04:05',
+        '8,"Cid,2020-01-01,true,90,2025-01-02 03:04:05',
+        '8,"Cid"x,2020-01-01,true,90,2025-01-02 03:04:05',
+        "9,Dan,2020-01-01,true,90",
+        "10,Eve,2020-01-01,true,90,2025-01-02 03:04:05",
+    ], 1)]
+    found = landing.repairs(lines(spark, rows))
+    assert {r.line_no: (r.reason, r.bad_columns, r.repaired, r.fields) for r in found.collect()} == {
+        2: ("bad_value", ["host_since", "response_rate"], True, ["7", 'Ann "A", B', None, "true", None, "2025-01-02 03:04:05"]),
+        3: ("bad_value", ["host_id"], False, None),
+        4: ("quoting", [], False, None),
+        5: ("quoting", [], False, None),
+        6: ("field_count", [], False, None),
+    }
+    [saved] = landing.repaired_records(found, "hosts").collect()
+    assert (saved.host_id, saved.host_name, saved.host_since, saved.is_superhost) == (7, 'Ann "A", B', None, True)

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from lodgeflow.plans import (analyses, builds, checks, checks_sql, dashboard_sql, history_sql, market, model_sql,
-                             reports, staging_reports)
+                             reports, staging_reports, stays)
 from tests.conftest import data_dir
 
 # Jobs that read only staged tables or plan the warehouse in the same job.
@@ -48,6 +48,7 @@ PLANNED = {
     "response_quality_share": (reports.response_quality_share, dashboard_sql.RESPONSE_QUALITY_SHARE_SQL),
     "host_tenure_price": (reports.host_tenure_price, dashboard_sql.HOST_TENURE_PRICE_SQL),
     "segment_summary": (reports.segment_summary, dashboard_sql.SEGMENT_SUMMARY_SQL),
+    "listing_occupancy": (stays.listing_occupancy, stays.LISTING_OCCUPANCY_SQL),
     "raw_records": (reports.raw_records, dashboard_sql.RAW_RECORDS_SQL),
 }
 
@@ -69,6 +70,7 @@ STORED = {
     "booking_status_changes": (builds.booking_status_changes, history_sql.BOOKING_STATUS_CHANGES_SQL),
     "listing_tag_changes": (builds.listing_tag_changes, history_sql.LISTING_TAG_CHANGES_SQL),
     "superhost_status_changes": (builds.superhost_status_changes, history_sql.SUPERHOST_STATUS_CHANGES_SQL),
+    "bookings_with_history": (stays.bookings_with_history, stays.BOOKINGS_WITH_HISTORY_SQL),
     # Reports again, now reading the stored tables.
     "segment_summary_stored": (reports.segment_summary, dashboard_sql.SEGMENT_SUMMARY_SQL),
     "host_portfolio_stored": (market.host_portfolio, checks_sql.HOST_PORTFOLIO_SQL),
