@@ -19,13 +19,14 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KEYWORDS = ("passw", "secret", "token", "api")
 
-#: A string without spaces of at least 20 characters may be a random one.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: A string without spaces of at least this many characters may be a random one.
+MIN_RANDOM_CHARS = 20
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_RANDOM_CHARS},}}")
 #: Below this many characters per token a string is taken as random.  Prose has four or more.
 MIN_CHARS_PER_TOKEN = 2.0
-#: Hexadecimal digests of the usual lengths, UUIDs, and plain numbers or words joined by - _ or /.
+#: Hexadecimal digests of the usual lengths, UUIDs, and plain numbers joined by - _ or /.
 KNOWN = re.compile(r"""(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}
-    |[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9=+/_-]+|[A-Za-z=+/_-]+)""", re.VERBOSE)
+    |[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9=+/_-]+)""", re.VERBOSE)
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -46,13 +47,17 @@ def chars_per_token(string: str, vocabulary: str | None = None) -> float:
     return len(string) / max(1, sum(len(encode(string[i:i + 64])) for i in range(0, len(string), 64)))
 
 
+def _is_random(string: str, vocabulary: str | None) -> bool:
+    return not KNOWN.fullmatch(string.strip("=+/_-")) and chars_per_token(string, vocabulary) < MIN_CHARS_PER_TOKEN
+
+
 def secret_spans(text: str | None, vocabulary: str | None = None) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of the secrets in a text, by start and then kind; none for NULL.
 
     Offsets count code points.  Kinds: ``assign`` (a password, token or key being set to a value of 12 or
     more characters), ``access`` (access key ids), ``hex`` (16 or more hexadecimal digits) and ``random``
-    (other strings with few characters per token that overlap none of these and are no known kind of digest
-    or identifier).
+    (other strings with few characters per token that are no known kind of digest or identifier; where one of
+    the first three kinds covers a part of a string, the parts beside it are strings of their own).
     """
     if not text:
         return []
@@ -64,10 +69,13 @@ def secret_spans(text: str | None, vocabulary: str | None = None) -> list[tuple[
     taken = sorted(s[1:] for s in found)
     at, reach = 0, 0
     for m in CANDIDATE.finditer(text):
+        parts = []
         while at < len(taken) and taken[at][0] < m.end():
+            parts.append((max(reach, m.start()), taken[at][0]))
             reach, at = max(reach, taken[at][1]), at + 1
-        if reach <= m.start() and not KNOWN.fullmatch(m[0]) and chars_per_token(m[0], vocabulary) < MIN_CHARS_PER_TOKEN:
-            found.append(("random", *m.span()))
+        parts.append((max(reach, m.start()), m.end()))
+        if not KNOWN.fullmatch(m[0]):
+            found += [("random", a, b) for a, b in parts if b - a >= MIN_RANDOM_CHARS and _is_random(text[a:b], vocabulary)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
