@@ -13,6 +13,32 @@ CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.3
 MIN_SCORE = 0.5
 
+#: Characters of a bank account number by country code.
+ACCOUNT_CHARS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD TG",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU"}
+
+
+def _account_pattern() -> str:
+    """Account numbers, plain or in groups of four, that end where their country's do, whatever word or number follows.
+
+    Other lengths and country codes are proposed up to the last group that fits, but not into an account after them.
+    """
+    def grouped(chars: int) -> str:
+        rest = f" [A-Z0-9]{{{chars % 4}}}" if chars % 4 else ""
+        return f"(?: [A-Z0-9]{{4}}){{{chars // 4 - 1}}}{rest}"
+
+    sized = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:[A-Z0-9]{{{n - 4}}}|{grouped(n)})(?![A-Za-z0-9])"
+                     for n, codes in ACCOUNT_CHARS.items())
+    start = f"(?:{'|'.join(ACCOUNT_CHARS.values()).replace(' ', '|')})[0-9]{{2}} "
+    other = f"[A-Z]{{2}}[0-9]{{2}}(?:[A-Z0-9]{{11,30}}|(?: (?!{start})[A-Z0-9]{{4}}){{2,7}}(?: [A-Z0-9]{{1,3}})?)(?![A-Za-z0-9])"
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{sized}|{other})"
+
+
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9][0-9]?)"
 
 
@@ -58,8 +84,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "", _luhn, 0.7, "card|karte|carte|tarjeta|visa|credit"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+",
          lambda m: F.length(_digits(m)).between(10, 15), 0.6, "phone|call|mobile|telefon|\\btel\\b"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
-         "", _mod97, 0.7, "iban|account|konto|compte|cuenta"),
+    Kind("iban", _account_pattern(), "", _mod97, 0.7, "iban|account|konto|compte|cuenta"),
     Kind("social", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-", lambda m: F.lit(True), 0.3,
          "social security|\\bssn\\b"),
 )

@@ -51,6 +51,14 @@ def test_checksums_and_context_decide_on_accounts_and_numbers(spark):
     assert accounts == [[("iban", texts[0], 0.7)], [("iban", "GB82 WEST 1234 5698 7654 32", 1.0)], [], [("social", "078-05-1120", 0.6)], []]
 
 
+def test_accounts_end_where_their_country_says(spark):
+    accounts = ["AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947", "BE68539007547034"]
+    text = ("{} BIC: X, {} EUR {} {} 2024 {} 12; RF19 5390 0754 7034 {}").format(*accounts, accounts[0])
+    docs = spark.createDataFrame([(text,)], "text string")
+    found = personal_data.with_personal_data(docs).first().personal_data
+    assert [text[s.start:s.end] for s in found if s.kind == "iban"] == [*accounts, accounts[0]]
+
+
 def test_token_files_give_single_documents_back(tmp_path):
     documents = [np.arange(n, dtype="<u4").tobytes() for n in (3, 0, 70000)]
     out = io.BytesIO()
