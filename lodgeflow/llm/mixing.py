@@ -45,8 +45,9 @@ def queued(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: i
     Each source's documents stand in an order shuffled by a hash, and ``position`` is the source's words up to and
     including the document.  Its copy in pass ``p`` over the source finishes at virtual time
     ``(p * source_size + position) / target``.  As the targets add up to the total budget, the budget is used up at
-    time 1: ``copies`` counts the passes that finish until then.  A document without words is taken with them but
-    adds nothing.  Repeated rows are documents of their own.
+    time 1: ``copies`` counts the passes in which half of the document is through until then.  So each source ends as
+    near to its target as whole documents in this order allow.  A document without words is taken with them but adds
+    nothing.  Repeated rows are documents of their own.
     """
     clear = docs.drop("mix")
     sized = clear.withColumn("_size", word_count(F.col("text"))).withColumn("_order", F.xxhash64("doc_id", "text")).withColumn(
@@ -59,7 +60,8 @@ def queued(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: i
         F.struct("s.source").alias("_queue"), "_stretch", "_start", "source_size", "target")
     within = Window.partitionBy("_queue", "_stretch").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     position = F.col("_start") + F.col("_within")
-    passes = F.floor(F.try_divide(F.col("target") - position, F.col("source_size"))) + 1
+    middle = position - F.col("_size") / 2
+    passes = F.floor(F.try_divide(F.col("target") - middle, F.col("source_size"))) + 1
     return (sized.withColumn("_within", F.sum("_size").over(within))
             .join(plan, ["_queue", "_stretch"])
             .withColumn("mix", F.struct(
