@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.components import named_groups
+from lodgeflow.llm.components import connected_components, named_groups
 from lodgeflow.llm.storage import stored
 
 SHINGLE_WORDS = 3
@@ -138,7 +138,15 @@ def _masked(mask: int) -> Column:
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Keep the document that names each near-duplicate group, with all its columns; of repeated rows with
-    one ``doc_id``, one stays."""
-    names = near_duplicates(docs, shingle_words, max_bits).select(F.col("component_id").alias("kept_id")).distinct()
-    return docs.join(names, docs["doc_id"].eqNullSafe(names["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each near-duplicate group, with all its columns.
+
+    It is the one with the smallest ``doc_id``, and among different texts with that id the one with the smallest
+    hash.  Rows without a ``doc_id`` stay only if their group has no other.  Of repeated rows, one stays.
+    """
+    key = F.struct("doc_id", F.md5("text").alias("text_hash"))
+    prints = stored(docs.select(key.alias("_key"), fingerprint(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
+    classes = prints.groupBy("fingerprint").agg(F.min(F.struct(F.col("_key.doc_id").isNull().alias("unnamed"), "_key")).alias("first"))
+    groups = connected_components(fingerprint_links(classes.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
+    kept = (classes.join(groups, "fingerprint", "left").groupBy(F.coalesce("component", "fingerprint").alias("group"))
+            .agg(F.min("first").alias("first")).select("first._key"))
+    return docs.withColumn("_key", key).dropDuplicates(["_key"]).join(kept, "_key", "left_semi").select(*docs.columns)

@@ -69,3 +69,11 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 9] and kept.columns == ["doc_id", "text", "source"]
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.one_per_group(empty).count() == 0 and simhash.near_duplicates(empty).count() == 0
+
+
+def test_different_texts_without_or_with_equal_ids_stay(spark):
+    texts = ["a b c d", "other words here", "one more text of its own", None]
+    rows = [(i, t, n) for i in (None, 5) for t in texts[2 * (i is None):][:2] for n in (1, 2)]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string, n int")).collect()
+    assert sorted((str(r.doc_id), str(r.text)) for r in kept) == sorted(
+        [("5", texts[0]), ("5", texts[1]), ("None", texts[2]), ("None", "None")])
