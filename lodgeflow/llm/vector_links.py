@@ -21,10 +21,10 @@ INTERVAL = 4096
 PIECE = 512
 
 
-def comparable(embedding: Column, length: int | None) -> Column:
-    """Whether a vector has the usual length, only finite components, and one that isn't 0."""
+def comparable(embedding: Column) -> Column:
+    """Whether a vector has only finite components, and one that isn't 0."""
     finite = F.forall(embedding, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.coalesce((F.size(embedding) == F.lit(length)) & finite & F.exists(embedding, lambda x: x != 0), F.lit(False))
+    return F.coalesce(finite & F.exists(embedding, lambda x: x != 0), F.lit(False))
 
 
 def linked_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -32,13 +32,10 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFr
 
     Takes ``vec_id, embedding`` and returns one row per input row: ``vec_id``, ``n_links`` (other rows it is linked
     with), ``component_id`` (smallest ``vec_id`` reachable by links, its own included) and ``kept`` (whether it names
-    its component).  Vectors that are NULL or zero, hold NULL or non-finite components, or differ in length from most
-    others have no links.  Equal vectors are compared once and counted as often as they occur.
+    its component).  Vectors that are NULL or zero or hold NULL or non-finite components have no links, and
+    only vectors of one length are linked.  Equal vectors are compared once and counted as often as they occur.
     """
-    lengths = vectors.where("size(embedding) > 0").groupBy(F.size("embedding").alias("n")).count()
-    usual = lengths.orderBy(F.desc("count"), "n").first()
-    rows = vectors.select("vec_id", "embedding", F.when(
-        comparable(F.col("embedding"), usual and usual["n"]), F.xxhash64("embedding")).alias("node"))
+    rows = vectors.select("vec_id", "embedding", F.when(comparable(F.col("embedding")), F.xxhash64("embedding")).alias("node"))
     classes = stored(rows.where("node is not null").groupBy("node").agg(
         F.count("*").alias("copies"), F.min("vec_id").alias("first_id"), F.first("embedding").alias("embedding")), "vectors")
     found = stored(_compared(_intervals(classes, min_cosine), min_cosine), "vector-links")
@@ -58,68 +55,76 @@ def _directions(embeddings: pd.Series) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _principal_axes(classes: DataFrame) -> np.ndarray | None:
-    """Axes by falling spread, from sums over all vectors; only one number per pair of dimensions is collected."""
+def _principal_axes(classes: DataFrame) -> dict[int, np.ndarray]:
+    """Axes by falling spread for each length of vectors, from sums over all of them; only one number per pair of
+    dimensions is collected.  Lengths whose vectors fit into one interval need no axes and have none."""
     def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = 0
+        totals = {}
         for batch in batches:
-            unit = _directions(batch["embedding"])
-            total = total + unit.T @ unit
-        if not np.isscalar(total):
-            yield pd.DataFrame({"place": np.arange(total.size), "value": total.ravel()})
+            for length, part in batch.groupby("length"):
+                unit = _directions(part["embedding"])
+                totals[length] = totals.get(length, 0) + unit.T @ unit
+        for length, total in totals.items():
+            yield pd.DataFrame({"length": length, "place": np.arange(total.size), "value": total.ravel()})
 
-    sums = (classes.select("embedding").mapInPandas(moments, "place int, value double")
-            .groupBy("place").agg(F.sum("value").alias("value")).orderBy("place").toPandas()["value"].to_numpy())
-    size = int(len(sums) ** 0.5)
-    return np.linalg.eigh(sums.reshape(size, size))[1][:, ::-1].copy() if size else None
+    sized = classes.select(F.size("embedding").alias("length"), "embedding")
+    many = [r["length"] for r in sized.groupBy("length").count().where(F.col("count") > INTERVAL).collect()]
+    sums = (sized.where(F.col("length").isin(many)).mapInPandas(moments, "length int, place int, value double")
+            .groupBy("length", "place").agg(F.sum("value").alias("value")).orderBy("length", "place").toPandas())
+    return {length: np.linalg.eigh(part["value"].to_numpy().reshape(length, length))[1][:, ::-1].copy()
+            for length, part in sums.groupby("length")}
 
 
 def _intervals(classes: DataFrame, min_cosine: float) -> DataFrame:
     """Sort the vectors by their grid cells and cut this order into intervals, one row each with its bounding box.
 
+    All vectors of an interval have one length.
     Cells are as wide as the largest distance of linked vectors, so linked ones lie in the same or adjacent cells.
     """
     axes, width = _principal_axes(classes), (2 - 2 * min_cosine) ** 0.5
 
     def turn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            points = _directions(batch["embedding"]) @ axes
+        for length, batch in (part for whole in batches for part in whole.groupby("length")):
+            points = _directions(batch["embedding"])
+            points = points @ axes[length] if length in axes else points
             cells = np.floor(points[:, :GRID_DIMENSIONS] / width).astype(np.int32)
-            yield pd.DataFrame({"cell": list(cells), "node": batch["node"], "copies": batch["copies"],
+            yield pd.DataFrame({"length": length, "cell": list(cells), "node": batch["node"], "copies": batch["copies"],
                                 "point": [p.tobytes() for p in points]})
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = TaskContext.get().partitionId() << 32
-        for batch in batches:
+        for length, batch in (part for whole in batches for part in whole.groupby("length")):
             for start in range(0, len(batch), INTERVAL):
                 part = batch.iloc[start:start + INTERVAL]
                 points = np.frombuffer(b"".join(part["point"]), np.float64).reshape(len(part), -1)
                 leading = np.floor(points[:, 0] / width)
-                yield pd.DataFrame([(number, leading.min(), leading.max(), points.min(0), points.max(0), part["node"].to_numpy(),
+                yield pd.DataFrame([(number, length, leading.min(), leading.max(), points.min(0), points.max(0), part["node"].to_numpy(),
                                      part["copies"].to_numpy(), points.tobytes())], columns=columns)
                 number += 1
 
-    columns = ["interval", "first_cell", "last_cell", "low", "high", "nodes", "copies", "points"]
-    ordered = classes.select("node", "copies", "embedding").mapInPandas(
-        turn, "cell array<int>, node long, copies long, point binary").repartitionByRange("cell").sortWithinPartitions("cell", "node")
-    return stored(ordered.mapInPandas(pack, "interval long, first_cell int, last_cell int, low array<double>, "
+    columns = ["interval", "length", "first_cell", "last_cell", "low", "high", "nodes", "copies", "points"]
+    ordered = classes.select(F.size("embedding").alias("length"), "node", "copies", "embedding").mapInPandas(
+        turn, "length int, cell array<int>, node long, copies long, point binary"
+    ).repartitionByRange("length", "cell").sortWithinPartitions("length", "cell", "node")
+    return stored(ordered.mapInPandas(pack, "interval long, length int, first_cell int, last_cell int, low array<double>, "
                                             "high array<double>, nodes array<long>, copies array<long>, points binary"), "intervals")
 
 
 def _compared(intervals: DataFrame, min_cosine: float) -> DataFrame:
     """Compare each pair of intervals that may hold linked vectors.
 
-    Pairs are found by the leading cells they share or have side by side, and dropped if their boxes are too far apart.
+    Pairs of one length are found by the leading cells they share or have side by side, and dropped if their boxes are
+    too far apart.
     Returns rows ``node, links`` with counts per vector, and rows ``node, other`` that connect linked vectors.
     """
     reach = 2 - 2 * min_cosine + 1e-9
-    boxes = intervals.select("interval", "first_cell", "last_cell", "low", "high")
-    here = boxes.select("interval", "low", "high", F.explode(F.sequence("first_cell", "last_cell")).alias("cell"))
-    near = boxes.select(F.col("interval").alias("other"), F.col("low").alias("other_low"), F.col("high").alias("other_high"),
+    boxes = intervals.select("interval", "length", "first_cell", "last_cell", "low", "high")
+    here = boxes.select("interval", "length", "low", "high", F.explode(F.sequence("first_cell", "last_cell")).alias("cell"))
+    near = boxes.select("length", F.col("interval").alias("other"), F.col("low").alias("other_low"), F.col("high").alias("other_high"),
                         F.explode(F.sequence(F.col("first_cell") - 1, F.col("last_cell") + 1)).alias("cell"))
     gaps = F.zip_with(F.zip_with("low", "other_high", lambda a, b: a - b), F.zip_with("other_low", "high", lambda a, b: a - b),
                       lambda a, b: F.greatest(a, b, F.lit(0.0)))
-    pairs = here.join(near, "cell").where(F.col("interval") <= F.col("other")).where(
+    pairs = here.join(near, ["length", "cell"]).where(F.col("interval") <= F.col("other")).where(
         F.aggregate(gaps, F.lit(0.0), lambda a, g: a + g * g) <= reach).select("interval", "other").distinct()
     left = intervals.select("interval", "nodes", "copies", "points")
     right = intervals.select(*[F.col(c).alias(f"other_{c}") for c in left.columns]).withColumnRenamed("other_interval", "other")
