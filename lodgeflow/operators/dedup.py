@@ -18,6 +18,6 @@ def latest_per_key(df: DataFrame, key: str, order_by: str = "created_at") -> Dat
     row per input partition and never lands whole in one task.
     """
     rest = [c for c in df.columns if c not in (key, order_by)]
-    version = F.struct(F.col(order_by), *[F.col(c) for c in rest]).alias("_v")
-    picked = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(version).alias("_v"))
-    return picked.select(F.col(key), *[F.col(f"_v.{c}").alias(c) for c in [order_by] + rest]).select(*df.columns)
+    version = ", ".join(f"`{c}`" for c in [order_by, *rest])
+    picked = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.expr(f"max(struct({version}))").alias("_v"))
+    return picked.select(key, "_v.*").select(*df.columns)

@@ -9,7 +9,7 @@ missing timestamp, or a key absent from the feed, changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.expressions import OPEN_END, ts_literal, version_id
@@ -42,20 +42,25 @@ def scd2_merge(open_versions: DataFrame | None, feed: DataFrame, key: str, ts: s
         return fresh.withColumn("kind", F.lit(OPEN))
     o, f = open_versions.select(*cols).alias("o"), fresh.alias("f")
     joined = o.join(f, F.col(f"o.{key}") == F.col(f"f.{key}"), "full_outer")
-    advance = F.coalesce(F.col("f.updated_at") > F.col("o.updated_at"), F.lit(False))
-    take_new = F.col(f"o.{key}").isNull() | advance
-    still_open = F.struct(
-        *[F.when(take_new, F.col(f"f.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in cols],
-        F.lit(OPEN).alias("kind"),
-    )
-    closed = F.when(advance, F.struct(
-        *[(F.col("f.updated_at") if c == "valid_to" else F.col(f"o.{c}")).alias(c) for c in cols],
-        F.lit(CLOSED).alias("kind"),
-    ))
-    # One pass over the join emits the open version and, when the feed advanced, the
-    # version it closes.
-    rows = F.filter(F.array(still_open, closed), lambda v: v.isNotNull())
-    return joined.select(F.inline(rows))
+    sides = joined.select(*[F.when(F.col(f"{a}.{key}").isNotNull(), F.struct(f"{a}.*")).alias(name)
+                            for a, name in (("o", "old"), ("f", "new"))])
+    return sides.select(F.inline(next_versions("old", "new", cols)))
+
+
+def next_versions(old: str, new: str, columns: list[str]) -> Column:
+    """Versions of a key after the struct ``new`` was applied to its open version ``old``; either may be NULL.
+
+    Returns an array of structs with the columns and ``kind``: the open version and, where the new one is later, the
+    version that it closes.
+    """
+    def version(kind: str, **changed: str) -> str:
+        fields = ", ".join(f"'{c}', {changed.get(c, f'{{0}}.`{c}`')}" for c in columns)
+        return f"named_struct({fields}, 'kind', '{kind}')"
+
+    later = f"{new}.updated_at > {old}.updated_at"
+    return F.expr(f"""array_compact(array(
+        if({old} is null or coalesce({later}, false), {version(OPEN).format(new)}, {version(OPEN).format(old)}),
+        if({later}, {version(CLOSED, valid_to=f'{new}.updated_at').format(old)}, null)))""")
 
 
 def scd2_init(feed: DataFrame, key: str, ts: str) -> DataFrame:

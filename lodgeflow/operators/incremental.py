@@ -22,13 +22,12 @@ def high_water_mark(target: DataFrame, ts: str = "created_at") -> DataFrame:
 def incremental_append(source: DataFrame, target: DataFrame | None, ts: str = "created_at") -> DataFrame:
     """Rows of ``source`` that a load run appends to ``target``.
 
-    ``target=None`` means no table yet: everything loads.  Otherwise the mark is an
-    uncorrelated scalar, so only rows strictly above it pass.
+    ``target=None`` means no table yet: everything loads.  Otherwise only rows strictly above the
+    target's mark pass, which is found in the same job and pushed to the scan of ``source``.
     """
     if target is None:
         return source
-    mark = high_water_mark(target, ts)
-    return source.join(F.broadcast(mark), F.col(ts) > F.col("mark"), "left_semi")
+    return source.where(F.col(ts) > high_water_mark(target, ts).scalar())
 
 
 FIRST_RUN = 1

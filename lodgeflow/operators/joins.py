@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 
 # Tasks that rows without a join key are spread over.
 NULL_BUCKETS = 1024
+# Keys whose rows are spread over several tasks, at most.
+MAX_HOT_KEYS = 100_000
 
 
 def hot_keys(rows: DataFrame, key: str, rows_per_bucket: int) -> DataFrame:
     """Keys with more than ``rows_per_bucket`` rows, and the number of buckets to spread them over.
 
-    There is at most one such key per ``rows_per_bucket`` rows of the table.
+    Only the ``MAX_HOT_KEYS`` most frequent ones count, so the table is small enough to be broadcast.  Any other key has
+    less than that share of all rows.
     """
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    return counts.where(F.col("n") > rows_per_bucket).select(
+    return counts.where(F.col("n") > rows_per_bucket).orderBy(F.desc("n"), key).limit(MAX_HOT_KEYS).select(
         F.col(key).alias("_hot_key"), F.ceil(F.col("n") / F.lit(rows_per_bucket)).cast("int").alias("_buckets"))
 
 
@@ -48,12 +51,12 @@ def skew_split_step(acc: DataFrame, spec: JoinSpec) -> DataFrame:
     A left row with a hot key gets bucket ``xxhash64(spread_by) mod buckets`` (the same on
     every task retry), and the key's right rows are copied once per bucket; other rows use
     bucket 0.  Rows without a key match nothing and are spread over ``NULL_BUCKETS``.  The
-    join then shuffles on (key, bucket), so no task receives a hot key's rows whole.  Spark
-    broadcasts the hot keys where their measured size allows it.
+    join then shuffles on (key, bucket), so no task receives a hot key's rows whole.  The hot keys
+    are broadcast, since `hot_keys` bounds their number, and the rows are shuffled once.
     """
     left, right = spec.join_on
     salt, rsalt = f"_salt_{spec.alias}", f"_copy_{spec.alias}"
-    hot = spec.hot
+    hot = F.broadcast(spec.hot)
     lk = F.col(left)
     with_hot = acc.join(hot, lk == F.col("_hot_key"), "left")
     buckets = F.when(lk.isNull(), F.lit(NULL_BUCKETS)).otherwise(F.col("_buckets")).cast("long")
@@ -86,6 +89,5 @@ def join_chain(specs: list[JoinSpec]) -> DataFrame:
         return skew_split_step(acc, spec)
 
     joined = reduce(step, rest, base.df.alias(base.alias))
-    return joined.select(*[
-        F.col(f"{spec.alias}.{src}").alias(out) for spec in specs for out, src in spec.columns.items()
-    ])
+    return joined.selectExpr(*[
+        f"{spec.alias}.`{src}` as `{out}`" for spec in specs for out, src in spec.columns.items()])

@@ -1,14 +1,13 @@
 """Build jobs: each runs the stored warehouse over a folder's staged deliveries and
 returns one of its tables or a report of the build.
 
-The warehouse for a folder lives under the session's checkpoint folder, named by a digest
-of the staged files, so jobs over the same deliveries share one build and a repeated call
-only resumes runs that have not committed.
+The warehouse of a folder lies under the session's checkpoint folder and is named by the
+folder's path, so all jobs over it share one warehouse, and new deliveries are added to it.
 """
 
 from __future__ import annotations
 
-import threading
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,50 +15,49 @@ from pyspark.sql import functions as F
 from lodgeflow.operators import history as H
 from lodgeflow.plans.warehouse import DIMENSIONS, ENTITIES, Warehouse
 from lodgeflow.plans import models
-from lodgeflow.session import checkpoint_root, input_fingerprint, table_path
+from lodgeflow.session import checkpoint_root
 from lodgeflow.sources.staging import scan_source
 
 # Bumped whenever the stored layout or a table's meaning changes, so old state is not reused.
-STATE_VERSION = "warehouse-2"
+STATE_VERSION = "warehouse-3"
 
-_OPEN: dict[str, Warehouse] = {}
-_GUARD = threading.Lock()
+_OPEN: dict[tuple[str, str], Warehouse] = {}
 
 
 def warehouse_root(spark: SparkSession, sf_dir: str, name: str = "warehouse") -> str:
-    digest = input_fingerprint(*[table_path(sf_dir, e) for e in ENTITIES], salt=STATE_VERSION)
+    digest = hashlib.sha1(f"{STATE_VERSION} {sf_dir.rstrip('/')}".encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/lodgeflow/{name}-{digest}"
 
 
+def open_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
+    """The warehouse of a folder as its last run left it.  Its run records are read once per application."""
+    key = spark.sparkContext.applicationId, warehouse_root(spark, sf_dir)
+    if key not in _OPEN:
+        _OPEN[key] = Warehouse(spark, key[1], {e: scan_source(spark, sf_dir, e) for e in ENTITIES})
+    return _OPEN[key]
+
+
 def warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
-    """The warehouse of a folder's deliveries with every delivery run (resuming if needed)."""
-    root = warehouse_root(spark, sf_dir)
-    with _GUARD:
-        wh = _OPEN.get(root)
-        if wh is None or wh.spark is not spark:
-            wh = Warehouse(spark, root, {e: scan_source(spark, sf_dir, e) for e in ENTITIES})
-            _OPEN[root] = wh
-    return wh.run_all()
+    """The warehouse of a folder after every staged delivery; only those not yet loaded are run."""
+    return open_warehouse(spark, sf_dir).run_all()
+
+
+def built_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse | None:
+    """The warehouse of a folder if a build of it has ended, else None.  Never starts a build."""
+    wh = open_warehouse(spark, sf_dir)
+    return wh if wh.built() else None
 
 
-def current_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse | None:
-    """The stored warehouse of a folder if it has committed its last delivery, else None.
+def warehouse_incremental_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the newest delivery on its own into the warehouse of all earlier ones; report what it changed per table.
 
-    Never starts a build.
+    If the newest delivery is loaded already, nothing is run and the report is that of its run.
     """
-    root = warehouse_root(spark, sf_dir)
-    with _GUARD:
-        wh = _OPEN.get(root)
-        if wh is None or wh.spark is not spark:
-            wh = Warehouse(spark, root, {e: scan_source(spark, sf_dir, e) for e in ENTITIES})
-            _OPEN[root] = wh
-    rec = wh.current()
-    if rec is None:
-        return None
-    if getattr(wh, "_last_delivery", None) is None:
-        deliveries = wh.deliveries()
-        wh._last_delivery = deliveries[-1] if deliveries else None
-    return wh if rec.run == wh._last_delivery else None
+    wh = open_warehouse(spark, sf_dir)
+    newest = wh.last_offered()
+    wh.run_all(upto=newest - 1)
+    wh.run_all(upto=newest)
+    return wh.last_changes()
 
 
 def bronze_bookings_load(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,13 +7,15 @@ All functions are lazy DataFrame transformations; writing is left to the caller.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.functions import expressions as E
 from lodgeflow.operators.dedup import latest_per_key
 from lodgeflow.operators.joins import JoinSpec, hot_keys, join_chain
-from lodgeflow.sources.schemas import FACT_COLUMNS, KEYS, OBT_COLUMNS
+from lodgeflow.sources.schemas import FACT_COLUMNS, HISTORY_FEEDS, KEYS, OBT_COLUMNS
 
 
 def silver_bookings(bronze: DataFrame) -> DataFrame:
@@ -69,6 +71,13 @@ SILVER_PROJECTIONS = {
 }
 
 
+def silver_rows(entity: str, newest: DataFrame, cast_mode: str = "round") -> DataFrame:
+    """Silver rows of an entity from the newest version of each key."""
+    if entity == "listings":
+        return project_silver_listings(newest, cast_mode)
+    return SILVER_PROJECTIONS[entity](newest)
+
+
 # Bookings of one listing that a task joins; a listing with more is split over several tasks.
 ROWS_PER_TASK = 1_000_000
 
@@ -84,7 +93,17 @@ def obt(bookings: DataFrame, listings: DataFrame, hosts: DataFrame, rows_per_tas
     many rows by a hash of the booking id, and its one row is copied to each of them.
     Bookings without a listing are spread by the same hash.
     """
-    listed = join_chain([
+    listed = with_hosts(listings, hosts)
+    return join_chain([
+        JoinSpec(bookings, "b", {c: c for c in bookings.columns}),
+        JoinSpec(listed, "d", {c: c for c in listed.columns if c != "listing_id"}, join_on=("b.listing_id", "listing_id"),
+                 hot=hot_keys(bookings, "listing_id", rows_per_task), spread_by="b.booking_id"),
+    ]).select(*OBT_COLUMNS)
+
+
+def with_hosts(listings: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Silver listings with the attributes of their host, named as in the one big table."""
+    return join_chain([
         JoinSpec(listings, "l", {
             "listing_id": "listing_id", "host_id": "host_id", "property_type": "property_type", "room_type": "room_type",
             "city": "city", "country": "country", "accommodates": "accommodates",
@@ -97,11 +116,6 @@ def obt(bookings: DataFrame, listings: DataFrame, hosts: DataFrame, rows_per_tas
             "host_created_at": "created_at",
         }, join_on=("l.host_id", "host_id")),
     ])
-    return join_chain([
-        JoinSpec(bookings, "b", {c: c for c in bookings.columns}),
-        JoinSpec(listed, "d", {c: c for c in listed.columns if c != "listing_id"}, join_on=("b.listing_id", "listing_id"),
-                 hot=hot_keys(bookings, "listing_id", rows_per_task), spread_by="b.booking_id"),
-    ]).select(*OBT_COLUMNS)
 
 
 def fact(obt_df: DataFrame) -> DataFrame:
@@ -111,25 +125,8 @@ def fact(obt_df: DataFrame) -> DataFrame:
 
 # Inputs of the three dimension histories: the columns each takes from the OBT, with the
 # column that dates a version.
-DIMENSION_FEEDS = {
-    "dim_bookings": {
-        "key": "booking_id",
-        "columns": ["booking_id", "booking_date", "booking_status", "created_at"],
-        "updated_at": "created_at",
-    },
-    "dim_listings": {
-        "key": "listing_id",
-        "columns": ["listing_id", "property_type", "room_type", "city", "country",
-                    "price_per_night_tag", "listing_created_at"],
-        "updated_at": "listing_created_at",
-    },
-    "dim_hosts": {
-        "key": "host_id",
-        "columns": ["host_id", "host_name", "host_since", "is_superhost", "response_rate_quality",
-                    "host_created_at"],
-        "updated_at": "host_created_at",
-    },
-}
+DIMENSION_FEEDS = {name: {"key": columns[0], "columns": columns, "updated_at": columns[-1]}
+                   for name, columns in HISTORY_FEEDS.items()}
 
 
 def dimension_feed(obt_df: DataFrame, dimension: str) -> DataFrame:
@@ -146,3 +143,19 @@ def dimension_feed(obt_df: DataFrame, dimension: str) -> DataFrame:
     if dimension != "dim_bookings":
         feed = feed.distinct()
     return feed
+
+
+def reached_listings(silver: dict[str, DataFrame], changed: dict[str, DataFrame]) -> DataFrame:
+    """The listings, with their hosts, whose history a run may have to extend.
+
+    These are the listings that changed, those of changed hosts and those that changed bookings name, as far as any
+    booking names them.  ``changed`` has the newest rows of the changed keys by entity.  Of the bookings only the
+    distinct listing ids are shuffled.
+    """
+    listings = silver["listings"]
+    touched = [changed[e].select("listing_id") for e in ("bookings", "listings") if e in changed]
+    if "hosts" in changed:
+        touched.append(listings.join(changed["hosts"].select("host_id"), "host_id", "left_semi").select("listing_id"))
+    named = silver["bookings"].select("listing_id").distinct()
+    keys = reduce(DataFrame.unionByName, touched).distinct().join(named, "listing_id", "left_semi")
+    return with_hosts(listings.join(keys, "listing_id", "left_semi"), silver["hosts"])

@@ -2,447 +2,297 @@
 
 Each run takes one delivery and
 
-1. appends its staged rows to the three bronze tables, keeping rows strictly above the
-   bronze table's high-water mark (the first run takes every row);
-2. upserts the newest appended version of each key into the silver tables;
+1. appends its rows to the three bronze tables, keeping rows strictly above the table's high-water mark (the first
+   run takes every row);
+2. upserts the newest appended version of each key into the silver tables, rewriting only the buckets it falls into;
 3. replaces the one big table and the fact table;
-4. merges the OBT's dimension feeds into the three type-2 histories.
-
-Storage is plain Parquet under one root folder, so every write is either a new partition
-or a new version folder; nothing is rewritten in place while a plan reads it:
-
-    bronze/<entity>/delivery_no=<k>/         appended rows of run k
-    silver/<entity>/run=<k>/                 silver as of run k
-    obt/run=<k>/, fact/run=<k>/              gold tables as of run k
-    dim/<dimension>/run=<k>/kind=closed/     versions closed by run k (never rewritten)
-    dim/<dimension>/run=<k>/kind=open/       open versions as of run k
-    _ledger/                                 one JSON record per committed run
-
-A run commits when its ledger record lands; the record names the version folder that is
-current for every table and the bronze partition's row count and largest timestamp.  A
-stopped run leaves no record, and repeating it rewrites its own partitions and folders, so
-a restart never appends twice.  Tables a run does not change keep their previous version.
-Runs are sequential; within a run, independent tables are written by concurrent Spark
-jobs.
+4. merges what changed into the three type-2 histories, again by bucket.
+
+Tables are plain Parquet, which has no merge, so a run writes new folders and changes none that exist.  It ends by
+writing a run record, a JSON line under ``_runs`` that lists the folders of every table.  Readers see the tables of
+the newest record; a run that was stopped left none, and repeating it writes its folders anew.  There is one writer.
 """
 
 from __future__ import annotations
 
 import json
-import threading
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from copy import deepcopy
+from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, MapType, StringType, StructField, StructType
 
-from lodgeflow.functions.expressions import MARK_FLOOR
+from lodgeflow.operators import buckets as B
 from lodgeflow.operators.dedup import latest_per_key
-from lodgeflow.operators.history import CLOSED, OPEN, scd2_merge
-from lodgeflow.operators.upsert import upsert
+from lodgeflow.operators.history import versions_from_feed
+from lodgeflow.operators.incremental import incremental_append
 from lodgeflow.plans import models
-from lodgeflow.sources.schemas import (
-    FACT_COLUMNS,
-    KEYS,
-    OBT_COLUMNS,
-    SILVER_SCHEMAS,
-    STAGING_SCHEMAS,
-)
+from lodgeflow.sources.schemas import FACT_COLUMNS, HISTORY_SCHEMAS, KEYS, OBT_SCHEMA, SILVER_SCHEMAS, STAGING_SCHEMAS
 
 ENTITIES = ("bookings", "listings", "hosts")
 DIMENSIONS = tuple(models.DIMENSION_FEEDS)
-
-LEDGER_SCHEMA = StructType([
-    StructField("run", IntegerType()),
-    StructField("versions", MapType(StringType(), IntegerType())),
-    StructField("bronze_rows", MapType(StringType(), LongType())),
-    StructField("bronze_max", MapType(StringType(), StringType())),
-    StructField("open_rows", MapType(StringType(), LongType())),
-])
+SCHEMAS = ({f"bronze_{e}": STAGING_SCHEMAS[e] for e in ENTITIES} | {f"silver_{e}": SILVER_SCHEMAS[e] for e in ENTITIES}
+           | {"obt": OBT_SCHEMA, "fact": type(OBT_SCHEMA)([OBT_SCHEMA[c] for c in FACT_COLUMNS])} | HISTORY_SCHEMAS)
+#: Tables of the build report, in layer order.
+BUILT_TABLES = [t for t in SCHEMAS if t not in DIMENSIONS]
 
 
 @dataclass
-class RunRecord:
-    """What a committed run left behind."""
-
-    run: int
-    versions: dict[str, int] = field(default_factory=dict)
-    bronze_rows: dict[str, int] = field(default_factory=dict)
-    bronze_max: dict[str, str | None] = field(default_factory=dict)
-    open_rows: dict[str, int] = field(default_factory=dict)
-    changed: set = field(default_factory=set)
-    rebuilt: bool = False
+class Run:
+    """State of the warehouse after a run.
 
+    ``folders`` maps each table to its folders by part: the run for bronze tables and closed versions, the bucket for
+    silver tables and open versions.  ``rows`` counts the rows of each table (open versions of histories), ``replaced`` the rows that this run's
+    upserts replaced, and ``buckets`` the buckets of each table that has them.
+    """
 
-_LOCKS: dict[str, threading.Lock] = {}
-_LOCKS_GUARD = threading.Lock()
-
-
-def _lock_for(root: str) -> threading.Lock:
-    with _LOCKS_GUARD:
-        return _LOCKS.setdefault(root, threading.Lock())
+    run: int
+    folders: dict[str, dict[str, str]] = field(default_factory=dict)
+    rows: dict[str, int] = field(default_factory=dict)
+    replaced: dict[str, int] = field(default_factory=dict)
+    buckets: dict[str, int] = field(default_factory=dict)
+    #: The last delivery that was staged when this run began.
+    offered: int = 0
 
 
 class Warehouse:
-    """Bronze, silver, gold and history tables of one set of staged deliveries."""
-
-    def __init__(self, spark: SparkSession, root: str, staging: dict[str, DataFrame],
-                 cast_mode: str = "round", threads: int = 12):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.staging = staging
-        self.cast_mode = cast_mode
-        self.threads = threads
-        self._records: list[RunRecord] | None = None
-        # Version folders written by this object, the only ones it may remove.
-        self._written: set[str] = set()
+    """Bronze, silver, gold and history tables under one root folder.
 
-    # ----------------------------------------------------------------- locations
-    def path(self, *parts) -> str:
-        return "/".join([self.root, *[str(p) for p in parts]])
+    ``staging`` has the staged rows of all deliveries by entity, for `run_all`.
+    """
 
-    def _version_path(self, table: str, run: int) -> str:
-        return self.path(*table.split("."), f"run={run}")
+    def __init__(self, spark: SparkSession, root: str, staging: dict[str, DataFrame] | None = None, cast_mode: str = "round",
+                 rows_per_bucket: int = B.ROWS_PER_BUCKET):
+        self.spark, self.root, self.staging = spark, root.rstrip("/"), staging
+        self.cast_mode, self.rows_per_bucket = cast_mode, rows_per_bucket
+        self._records: list[Run] | None = None
+        # Folders that this object wrote and may remove, and those that the last run superseded.
+        self._written: set[str] = set()
+        self._superseded: set[str] = set()
 
-    # ----------------------------------------------------------------- ledger
-    def records(self) -> list[RunRecord]:
-        """Committed runs in run order."""
+    # ----------------------------------------------------------------- run records
+    def records(self) -> list[Run]:
+        """Finished runs in order."""
         if self._records is None:
             try:
-                rows = self.spark.read.schema(LEDGER_SCHEMA).json(self.path("_ledger")).collect()
-            except Exception as exc:  # no ledger folder yet
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                lines = self.spark.read.option("recursiveFileLookup", True).text(f"{self.root}/_runs").collect()
+            except Exception as exc:
+                if "PATH_NOT_FOUND" not in str(exc):
                     raise
-                rows = []
-            recs = {}
-            for r in rows:
-                recs[r.run] = RunRecord(r.run, dict(r.versions or {}), dict(r.bronze_rows or {}),
-                                        dict(r.bronze_max or {}), dict(r.open_rows or {}))
-            self._records = [recs[k] for k in sorted(recs)]
+                lines = []
+            self._records = sorted((Run(**json.loads(r.value)) for r in lines), key=lambda r: r.run)
         return self._records
 
-    def _commit(self, rec: RunRecord) -> None:
-        payload = json.dumps({"run": rec.run, "versions": rec.versions, "bronze_rows": rec.bronze_rows,
-                              "bronze_max": rec.bronze_max, "open_rows": rec.open_rows})
-        (self.spark.range(1).select(F.lit(payload).alias("value"))
-         .write.mode("append").text(self.path("_ledger")))
-        self.records().append(rec)
-
-    def _version_folder(self, key: str, run: int) -> str:
-        """Folder of one stored version; for a history only its open part is a version."""
-        if key.startswith("dim."):
-            return self.path("dim", key[4:], f"run={run}", f"kind={OPEN}")
-        return self._version_path(key, run)
-
-    def _remove_superseded(self, rec: RunRecord, prev: RunRecord | None) -> None:
-        """Delete the versions a committed run replaced, if this object wrote them.
-
-        Keeps storage near two versions per table instead of one per run.  Closed history
-        versions are never touched, and versions from other builds are left alone.
+    def current(self) -> Run | None:
+        return self.records()[-1] if self.records() else None
+
+    def _finish(self, state: Run) -> None:
+        """Write the run record, then remove what the run before had superseded."""
+        (self.spark.range(1).select(F.lit(json.dumps(asdict(state))).alias("value")).coalesce(1)
+         .write.mode("overwrite").text(f"{self.root}/_runs/{state.run:06d}"))
+        before = {f for parts in (self.current() or Run(0)).folders.values() for f in parts.values()}
+        self.records().append(state)
+        for folder in self._superseded:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self._superseded = (before - {f for parts in state.folders.values() for f in parts.values()}) & self._written
+        self._written -= self._superseded
+
+    def fork(self, root: str) -> Warehouse:
+        """A warehouse at ``root`` that starts from the present tables of this one and shares their folders.
+
+        Runs on either leave the other as it is.  If ``root`` holds a warehouse already, that is opened instead.
         """
-        if prev is None:
-            return
-        for key, old in prev.versions.items():
-            if rec.versions.get(key) == old:
-                continue
-            folder = self._version_folder(key, old)
-            if folder in self._written:
-                jvm = self.spark.sparkContext._jvm
-                target = jvm.org.apache.hadoop.fs.Path(folder)
-                target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
-                self._written.discard(folder)
-
-    def current(self) -> RunRecord | None:
-        recs = self.records()
-        return recs[-1] if recs else None
-
-    def deliveries(self) -> list[int]:
-        """Delivery numbers present in any staged table, in load order (one value per delivery)."""
-        union = None
-        for e in ENTITIES:
-            d = self.staging[e].select("delivery_no")
-            union = d if union is None else union.unionByName(d)
-        return [r.delivery_no for r in union.distinct().orderBy("delivery_no").collect()]
+        own = Warehouse(self.spark, root, self.staging, self.cast_mode, self.rows_per_bucket)
+        if own.current() is None:
+            self._written.clear()
+            own._finish(deepcopy(self.current()))
+        return own
 
     # ----------------------------------------------------------------- reading tables
+    def table(self, name: str) -> DataFrame:
+        """A table as the last finished run left it; without rows if there is none."""
+        return self._read(self.current() or Run(0), name)
+
+    def _read(self, state: Run, name: str, parts: list[str] | None = None) -> DataFrame:
+        folders = [f for part, f in state.folders.get(name, {}).items() if parts is None or part in parts]
+        if not folders:
+            return self.spark.createDataFrame([], SCHEMAS[name])
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*folders)
+
     def bronze(self, entity: str) -> DataFrame:
-        schema = STAGING_SCHEMAS[entity]
-        rec = self.current()
-        if rec is None or not any(r.bronze_rows.get(entity) for r in self.records()):
-            return self.spark.createDataFrame([], schema)
-        runs = [r.run for r in self.records() if r.bronze_rows.get(entity)]
-        df = self.spark.read.schema(schema).parquet(self.path("bronze", entity))
-        return df.where(F.col("delivery_no").isin(runs)).select(*[f.name for f in schema])
-
-    def _bronze_partition(self, entity: str, run: int) -> DataFrame:
-        """Rows appended by one run, read from their partition folder alone."""
-        schema = STAGING_SCHEMAS[entity]
-        data = StructType([f for f in schema if f.name != "delivery_no"])
-        df = self.spark.read.schema(data).parquet(self.path("bronze", entity, f"delivery_no={run}"))
-        return df.withColumn("delivery_no", F.lit(run).cast("int")).select(*[f.name for f in schema])
-
-    def _read_version(self, table: str, columns: list[str], schema=None) -> DataFrame | None:
-        rec = self.current()
-        if rec is None or table not in rec.versions:
-            return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self._version_path(table, rec.versions[table])).select(*columns)
+        return self.table(f"bronze_{entity}")
 
     def silver(self, entity: str) -> DataFrame:
-        schema = SILVER_SCHEMAS[entity]
-        df = self._read_version(f"silver.{entity}", [f.name for f in schema], schema)
-        return df if df is not None else self.spark.createDataFrame([], schema)
+        return self.table(f"silver_{entity}")
 
     def obt(self) -> DataFrame:
-        df = self._read_version("obt", OBT_COLUMNS)
-        if df is None:
-            return models.obt(self.silver("bookings"), self.silver("listings"), self.silver("hosts"))
-        return df
+        return self.table("obt")
 
     def fact(self) -> DataFrame:
-        df = self._read_version("fact", FACT_COLUMNS)
-        return df if df is not None else models.fact(self.obt())
-
-    def dimension(self, dim: str, kinds=(OPEN, CLOSED)) -> DataFrame:
-        """A history table: versions closed by any committed run plus the current open ones."""
-        cols = models.DIMENSION_FEEDS[dim]["columns"] + ["scd_id", "updated_at", "valid_from", "valid_to"]
-        key = f"dim.{dim}"
-        recs = [r for r in self.records() if key in r.versions]
-        if not recs:
-            return self.dimension_empty(dim)
-        written = sorted({r.versions[key] for r in recs})
-        cur = recs[-1].versions[key]
-        df = self._read_optional(self.path("dim", dim), basePath=self.path("dim", dim))
-        if df is None:
-            return self.dimension_empty(dim)
-        keep = ((F.col("kind") == CLOSED) & F.col("run").isin(written)) | ((F.col("kind") == OPEN) & (F.col("run") == cur))
-        wanted = [k for k in kinds]
-        return df.where(keep & F.col("kind").isin(wanted)).select(*cols)
-
-    def _read_optional(self, path: str, **options) -> DataFrame | None:
-        try:
-            return self.spark.read.options(**options).parquet(path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-
-    def dimension_empty(self, dim: str) -> DataFrame:
-        feed = models.dimension_feed(self.obt(), dim).limit(0)
-        return feed.select("*", F.lit(None).cast("string").alias("scd_id"),
-                           *[F.lit(None).cast("timestamp_ntz").alias(c) for c in ("updated_at", "valid_from", "valid_to")])
+        return self.table("fact")
+
+    def dimension(self, name: str) -> DataFrame:
+        """A history: open versions and those closed by any run."""
+        return self.table(name)
 
     # ----------------------------------------------------------------- one run
-    def _mark_before(self, entity: str, pending: list[RunRecord] = ()) -> str | None:
-        """Largest bronze timestamp before this run, from the stored partitions' maxima.
+    def run_delivery(self, run: int, offered: dict[str, DataFrame], last: int | None = None) -> Run:
+        """Load the staged rows of one delivery, by entity, through every layer.  ``last`` is the last one staged."""
+        before = self.current()
+        state = Run(run) if before is None else Run(run, deepcopy(before.folders), dict(before.rows), {}, dict(before.buckets))
+        state.offered = last or run
+        changed = self._load_silver(state, offered, first=before is None)
+        if changed:
+            silver = {e: self._read(state, f"silver_{e}") for e in ENTITIES}
+            reached = models.reached_listings(silver, changed)
+            folder = self._write(reached, state, "reached")
+            reached = self.spark.read.schema(reached.schema).parquet(*folder.values())
+            self._superseded.update(folder.values())
+            feeds = {name: models.dimension_feed(reached, name) for name in ("dim_listings", "dim_hosts")}
+            if "bookings" in changed:
+                feeds["dim_bookings"] = models.dimension_feed(changed["bookings"], "dim_bookings")
+            self._replace_gold(state)
+            touched = self._touched(state, feeds)
+            for name, feed in feeds.items():
+                self._merge_history(state, name, feed, touched[name])
+        self._finish(state)
+        return state
+
+    def _write(self, df: DataFrame, state: Run, table: str, bucketed: bool = False) -> dict[str, str]:
+        """Write the run's folder of a table; returns its folders by bucket, or the one folder by run."""
+        folder = f"{self.root}/{table}/run-{state.run:06d}"
+        if not bucketed:
+            df.write.mode("overwrite").parquet(folder)
+            written = {str(state.run): folder}
+        else:
+            df.write.mode("overwrite").partitionBy("bucket").parquet(folder)
+            files = self.spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles()
+            names = {f.rsplit("/", 2)[1] for f in files if "bucket=" in f.rsplit("/", 2)[1]}
+            written = {n.removeprefix("bucket="): f"{folder}/{n}" for n in names}
+        self._written.update(written.values())
+        return written
+
+    def _append_bronze(self, state: Run, entity: str, offered: DataFrame, first: bool) -> DataFrame | None:
+        """Append the rows above the mark; returns them as stored, or None if there were none.
 
-        Every appended partition lies strictly above all earlier ones, so the running
-        maximum over the partition maxima, recorded as each partition was written, is the
-        table's maximum, and no run re-scans earlier partitions.
+        Every run appends rows above all earlier ones, so the mark is the largest timestamp of the newest part.
         """
-        marks = [r.bronze_max.get(entity) for r in [*self.records(), *pending] if r.bronze_rows.get(entity)]
-        marks = [m for m in marks if m]
-        return max(marks) if marks else None
+        table = f"bronze_{entity}"
+        newest = list(state.folders.get(table, {}))[-1:]
+        rows = incremental_append(offered, None if first else self._read(state, table, newest))
+        counted = Observation()
+        folders = self._write(rows.observe(counted, F.count(F.lit(1)).alias("n")), state, table)
+        appended = counted.get["n"]
+        state.rows[table] = state.rows.get(table, 0) + appended
+        if not appended:
+            return None
+        state.folders.setdefault(table, {}).update(folders)
+        return self._read(state, table, list(folders))
+
+    def _touched(self, state: Run, keys: dict[str, DataFrame]) -> dict[str, list[str]]:
+        """Buckets of each table that the keys in the frames' first columns fall into; all, if their number has to grow."""
+        touched, several = {}, {}
+        for table, df in keys.items():
+            has, wanted = state.buckets.get(table, 1), B.bucket_count(state.rows.get(table, 0), self.rows_per_bucket)
+            state.buckets[table] = max(has, wanted)
+            if has == 1 or wanted > has:
+                touched[table] = [part for part in state.folders.get(table, {}) if not part.startswith("closed")]
+            else:
+                several[table] = df.select(F.lit(table).alias("table"), B.bucket_of(df.columns[0], has).alias("bucket")).distinct()
+        found = reduce(DataFrame.unionByName, several.values()).collect() if several else []
+        return touched | {table: [str(r.bucket) for r in found if r.table == table] for table in several}
+
+    def _rewrite(self, state: Run, table: str, touched: list[str], rows: DataFrame) -> None:
+        """Put the buckets in ``rows`` in place of the touched ones."""
+        folders = state.folders.setdefault(table, {})
+        written = self._write(rows, state, table, bucketed=True)
+        for part in touched:
+            folders.pop(part, None)
+        closed = written.pop(str(B.CLOSED_BUCKET), None)
+        folders.update(written | ({f"closed-{state.run}": closed} if closed else {}))
+
+    def _load_silver(self, state: Run, offered: dict[str, DataFrame], first: bool) -> dict[str, DataFrame]:
+        """Append the offered rows to bronze and upsert the newest of each key into silver; returns these by entity."""
+        appended = {e: self._append_bronze(state, e, offered[e], first) for e in ENTITIES}
+        changed = {e: latest_per_key(df, KEYS[e]) for e, df in appended.items() if df is not None}
+        touched = self._touched(state, {f"silver_{e}": df.select(KEYS[e]) for e, df in changed.items()})
+        for entity, newest in changed.items():
+            self._upsert_silver(state, entity, newest, touched[f"silver_{entity}"])
+        return changed
+
+    def _upsert_silver(self, state: Run, entity: str, newest: DataFrame, touched: list[str]) -> None:
+        table, counted = f"silver_{entity}", Observation()
+        rows = B.upserted(self._read(state, table, touched), models.silver_rows(entity, newest, self.cast_mode), KEYS[entity],
+                          state.buckets[table])
+        rows = rows.observe(counted, *[F.count_if(F.col("change") == c).alias(c) for c in ("inserted", "replaced")])
+        self._rewrite(state, table, touched, rows.drop("change"))
+        state.rows[table] = state.rows.get(table, 0) + counted.get["inserted"]
+        state.replaced[table] = counted.get["replaced"]
+
+    def _replace_gold(self, state: Run) -> None:
+        """Build the one big table and the fact table from silver.
+
+        Rows sorted by date within each file let month filters of the reports skip row groups.
+        """
+        obt = models.obt(*[self._read(state, f"silver_{e}") for e in ENTITIES])
+        state.folders["obt"] = self._write(obt.sortWithinPartitions("booking_date"), state, "obt")
+        state.folders["fact"] = self._write(models.fact(self._read(state, "obt")), state, "fact")
+        state.rows["obt"] = state.rows["fact"] = state.rows.get("silver_bookings", 0)
+
+    def _merge_history(self, state: Run, name: str, feed: DataFrame, touched: list[str]) -> None:
+        """Merge a feed of changed keys into the open versions of a history."""
+        spec, counted = models.DIMENSION_FEEDS[name], Observation()
+        rows = B.merged_versions(self._read(state, name, touched), versions_from_feed(feed, spec["key"], spec["updated_at"]),
+                                 spec["key"], state.buckets[name])
+        self._rewrite(state, name, touched, rows.observe(counted, F.count_if("added").alias("added")).drop("added"))
+        state.rows[name] = state.rows.get(name, 0) + counted.get["added"]
+
+    # ----------------------------------------------------------------- entry points
+    def last_offered(self) -> int:
+        """The highest delivery number in any staged table; 0 without rows."""
+        numbers = reduce(DataFrame.unionByName, [df.select("delivery_no") for df in self.staging.values()])
+        return numbers.agg(F.max("delivery_no")).first()[0] or 0
+
+    def run_all(self, upto: int | None = None) -> Warehouse:
+        """Run every delivery after the last finished run, in order.  Deliveries are numbered from 1."""
+        last = self.last_offered()
+        for run in range(self.current().run + 1 if self.current() else 1, (last if upto is None else upto) + 1):
+            self.run_delivery(run, {e: df.where(F.col("delivery_no") == run) for e, df in self.staging.items()}, last)
+        return self
 
-    def _load_bronze(self, entity: str, run: int, first: bool, pending: list[RunRecord] = ()) -> tuple[int, str | None]:
-        """Append the rows of delivery ``run`` above the mark as bronze partition ``run``.
+    def built(self) -> bool:
+        """Whether the last build has loaded all deliveries that were staged when it ran."""
+        return self.current() is not None and self.current().run >= self.current().offered
 
-        The partition is written with dynamic overwrite, so repeating a stopped run
-        replaces its own partition instead of appending twice.  Row count and largest
-        timestamp are observed during the write itself.
-        """
-        batch = self.staging[entity].where(F.col("delivery_no") == run)
-        if not first:
-            mark = self._mark_before(entity, pending) or MARK_FLOOR
-            batch = batch.where(F.col("created_at") > F.lit(mark).cast("timestamp_ntz"))
-        obs = Observation(f"bronze_{entity}_{run}")
-        batch = batch.observe(obs, F.count(F.lit(1)).alias("n"),
-                              F.date_format(F.max("created_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("m"))
-        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("delivery_no").parquet(self.path("bronze", entity)))
-        got = obs.get
-        return int(got["n"]), got["m"]
-
-    def _upsert_silver(self, entity: str, run: int, prev: RunRecord | None, appended: int) -> None:
-        """Upsert the newest appended version of each key into silver, as version ``run``."""
-        if appended:
-            batch = self._bronze_partition(entity, run)
-        else:
-            batch = self.staging[entity].where(F.lit(False))
-        newest = latest_per_key(batch, KEYS[entity])
-        if entity == "listings":
-            src = models.project_silver_listings(newest, self.cast_mode)
-        else:
-            src = models.SILVER_PROJECTIONS[entity](newest)
-        target = None
-        if prev is not None and f"silver.{entity}" in prev.versions:
-            target = self.spark.read.schema(SILVER_SCHEMAS[entity]).parquet(
-                self._version_path(f"silver.{entity}", prev.versions[f"silver.{entity}"]))
-        upsert(target, src, KEYS[entity]).write.mode("overwrite").parquet(self._version_path(f"silver.{entity}", run))
-        self._written.add(self._version_path(f"silver.{entity}", run))
-
-    def _build_obt(self, rec: RunRecord) -> None:
-        silver = {e: self.spark.read.schema(SILVER_SCHEMAS[e]).parquet(
-            self._version_path(f"silver.{e}", rec.versions[f"silver.{e}"])) for e in ENTITIES}
-        obt_df = models.obt(silver["bookings"], silver["listings"], silver["hosts"])
-        # Rows sorted by date within each file keep Parquet row-group ranges tight, so date
-        # and month filters of the reports skip row groups; no extra shuffle is added.
-        obt_df.sortWithinPartitions("booking_date").write.mode("overwrite").parquet(self._version_path("obt", rec.run))
-        self._written.add(self._version_path("obt", rec.run))
-
-    def _build_fact(self, rec: RunRecord) -> None:
-        obt_df = self.spark.read.parquet(self._version_path("obt", rec.versions["obt"]))
-        models.fact(obt_df).write.mode("overwrite").parquet(self._version_path("fact", rec.run))
-        self._written.add(self._version_path("fact", rec.run))
-
-    def _merge_dimension(self, dim: str, rec: RunRecord, prev: RunRecord | None) -> int:
-        """Merge the run's OBT feed into a history; closed versions go to their own partition."""
-        spec = models.DIMENSION_FEEDS[dim]
-        feed = models.dimension_feed(self.spark.read.parquet(self._version_path("obt", rec.versions["obt"])), dim)
-        open_prev = None
-        # An empty open set leaves no folder; it merges like no history at all.
-        if prev is not None and f"dim.{dim}" in prev.versions and prev.open_rows.get(f"dim.{dim}", 1):
-            open_prev = self.spark.read.parquet(
-                self.path("dim", dim, f"run={prev.versions[f'dim.{dim}']}", f"kind={OPEN}"))
-        merged = scd2_merge(open_prev, feed, spec["key"], spec["updated_at"])
-        obs = Observation(f"{dim}_{rec.run}")
-        merged = merged.observe(obs, F.count_if(F.col("kind") == OPEN).alias("open_rows"))
-        merged.write.mode("overwrite").partitionBy("kind").parquet(self.path("dim", dim, f"run={rec.run}"))
-        self._written.add(self._version_folder(f"dim.{dim}", rec.run))
-        return int(obs.get["open_rows"])
-
-    def _parallel(self, fns):
-        if not fns:
-            return []
-        with ThreadPoolExecutor(max_workers=max(1, min(self.threads, len(fns)))) as pool:
-            return [f.result() for f in [pool.submit(fn) for fn in fns]]
-
-    # Layers of a run, in dependency order.  Layer i of run k needs layer i-1 of run k and
-    # layer i of run k-1.
-    LAYERS = ("bronze", "silver", "gold", "history")
-
-    def _layer_tasks(self, layer: str, rec: RunRecord, prev: RunRecord | None, first: bool,
-                     pending: list[RunRecord]):
-        """Spark jobs of one layer of one run; each updates ``rec`` when it finishes."""
-        if layer == "bronze":
-            def load(e):
-                n, m = self._load_bronze(e, rec.run, first, pending)
-                rec.bronze_rows[e], rec.bronze_max[e] = n, m
-            return [lambda e=e: load(e) for e in ENTITIES]
-        if layer == "silver":
-            todo = [e for e in ENTITIES if rec.bronze_rows.get(e) or f"silver.{e}" not in rec.versions]
-            rec.changed = set(todo)
-
-            def up(e):
-                self._upsert_silver(e, rec.run, prev, rec.bronze_rows.get(e, 0))
-                rec.versions[f"silver.{e}"] = rec.run
-            return [lambda e=e: up(e) for e in todo]
-        if layer == "gold":
-            if not rec.changed and "obt" in rec.versions:
-                return []
-
-            def gold():
-                self._build_obt(rec)
-                rec.versions["obt"] = rec.run
-                rec.rebuilt = True
-            return [gold]
-        if layer == "history":
-            if not getattr(rec, "rebuilt", False):
-                return []
-
-            def fact():
-                self._build_fact(rec)
-                rec.versions["fact"] = rec.run
-
-            def merge(d):
-                rec.open_rows[f"dim.{d}"] = self._merge_dimension(d, rec, prev)
-                rec.versions[f"dim.{d}"] = rec.run
-            return [fact] + [lambda d=d: merge(d) for d in DIMENSIONS]
-        raise ValueError(layer)
-
-    def run_delivery(self, run: int) -> RunRecord:
-        """Load one delivery through every layer and commit it."""
-        return self.run_deliveries([run])[-1]
-
-    def run_deliveries(self, runs: list[int]) -> list[RunRecord]:
-        """Run deliveries in order, overlapping layers of consecutive runs.
-
-        At each step, layer i works on the run i steps behind the bronze layer, so the
-        bronze load of one delivery runs alongside the silver upsert of the one before, the
-        gold rebuild of the one before that, and so on.  Dependencies are preserved: a layer
-        only reads outputs of earlier layers of its own run and of its own layer in the
-        previous run, both finished in earlier steps.  Runs commit in order as their last
-        layer finishes; a stop leaves later runs uncommitted, to be repeated on restart.
+    def refresh(self) -> Warehouse:
+        """Replace bronze, silver, one big table and fact by those of all staged rows, loaded as by a first run.
+
+        The old tables stay readable until the last one is written.  Histories are kept.
         """
-        base = self.current()
-        recs = [RunRecord(run) for run in runs]
-        n_layers = len(self.LAYERS)
-        for step in range(len(runs) + n_layers - 1):
-            tasks = []
-            for li, layer in enumerate(self.LAYERS):
-                i = step - li
-                if not 0 <= i < len(runs):
-                    continue
-                rec = recs[i]
-                prev = recs[i - 1] if i else base
-                if prev is not None:
-                    # Each layer starts from the versions the previous run left in it.
-                    for k, v in prev.versions.items():
-                        if self._layer_of(k) == layer:
-                            rec.versions[k] = v
-                    if layer == "history":
-                        rec.open_rows.update(prev.open_rows)
-                first = base is None and i == 0
-                tasks += self._layer_tasks(layer, rec, prev, first, recs[:i])
-            self._parallel(tasks)
-            done = step - (n_layers - 1)
-            if 0 <= done < len(runs):
-                self._commit(recs[done])
-                # Runs still in flight read only versions of this run or later ones.
-                self._remove_superseded(recs[done], recs[done - 1] if done else base)
-        return recs
-
-    @staticmethod
-    def _layer_of(version_key: str) -> str:
-        if version_key.startswith("silver."):
-            return "silver"
-        if version_key == "obt":
-            return "gold"
-        return "history"
-
-    def run_all(self, upto: int | None = None) -> "Warehouse":
-        """Run every delivery not yet committed, in order; committed runs are skipped."""
-        with _lock_for(self.root):
-            last = self.current().run if self.current() else None
-            todo = [k for k in self.deliveries() if (last is None or k > last) and (upto is None or k <= upto)]
-            if todo:
-                self.run_deliveries(todo)
+        before = self.current() or Run(0)
+        state = Run(before.run + 1, {k: v for k, v in before.folders.items() if k in DIMENSIONS},
+                    {k: v for k, v in before.rows.items() if k in DIMENSIONS}, {},
+                    {k: v for k, v in before.buckets.items() if k in DIMENSIONS})
+        self._load_silver(state, self.staging, first=True)
+        self._replace_gold(state)
+        self._finish(state)
         return self
 
     # ----------------------------------------------------------------- reports of the build
     def row_counts(self) -> DataFrame:
-        """Row count of every stored table, one aggregate job per table unioned into one frame."""
-        tables = [(f"bronze_{e}", self.bronze(e)) for e in ENTITIES]
-        tables += [(f"silver_{e}", self.silver(e)) for e in ENTITIES]
-        tables += [("obt", self.obt()), ("fact", self.fact())]
-        out = None
-        for name, df in tables:
-            c = df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
-                F.lit(name).alias("table_name"), "row_count")
-            out = c if out is None else out.unionByName(c)
-        return out
-
-    def load_audit(self) -> list[dict]:
-        """Per run and entity: rows appended and the mark the run used."""
-        out, marks = [], {e: None for e in ENTITIES}
-        for i, r in enumerate(self.records()):
-            for e in ENTITIES:
-                out.append({"table_name": e, "delivery_no": r.run, "rows_appended": r.bronze_rows.get(e, 0),
-                            "mark_before": None if i == 0 else (marks[e] or MARK_FLOOR)})
-                if r.bronze_rows.get(e) and r.bronze_max.get(e):
-                    marks[e] = max(filter(None, [marks[e], r.bronze_max[e]]))
-        return out
+        """Rows of every stored table but the histories."""
+        return reduce(DataFrame.unionByName, [
+            self.table(t).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
+            for t in BUILT_TABLES])
+
+    def last_changes(self) -> DataFrame:
+        """What the last run changed: rows of every table before and after it, and rows that its upserts replaced.
 
+        The one big table and the fact table are replaced whole, so they have NULL there.
+        """
+        before, after = (self.records()[-2:] if len(self.records()) > 1 else [Run(0), self.current() or Run(0)])
+        return self.spark.createDataFrame(
+            [(t, before.rows.get(t, 0), after.rows.get(t, 0), None if t in ("obt", "fact") else after.replaced.get(t, 0))
+             for t in BUILT_TABLES], "table_name string, rows_before long, rows_after long, rows_replaced long")

@@ -105,13 +105,13 @@ SILVER_HOSTS = _schema(
 )
 SILVER_SCHEMAS = {"bookings": SILVER_BOOKINGS, "listings": SILVER_LISTINGS, "hosts": SILVER_HOSTS}
 
-# Columns of the one big table, in order.
-OBT_COLUMNS = [f.name for f in SILVER_BOOKINGS] + [
-    "host_id", "property_type", "room_type", "city", "country", "accommodates", "bedrooms",
-    "bathrooms", "price_per_night", "price_per_night_tag", "listing_created_at",
-    "host_name", "host_since", "is_superhost", "response_rate", "response_rate_quality",
-    "host_created_at",
-]
+# The one big table: the columns of a booking, its listing and its host, in order.
+OBT_SCHEMA = _schema(
+    *[(f.name, f.dataType) for f in SILVER_BOOKINGS],
+    *[(f.name.replace("created_at", "listing_created_at"), f.dataType) for f in SILVER_LISTINGS[1:]],
+    *[(f.name.replace("created_at", "host_created_at"), f.dataType) for f in SILVER_HOSTS[1:]],
+)
+OBT_COLUMNS = OBT_SCHEMA.names
 
 # Columns of the booking fact table, in order.
 FACT_COLUMNS = [
@@ -119,3 +119,14 @@ FACT_COLUMNS = [
     "service_fee", "cleaning_fee", "accommodates", "bedrooms", "bathrooms", "price_per_night",
     "response_rate",
 ]
+
+# Columns that each dimension history takes from the one big table; the last one dates a version.
+HISTORY_FEEDS = {
+    "dim_bookings": ["booking_id", "booking_date", "booking_status", "created_at"],
+    "dim_listings": ["listing_id", "property_type", "room_type", "city", "country", "price_per_night_tag",
+                     "listing_created_at"],
+    "dim_hosts": ["host_id", "host_name", "host_since", "is_superhost", "response_rate_quality", "host_created_at"],
+}
+HISTORY_SCHEMAS = {name: _schema(
+    *[(c, OBT_SCHEMA[c].dataType) for c in columns], ("scd_id", StringType()),
+    *[(c, TimestampNTZType()) for c in ("updated_at", "valid_from", "valid_to")]) for name, columns in HISTORY_FEEDS.items()}

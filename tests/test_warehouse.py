@@ -1,6 +1,7 @@
 """The stored, run-by-run warehouse on small built deliveries."""
 
 import os
+from copy import deepcopy
 
 import duckdb
 import pytest
@@ -72,7 +73,9 @@ def test_restart_and_repeat_change_nothing(spark, staged_dir, scratch_dir):
     first = new_warehouse(spark, staged_dir, root).run_all(upto=1)
     assert [r.run for r in first.records()] == [1]
     # A stop in the middle of run 2: bronze of run 2 is written but the run never commits.
-    first._load_bronze("bookings", 2, False)
+    stopped = deepcopy(first.current())
+    stopped.run = 2
+    first._append_bronze(stopped, "bookings", first.staging["bookings"].where("delivery_no = 2"), False)
     resumed = new_warehouse(spark, staged_dir, root).run_all()
     assert [r.run for r in resumed.records()] == [1, 2, 3]
     full = new_warehouse(spark, staged_dir, os.path.join(scratch_dir, "clean")).run_all()
