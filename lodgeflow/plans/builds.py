@@ -8,14 +8,19 @@ folder's path, so all jobs over it share one warehouse, and new deliveries are a
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.operators import history as H
+from lodgeflow.operators.compare import differing_rows
+from lodgeflow.operators.profile import column_profile
 from lodgeflow.plans.warehouse import DIMENSIONS, ENTITIES, Warehouse
 from lodgeflow.plans import models
 from lodgeflow.session import checkpoint_root
+from lodgeflow.sources.publish import write_table
+from lodgeflow.sources.schemas import KEYS
 from lodgeflow.sources.staging import scan_source
 
 # Bumped whenever the stored layout or a table's meaning changes, so old state is not reused.
@@ -60,6 +65,33 @@ def warehouse_incremental_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return wh.last_changes()
 
 
+def warehouse_full_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load all staged rows anew, late ones and those without a time included; report the records that this repairs.
+
+    The refreshed tables are built beside the present ones, which stay as they are.
+    """
+    wh = warehouse(spark, sf_dir)
+    fresh = wh.fork(f"{wh.root}-refreshed-{wh.current().run}")
+    if fresh.current().run == wh.current().run:
+        fresh.refresh()
+    return reduce(DataFrame.unionByName, [
+        differing_rows(wh.silver(e), fresh.silver(e), KEYS[e], "created_at", added="missing", changed="stale").select(
+            F.lit(e).alias("table_name"), "*") for e in ENTITIES])
+
+
+LAYERS = {"bronze": [f"bronze_{e}" for e in ENTITIES], "silver": [f"silver_{e}" for e in ENTITIES],
+          "gold": ["obt", "fact", *DIMENSIONS]}
+
+
+def warehouse_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish every warehouse table in its layer and profile the published columns."""
+    wh = warehouse(spark, sf_dir)
+    return reduce(DataFrame.unionByName, [
+        column_profile(write_table(wh.table(t), f"{wh.root}-published", t, layer)).select(
+            F.lit(layer).alias("layer"), F.lit(t).alias("table_name"), "*")
+        for layer, names in LAYERS.items() for t in names])
+
+
 def bronze_bookings_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bronze bookings after every delivery was appended under the high-water mark."""
     return warehouse(spark, sf_dir).bronze("bookings")

@@ -54,6 +54,8 @@ class Run:
     buckets: dict[str, int] = field(default_factory=dict)
     #: The last delivery that was staged when this run began.
     offered: int = 0
+    #: The last batch of landing files that was taken.
+    landed: int = -1
 
 
 class Warehouse:
@@ -138,11 +140,14 @@ class Warehouse:
         return self.table(name)
 
     # ----------------------------------------------------------------- one run
-    def run_delivery(self, run: int, offered: dict[str, DataFrame], last: int | None = None) -> Run:
-        """Load the staged rows of one delivery, by entity, through every layer.  ``last`` is the last one staged."""
+    def run_delivery(self, run: int, offered: dict[str, DataFrame], last: int | None = None, landed: int = -1) -> Run:
+        """Load the rows of one delivery, by entity, through every layer.
+
+        ``last`` is the last delivery staged, and ``landed`` the last batch of landing files that the rows come from.
+        """
         before = self.current()
         state = Run(run) if before is None else Run(run, deepcopy(before.folders), dict(before.rows), {}, dict(before.buckets))
-        state.offered = last or run
+        state.offered, state.landed = last or run, max(landed, before.landed if before else -1)
         changed = self._load_silver(state, offered, first=before is None)
         if changed:
             silver = {e: self._read(state, f"silver_{e}") for e in ENTITIES}

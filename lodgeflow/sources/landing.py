@@ -23,13 +23,9 @@ from lodgeflow.sources.schemas import ENTITY_FIELDS
 
 ENTITIES = tuple(ENTITY_FIELDS)
 
-# One CSV field: a quoted field with doubled quotes inside, or an unquoted field with no
-# comma or quote.
-# Each field is read with the comma before it; the first one gets one, too.
-FIELD_PATTERN = r',(?:"(?:[^"]|"")*+"|[^,"]*+)'
-
-# The same for rejected lines: a quote inside an unquoted field is part of its text.
-LOOSE_FIELD_PATTERN = r',(?:"(?:[^"]|"")*+"(?=,|\z)|(?!")[^,]*+)'
+# One CSV field with the comma before it; the first one gets one, too.  A field that opens with a quote ends with one,
+# has its inner quotes doubled and may hold commas; elsewhere a quote is part of the text.
+FIELD_PATTERN = r',(?:"(?:[^"]|"")*+"(?=,|\z)|(?!")[^,]*+)'
 
 # Text shapes accepted for each type before the conversion itself is tried.
 _INTEGER = r'\A-?[0-9]+\z'
@@ -42,14 +38,14 @@ def entity_of(source_file: Column) -> Column:
     return F.regexp_extract(source_file, r'^landing/([^/]+)/', 1)
 
 
-def split_fields(line: Column, pattern: str = FIELD_PATTERN) -> Column:
+def split_fields(line: Column) -> Column:
     """Unquoted fields of a CSV record, or NULL when the record is not valid CSV (for
     example an unclosed quote).  Empty fields come back as NULL.
 
     The fields with their commas must make up the whole line again.
     """
     whole = F.concat(F.lit(","), line)
-    raw = F.regexp_extract_all(whole, F.lit(pattern), F.lit(0))
+    raw = F.regexp_extract_all(whole, F.lit(FIELD_PATTERN), F.lit(0))
 
     def unquote(part):
         f = F.substring(part, F.lit(2), F.length(part) - 1)
@@ -127,7 +123,7 @@ def repairs(lines: DataFrame) -> DataFrame:
     entity's number of fields, or no known entity) or ``bad_value``, for which ``bad_columns`` names the columns that
     don't convert.  A ``bad_value`` line with a sound key is ``repaired``: its ``fields`` have NULL in place of bad values.
     """
-    rejected = quarantine(lines).withColumn("_f", split_fields(F.col("line"), LOOSE_FIELD_PATTERN))
+    rejected = quarantine(lines).withColumn("_f", split_fields(F.col("line")))
     right_count, bad = F.lit(False), F.array().cast("array<string>")
     for entity, fields in ENTITY_FIELDS.items():
         texts = [F.get(F.col("_f"), i) for i in range(len(fields))]

@@ -140,3 +140,41 @@ def test_rejected_lines_are_explained_and_repaired(spark):
     }
     [saved] = landing.repaired_records(found, "hosts").collect()
     assert (saved.host_id, saved.host_name, saved.host_since, saved.is_superhost) == (7, 'Ann "A", B', None, True)
+
+
+def test_quotes_inside_plain_fields_are_text(spark):
+    # Made-up host record.
+    df = lines(spark, [(HOSTS, 2, '4,Al "Bo" Li,2021-01-01,false,90,2025-01-01 00:00:00')])
+    assert [r.host_name for r in landing.parse_entity(df, "hosts").collect()] == ['Al "Bo" Li']
+    assert landing.quarantine(df).count() == 0
+
+
+def test_files_read_in_parts_keep_line_numbers_and_load_once(spark, scratch_dir):
+    import os
+
+    from lodgeflow.streaming.files import LandingLoad
+
+    def write(name, n):
+        # Made-up hosts; every tenth line is malformed.
+        path = os.path.join(scratch_dir, "in", f"landing/hosts/{name}.csv")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as f:
+            f.write("host_id,host_name,host_since,is_superhost,response_rate,created_at\n")
+            f.writelines("bad\n" if i % 10 == 0 else f"{i},Ann,,true,{i % 100},2025-01-01 00:00:00\n" for i in range(2, n + 1))
+
+    write("d001/large", 5000)
+    write("d001/small", 3)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 20000)
+    try:
+        load = LandingLoad(spark, os.path.join(scratch_dir, "out")).load_files(os.path.join(scratch_dir, "in"))
+        assert spark.read.parquet(os.path.join(scratch_dir, "out/lines")).select("path", "block").distinct().count() > 5
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert load.table("raw/hosts").where("host_id != line_no").count() == 0
+    assert load.table("quarantine").where("line_no % 10 != 0").count() == 0
+    expected = [("landing/hosts/d001/large.csv", "hosts", 4499, 500), ("landing/hosts/d001/small.csv", "hosts", 2, 0)]
+    assert sorted(map(tuple, load.report().collect())) == expected
+    write("d002/new", 11)
+    again = LandingLoad(spark, os.path.join(scratch_dir, "out")).load_files(os.path.join(scratch_dir, "in"))
+    assert sorted(map(tuple, again.report().collect())) == [*expected, ("landing/hosts/d002/new.csv", "hosts", 9, 1)]
+    assert again.table("raw/hosts", after=0).count() == 9 and again.last_batch() == 1

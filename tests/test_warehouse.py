@@ -8,8 +8,11 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from lodgeflow.operators.compare import differing_rows
+from lodgeflow.operators.profile import column_profile
 from lodgeflow.plans import history_sql, model_sql, replay
 from lodgeflow.plans.warehouse import DIMENSIONS, ENTITIES, Warehouse
+from lodgeflow.sources.publish import write_table
 from lodgeflow.sources.staging import scan_source
 from tests.builders import write_staged
 
@@ -101,3 +104,40 @@ def test_obt_split_of_hot_keys_keeps_every_row(spark):
     split = models.obt(b, l, h, rows_per_task=7)
     assert norm(split.collect()) == norm(plain.collect())
     assert split.count() == b.count()
+
+
+def test_a_changed_key_rewrites_one_bucket(spark, staged_dir, scratch_dir):
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), {e: scan_source(spark, staged_dir, e) for e in ENTITIES}, rows_per_bucket=2)
+    wh.run_all()
+    assert norm(wh.silver("bookings").collect()) == norm(replay.silver(spark, staged_dir, "bookings").collect())
+    before = wh.current()
+    # A made-up host is sent once more, later than all others.
+    host = wh.staging["hosts"].where("host_id = 3").limit(1).withColumn("created_at", F.lit("2025-01-01").cast("timestamp_ntz"))
+    after = wh.run_delivery(4, {e: host if e == "hosts" else wh.staging[e].limit(0) for e in ENTITIES})
+    assert before.buckets["silver_hosts"] > 1 and after.buckets == before.buckets
+    for table in ("silver_hosts", "dim_hosts"):
+        changed = [p for p, f in after.folders[table].items() if before.folders[table].get(p) != f and not p.startswith("closed")]
+        assert len(changed) == 1
+    assert after.folders["silver_bookings"] == before.folders["silver_bookings"]
+    [row] = [r for r in wh.last_changes().collect() if r.table_name == "silver_hosts"]
+    assert (row.rows_before, row.rows_after, row.rows_replaced) == (5, 5, 1)
+    assert wh.dimension("dim_hosts").where("host_id = 3").count() == 3
+
+
+def test_refresh_repairs_what_the_mark_kept_out(spark, staged_dir, scratch_dir):
+    wh = new_warehouse(spark, staged_dir, os.path.join(scratch_dir, "wh")).run_all()
+    old = norm(wh.silver("bookings").collect())
+    fresh = wh.fork(os.path.join(scratch_dir, "fresh")).refresh()
+    found = differing_rows(wh.silver("bookings"), fresh.silver("bookings"), "booking_id", "created_at", "missing", changed="stale")
+    assert {(r.record_id, r.change, r.created_at_before) for r in found.collect()} == {(108, "missing", None), (109, "missing", None)}
+    assert norm(wh.silver("bookings").collect()) == old and fresh.obt().count() == len(old) + 2
+    assert fresh.bronze("bookings").count() == wh.staging["bookings"].count()
+
+
+def test_column_profile(spark, scratch_dir):
+    rows = spark.range(30000).selectExpr("id AS Id", "if(id % 3 = 0, null, id % 2 = 0) AS flag", "if(id < 9, '', ' ') AS text")
+    stored = write_table(rows, scratch_dir, "t", " gold ")
+    found = {r.column_name: tuple(r)[1:] for r in column_profile(stored).collect()}
+    assert found["flag"] == (2, 30000, 10000, 2) and found["text"] == (3, 30000, 0, 2)
+    assert abs(found["id"][3] - 30000) < 1500 and os.path.isdir(os.path.join(scratch_dir, "gold", "t"))
+    assert [r.distinct_values for r in column_profile(stored.limit(0)).collect()] == [0, 0, 0]
