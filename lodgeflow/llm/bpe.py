@@ -19,11 +19,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: White space other than single spaces between words.
 UNEVEN = re.compile(r"^ | $| \s|[^\S ] ")
+BEFORE_WORD = re.compile(r"(?= \S)")
 #: Texts are merged together up to this many characters; more at once save time and take more memory.
-GROUP_CHARS = 6_000_000
-#: Chunks of text whose ids a worker remembers before it starts afresh.
-KNOWN_CHUNKS = 400_000
+GROUP_CHARS = 3_000_000
+#: Chunks of text whose ids a worker remembers before it starts afresh, and the longest of them.
+KNOWN_CHUNKS, KNOWN_CHARS = 200_000, 40
 
 
 def _byte_letters() -> dict[str, int]:
@@ -66,7 +68,7 @@ class Codec:
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Token ids of each text as 32-bit integers; none for NULL and empty texts.
 
-        Distinct chunks of the texts are encoded once and remembered for further calls.
+        Distinct chunks of the texts are encoded once, and short ones remembered for further calls.
         """
         if len(self.known) > KNOWN_CHUNKS:
             self.known = {}
@@ -78,7 +80,11 @@ class Codec:
         bounds = (np.concatenate([[0], ends])[np.cumsum([0, *map(len, pieces)])] * ids.itemsize).tolist()
         data = ids.tobytes()
         known.update((c, data[i:j]) for c, i, j in zip(new, bounds, bounds[1:]))
-        return [b"".join(map(known.__getitem__, own)) for own in chunks]
+        encoded = [b"".join(map(known.__getitem__, own)) for own in chunks]
+        for chunk in new:
+            if len(chunk) > KNOWN_CHARS:
+                del known[chunk]
+        return encoded
 
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces in a row, and where each piece ends.
@@ -159,10 +165,10 @@ def _every_other(at: np.ndarray, after: np.ndarray) -> np.ndarray:
 
 
 def _chunks(text: str | None) -> list[str]:
-    """Cut a text before its spaces, where every piece ends; one with two white spaces in a row or at an end stays whole."""
+    """Cut a text before each space with a character behind it, where a piece always starts."""
     if not text:
         return []
-    return [text] if "\0" in text or UNEVEN.search(text) else text.replace(" ", "\0 ").split("\0")
+    return BEFORE_WORD.split(text) if "\0" in text or UNEVEN.search(text) else text.replace(" ", "\0 ").split("\0")
 
 
 @lru_cache(2)

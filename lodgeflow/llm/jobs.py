@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm import (bpe, language, mixing, personal_data, quality, repeated_passages, secret_scan, simhash,
-                           token_files, vector_links)
+from lodgeflow.llm import (bpe, language, lexical, mixing, packing, personal_data, quality, repeated_passages, secret_scan,
+                           simhash, token_files, vector_codes, vector_links)
 from lodgeflow.session import table_path
 
 
@@ -98,3 +100,24 @@ def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words of every document that repeat earlier documents, and a digest of the words left."""
     left = repeated_passages.without_repeats(documents(spark, sf_dir).select("doc_id", "text"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place of every piece of a document in token sequences of a fixed size, with a checksum of its ids."""
+    return packing.packed(packing.token_pieces(documents(spark, sf_dir))).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical.ranked(documents(spark, sf_dir), spark.read.parquet(table_path(sf_dir, "benchmark")))
+
+
+def embedding_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Code and error of every vector, with the summed error of its label and a digest of the codebooks."""
+    coded, books = vector_codes.coded_vectors(spark.read.parquet(table_path(sf_dir, "embeddings")))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    labels = coded.groupBy(F.col("label").alias("own_label")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("own_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

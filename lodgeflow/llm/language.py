@@ -17,6 +17,8 @@ SAMPLE_DOCS = 600
 #: Documents with a higher cross-entropy than this share of their language's are rejected.
 ACCEPTED_SHARE = 0.995
 UNKNOWN = "und"
+#: Texts are looked up together up to about this many characters, which bounds the memory that this takes.
+GROUP_CHARS = 2_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -135,7 +137,8 @@ def predicted(docs: DataFrame, languages: list[str], models: list[Model]) -> Dat
         if not names:
             letters[:] = False
             return pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0, "cross_entropy": 0.0})
-        bits = cross_entropies(fitted, texts)
+        group = texts.str.len().fillna(0).cumsum() // GROUP_CHARS
+        bits = np.concatenate([cross_entropies(fitted, some) for _, some in texts.groupby(group, sort=False)] or [np.zeros((0, len(names)))])
         best = bits.argmin(1)
         lowest = bits.min(1)
         share = 1 / np.exp2(-20 * (bits - lowest[:, None])).sum(1)

@@ -87,11 +87,13 @@ class TokenFile:
 
 
 def _parts(word: str) -> tuple[str, str]:
-    """A word without the punctuation at its end, and that punctuation; ASCII words in small letters."""
+    """A word without the punctuation at its end, and that punctuation; ASCII words in small letters.
+
+    Other letters may leave a combining mark in small letters, which belongs to the punctuation, so they aren't parted."""
     if word.isascii() and "|" not in word:
         word = word.lower()
     stem = word.rstrip(ENDINGS)
-    return (stem, word[len(stem):]) if stem[-1:].isalnum() else (word, "")
+    return (stem, word[len(stem):]) if stem[-1:].isascii() and stem[-1:].isalnum() else (word, "")
 
 
 class WordEncoder:
@@ -143,12 +145,12 @@ class WordEncoder:
         return [ids[a:b].tobytes() for a, b in pairwise(bounds.tolist())]
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that no part has more than ``SLICE_BYTES`` of text, unless it is a single one."""
+def text_slices(batch: pa.RecordBatch, size_limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that no part has more than ``size_limit`` bytes of text, unless it is a single one."""
     sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
     start, total = 0, 0
     for row, size in enumerate(sizes.tolist()):
-        if total + size > SLICE_BYTES and row > start:
+        if total + size > size_limit and row > start:
             yield batch.slice(start, row - start)
             start, total = row, 0
         total += size
@@ -157,7 +159,7 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 @lru_cache(1)
-def _encoder(path: str) -> WordEncoder:
+def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
@@ -172,7 +174,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     ending = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        known = encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         path = f"{folder}/{uuid.uuid4().hex}.tokens.zst"
         store, place = fs.FileSystem.from_uri(path)
         store.create_dir(os.path.dirname(place), recursive=True)
@@ -180,9 +182,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
 
         def documents() -> Iterator[bytes]:
             nonlocal tokens
-            for part in chain.from_iterable(map(_slices, batches)):
+            for part in chain.from_iterable(map(text_slices, batches)):
                 doc_ids.extend(part.column("doc_id").to_pylist())
-                for data in encoder.encode(part.column("text")):
+                for data in known.encode(part.column("text")):
                     tokens += len(data) // 4 + 1
                     yield data + ending
 
