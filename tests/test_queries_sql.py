@@ -5,9 +5,11 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from lodgeflow.plans import (analyses, builds, checks, checks_sql, dashboard_sql, history_sql, market, model_sql,
-                             reports, staging_reports, stays)
+from lodgeflow.plans import (analyses, builds, checks, checks_sql, cube, dashboard_sql, history_sql, landing_jobs, market,
+                             model_sql, reports, restatement, staging_reports, stays)
+from lodgeflow.plans.warehouse import ENTITIES
 from tests.conftest import data_dir
 
 # Jobs that read only staged tables or plan the warehouse in the same job.
@@ -50,6 +52,8 @@ PLANNED = {
     "segment_summary": (reports.segment_summary, dashboard_sql.SEGMENT_SUMMARY_SQL),
     "listing_occupancy": (stays.listing_occupancy, stays.LISTING_OCCUPANCY_SQL),
     "raw_records": (reports.raw_records, dashboard_sql.RAW_RECORDS_SQL),
+    "dashboard_cube": (cube.dashboard_cube, cube.DASHBOARD_CUBE_SQL),
+    "revenue_restatement": (restatement.revenue_restatement, restatement.REVENUE_RESTATEMENT_SQL),
 }
 
 # Jobs over the stored warehouse, which they build delivery by delivery first.
@@ -111,6 +115,25 @@ def test_planned_job_matches_sql(spark, scale, name):
     assert rows_of(fn(spark, folder).collect()) == rows_of(duck(folder).execute(sql).fetchall())
 
 
+def test_the_newest_delivery_is_loaded_alone(spark):
+    folder = data_dir("sf0.001")
+    changes = {r.table_name: tuple(r)[1:] for r in builds.warehouse_incremental_run(spark, folder).collect()}
+    con = duck(folder)
+    early = duckdb.connect()
+    for t in ENTITIES:
+        early.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}') WHERE delivery_no < 48")
+    silver = {e: getattr(model_sql, f"SILVER_{e.upper()}_SQL") for e in ENTITIES}
+    for e in ENTITIES:
+        key = f"{e[:-1]}_id"
+        before, after = ({r[0] for r in c.execute(silver[e]).fetchall()} for c in (early, con))
+        loaded = {r[0] for r in con.execute(f"SELECT {key} FROM ({getattr(model_sql, f'BRONZE_{e.upper()}_SQL')}) WHERE delivery_no = 48").fetchall()}
+        assert changes[f"silver_{e}"] == (len(before), len(after), len(before & loaded))
+        counts = [c.execute(f"SELECT count(*) FROM ({getattr(model_sql, f'BRONZE_{e.upper()}_SQL')})").fetchone()[0] for c in (early, con)]
+        assert changes[f"bronze_{e}"] == (*counts, 0)
+    assert changes["obt"] == changes["fact"] == (*changes["silver_bookings"][:2], None)
+    assert {r.table_name: tuple(r)[1:] for r in builds.warehouse_incremental_run(spark, folder).collect()} == changes
+
+
 @pytest.mark.parametrize("name", list(STORED))
 def test_stored_job_matches_sql(spark, name):
     folder = data_dir("sf0.001")
@@ -127,3 +150,39 @@ def test_dq_suite_statuses(spark):
     orphans = checks.orphan_references(spark, data_dir("sf0.001"))
     assert rows["relationships_booking_listing"].failures == orphans.where("relation = 'bookings.listing_id'").count()
     assert all(r.status == ("pass" if r.failures == 0 else r.severity) for r in rows.values())
+
+
+def test_full_refresh_lists_what_the_marks_kept_out(spark):
+    folder, con = data_dir("sf0.001"), duck(data_dir("sf0.001"))
+    got = rows_of(builds.warehouse_full_refresh(spark, folder).collect())
+    expected = []
+    for e in ENTITIES:
+        loaded = getattr(model_sql, f"SILVER_{e.upper()}_SQL")
+        fresh = loaded.replace("delivery_no = 1 AS first_run", "true AS first_run")
+        rows = [{r[0]: r for r in con.execute(sql).fetchall()} for sql in (loaded, fresh)]
+        expected += [(e, k, "stale" if k in rows[0] else "missing", rows[0][k][-1] if k in rows[0] else None, r[-1])
+                     for k, r in rows[1].items() if rows[0].get(k) != r]
+    assert got == rows_of(expected) and len(got) > 0
+
+
+def test_landed_files_reach_the_one_big_table_once(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    got = rows_of(landing_jobs.landing_to_warehouse_run(spark, folder).collect())
+    con = duckdb.connect()
+    for e in ENTITIES:
+        landed = landing_jobs.landing_deliveries(landing_jobs.landing_lines(spark, folder), e).withColumn("delivery_no", F.lit(49))
+        landed.write.parquet(os.path.join(scratch_dir, e))
+        con.execute(f"CREATE VIEW {e} AS SELECT * FROM read_parquet('{os.path.join(folder, e + '.parquet')}') UNION ALL BY NAME "
+                    f"SELECT * FROM read_parquet('{scratch_dir}/{e}/*.parquet')")
+    assert got == rows_of(con.execute(model_sql.OBT_SQL).fetchall())
+    assert rows_of(landing_jobs.landing_to_warehouse_run(spark, folder).collect()) == got
+
+
+def test_every_table_is_profiled(spark):
+    folder = data_dir("sf0.001")
+    rows = builds.warehouse_column_profile(spark, folder).collect()
+    assert len(rows) == 3 * 2 + 9 + 11 + 6 + 10 + 12 + 7 + 27 + 13 + 8 + 11 + 10
+    obt = {r.column_name: r for r in rows if r.table_name == "obt"}
+    for name, r in obt.items():
+        exact = duck(folder).execute(f"SELECT count(*), count(*) - count({name}), count(DISTINCT {name}) FROM ({model_sql.OBT_SQL})").fetchone()
+        assert (r.row_count, r.null_count) == exact[:2] and abs(r.distinct_values - exact[2]) <= 0.05 * exact[2]
