@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.functions import expressions as E
@@ -24,11 +24,11 @@ def silver_bookings(bronze: DataFrame) -> DataFrame:
     return project_silver_bookings(cur)
 
 
-def project_silver_bookings(cur: DataFrame) -> DataFrame:
+def project_silver_bookings(cur: DataFrame, *more: Column) -> DataFrame:
     return cur.select(
         "booking_id", "listing_id", "booking_date",
         E.total_amount().alias("total_amount"),
-        "nights_booked", "booking_amount", "service_fee", "cleaning_fee", "booking_status", "created_at",
+        "nights_booked", "booking_amount", "service_fee", "cleaning_fee", "booking_status", "created_at", *more,
     )
 
 
@@ -38,12 +38,12 @@ def silver_listings(bronze: DataFrame, cast_mode: str = "round") -> DataFrame:
     return project_silver_listings(cur, cast_mode)
 
 
-def project_silver_listings(cur: DataFrame, cast_mode: str = "round") -> DataFrame:
+def project_silver_listings(cur: DataFrame, cast_mode: str = "round", *more: Column) -> DataFrame:
     return cur.select(
         "listing_id", "host_id", "property_type", "room_type", "city", "country",
         "accommodates", "bedrooms", "bathrooms", "price_per_night",
         E.price_tag("price_per_night", cast_mode).alias("price_per_night_tag"),
-        "created_at",
+        "created_at", *more,
     )
 
 
@@ -53,13 +53,13 @@ def silver_hosts(bronze: DataFrame) -> DataFrame:
     return project_silver_hosts(cur)
 
 
-def project_silver_hosts(cur: DataFrame) -> DataFrame:
+def project_silver_hosts(cur: DataFrame, *more: Column) -> DataFrame:
     return cur.select(
         "host_id",
         E.underscore_name("host_name").alias("host_name"),
         "host_since", "is_superhost", "response_rate",
         E.response_quality("response_rate").alias("response_rate_quality"),
-        "created_at",
+        "created_at", *more,
     )
 
 
@@ -71,11 +71,11 @@ SILVER_PROJECTIONS = {
 }
 
 
-def silver_rows(entity: str, newest: DataFrame, cast_mode: str = "round") -> DataFrame:
-    """Silver rows of an entity from the newest version of each key."""
+def silver_rows(entity: str, newest: DataFrame, cast_mode: str = "round", *more: Column) -> DataFrame:
+    """Silver rows of an entity from the newest version of each key, with ``more`` columns."""
     if entity == "listings":
-        return project_silver_listings(newest, cast_mode)
-    return SILVER_PROJECTIONS[entity](newest)
+        return project_silver_listings(newest, cast_mode, *more)
+    return SILVER_PROJECTIONS[entity](newest, *more)
 
 
 # Bookings of one listing that a task joins; a listing with more is split over several tasks.

@@ -23,11 +23,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lodgeflow.functions.expressions import OPEN_END, ts_literal
 from lodgeflow.operators import buckets as B
 from lodgeflow.operators.dedup import latest_per_key
 from lodgeflow.operators.history import versions_from_feed
-from lodgeflow.operators.incremental import incremental_append
+from lodgeflow.operators.incremental import incremental_append, replay_loads
 from lodgeflow.plans import models
+from lodgeflow.plans.backlog import histories
 from lodgeflow.sources.schemas import FACT_COLUMNS, HISTORY_SCHEMAS, KEYS, OBT_SCHEMA, SILVER_SCHEMAS, STAGING_SCHEMAS
 
 ENTITIES = ("bookings", "listings", "hosts")
@@ -200,7 +202,9 @@ class Warehouse:
         """Buckets of each table that the keys in the frames' first columns fall into; all, if their number has to grow."""
         touched, several = {}, {}
         for table, df in keys.items():
-            has, wanted = state.buckets.get(table, 1), B.bucket_count(state.rows.get(table, 0), self.rows_per_bucket)
+            # A silver table that is still to be filled gets buckets for all rows of its bronze table.
+            rows = state.rows.get(table) or state.rows.get(table.replace("silver", "bronze"), 0)
+            has, wanted = state.buckets.get(table, 1), B.bucket_count(rows, self.rows_per_bucket)
             state.buckets[table] = max(has, wanted)
             if has == 1 or wanted > has:
                 touched[table] = [part for part in state.folders.get(table, {}) if not part.startswith("closed")]
@@ -261,12 +265,36 @@ class Warehouse:
         return numbers.agg(F.max("delivery_no")).first()[0] or 0
 
     def run_all(self, upto: int | None = None) -> Warehouse:
-        """Run every delivery after the last finished run, in order.  Deliveries are numbered from 1."""
+        """Load every delivery after the last finished run, in order.  Deliveries are numbered from 1.
+
+        A warehouse without tables takes all but the newest of them in one run.
+        """
         last = self.last_offered()
-        for run in range(self.current().run + 1 if self.current() else 1, (last if upto is None else upto) + 1):
+        end = last if upto is None else upto
+        if self.current() is None and end > 2:
+            self._run_backlog(end - 1, last)
+        for run in range(self.current().run + 1 if self.current() else 1, end + 1):
             self.run_delivery(run, {e: df.where(F.col("delivery_no") == run) for e, df in self.staging.items()}, last)
         return self
 
+    def _run_backlog(self, upto: int, last: int) -> None:
+        """Fill the tables with the deliveries up to a number, as their runs in order would.
+
+        The mark that each delivery meets is known beforehand, so every table is written once and not per delivery.
+        """
+        state = Run(upto, offered=last)
+        offered = {e: replay_loads(df.where(F.col("delivery_no") <= upto)) for e, df in self.staging.items()}
+        self._load_silver(state, offered, first=True)
+        self._replace_gold(state)
+        for name, versions in histories({e: self._read(state, f"bronze_{e}") for e in ENTITIES}, self.cast_mode).items():
+            state.buckets[name] = B.bucket_count(state.rows.get(f"silver_{name.removeprefix('dim_')}", 0), self.rows_per_bucket)
+            is_open, counted = F.col("valid_to") == ts_literal(OPEN_END), Observation()
+            rows = versions.withColumn("bucket", F.when(is_open, B.bucket_of(versions.columns[0], state.buckets[name])).otherwise(
+                B.CLOSED_BUCKET)).observe(counted, F.count_if(is_open).alias("open"))
+            self._rewrite(state, name, [], rows.repartition("bucket", versions.columns[0]))
+            state.rows[name] = counted.get["open"]
+        self._finish(state)
+
     def built(self) -> bool:
         """Whether the last build has loaded all deliveries that were staged when it ran."""
         return self.current() is not None and self.current().run >= self.current().offered
