@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.expressions import OPEN_END, ts_literal, version_id
+from lodgeflow.operators.compare import differing_rows
 
 HISTORY_COLUMNS = ["scd_id", "updated_at", "valid_from", "valid_to"]
 OPEN, CLOSED = "open", "closed"
@@ -89,3 +90,10 @@ def transitions(history: DataFrame, key: str, attr: str, order_by: str = "valid_
         F.col(order_by).alias("to_time"),
         (F.row_number().over(w) > 1).alias("has_prev"),
     ).where("has_prev").drop("has_prev")
+
+
+def corrected_versions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Versions of a rebuilt history that the old one lacks (``added``) or holds with other values (``changed``)."""
+    key = old.columns[0]
+    named = [h.withColumn("version", F.struct(F.col(key).alias("record_id"), "valid_from")) for h in (old, new)]
+    return differing_rows(*named, "version", "valid_to").select("record_id.*", "change", "valid_to_before", "valid_to_after")

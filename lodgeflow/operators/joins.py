@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -43,6 +43,11 @@ class JoinSpec:
     # being joined that spreads a hot key's rows over its buckets.
     hot: DataFrame | None = None
     spread_by: str | None = None
+    # A further condition of this join.
+    also: Column | None = None
+
+    def matches(self, condition: Column) -> Column:
+        return condition if self.also is None else condition & self.also
 
 
 def skew_split_step(acc: DataFrame, spec: JoinSpec) -> DataFrame:
@@ -70,7 +75,7 @@ def skew_split_step(acc: DataFrame, spec: JoinSpec) -> DataFrame:
     )
     r = salted_right.alias(spec.alias)
     cond = (F.col(left) == F.col(f"{spec.alias}.{right}")) & (F.col(salt) == F.col(rsalt))
-    return salted_left.join(r, cond, "left").drop(salt, rsalt)
+    return salted_left.join(r, spec.matches(cond), "left").drop(salt, rsalt)
 
 
 def join_chain(specs: list[JoinSpec]) -> DataFrame:
@@ -85,7 +90,7 @@ def join_chain(specs: list[JoinSpec]) -> DataFrame:
     def step(acc: DataFrame, spec: JoinSpec) -> DataFrame:
         left, right = spec.join_on
         if spec.hot is None:
-            return acc.join(spec.df.alias(spec.alias), F.col(left) == F.col(f"{spec.alias}.{right}"), "left")
+            return acc.join(spec.df.alias(spec.alias), spec.matches(F.col(left) == F.col(f"{spec.alias}.{right}")), "left")
         return skew_split_step(acc, spec)
 
     joined = reduce(step, rest, base.df.alias(base.alias))

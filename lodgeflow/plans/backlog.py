@@ -46,11 +46,22 @@ def histories(bronze: dict[str, DataFrame], cast_mode: str = "round") -> dict[st
     led = named.select("v.host_id", F.greatest("v.since", "s.since").alias("since"), F.least("v.until", "s.until").alias("until"))
     found = {"dim_bookings": bookings, "dim_listings": named.select("v.*"),
              "dim_hosts": _reached(hosts, "host_id", _spans(led, "host_id")).select("v.*")}
-    return {name: _closed(rows, HISTORY_FEEDS[name]) for name, rows in found.items()}
+    return {name: closed_versions(rows, HISTORY_FEEDS[name]) for name, rows in found.items()}
 
 
-def _closed(rows: DataFrame, columns: list[str]) -> DataFrame:
+def closed_versions(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct versions with the columns of a history, each closed by the key's next one."""
     feed = rows.select(*columns[:-1], F.col("created_at").alias(columns[-1])).distinct()
     after = F.lead("valid_from").over(Window.partitionBy(columns[0]).orderBy("valid_from"))
     return versions_from_feed(feed, columns[0], columns[-1]).withColumn("valid_to", F.coalesce(after, "valid_to"))
+
+
+def staged_histories(staging: dict[str, DataFrame], cast_mode: str = "round") -> dict[str, DataFrame]:
+    """Histories of all staged keys with one version per timestamp, whichever delivery brought it and however late."""
+    found = {}
+    for name, columns in HISTORY_FEEDS.items():
+        entity = name.removeprefix("dim_")
+        dated = staging[entity].where(F.col(KEYS[entity]).isNotNull() & F.col("created_at").isNotNull())
+        versions = latest_per_key(dated.withColumn("state", F.struct(KEYS[entity], "created_at")), "state")
+        found[name] = closed_versions(models.silver_rows(entity, versions, cast_mode), columns)
+    return found

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lodgeflow.operators import history as H
 from lodgeflow.operators.compare import differing_rows
 from lodgeflow.operators.profile import column_profile
+from lodgeflow.plans.backlog import staged_histories
 from lodgeflow.plans.warehouse import DIMENSIONS, ENTITIES, Warehouse
 from lodgeflow.plans import models
 from lodgeflow.session import checkpoint_root
@@ -65,18 +66,56 @@ def warehouse_incremental_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return wh.last_changes()
 
 
+def refreshed_warehouse(wh: Warehouse) -> Warehouse:
+    """A warehouse of all staged rows, built beside the given one, which stays as it is."""
+    fresh = wh.fork(f"{wh.root}-refreshed-{wh.current().run}")
+    return fresh.refresh() if fresh.current().run == wh.current().run else fresh
+
+
+def _silver_differences(old: Warehouse, new: Warehouse, **changes: str) -> DataFrame:
+    """Current records that differ between two warehouses."""
+    return reduce(DataFrame.unionByName, [
+        differing_rows(old.silver(e), new.silver(e), KEYS[e], "created_at", **changes).select(F.lit(e).alias("table_name"), "*")
+        for e in ENTITIES])
+
+
 def warehouse_full_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load all staged rows anew, late ones and those without a time included; report the records that this repairs.
+    """Load all staged rows anew, late ones and those without a time included; report the records that this repairs."""
+    wh = warehouse(spark, sf_dir)
+    return _silver_differences(wh, refreshed_warehouse(wh), added="missing", changed="stale")
+
+
+FAULTY_DELIVERY = 36
 
-    The refreshed tables are built beside the present ones, which stay as they are.
+
+def delivery_rollback(spark: SparkSession, sf_dir: str, delivery: int = FAULTY_DELIVERY) -> DataFrame:
+    """Take one delivery back out of all tables, as if it had never come; report the current records that this changes.
+
+    Later deliveries meet other marks without it and may load rows that they skipped before, so they are loaded anew, into
+    a warehouse beside the present one.
     """
     wh = warehouse(spark, sf_dir)
-    fresh = wh.fork(f"{wh.root}-refreshed-{wh.current().run}")
-    if fresh.current().run == wh.current().run:
-        fresh.refresh()
-    return reduce(DataFrame.unionByName, [
-        differing_rows(wh.silver(e), fresh.silver(e), KEYS[e], "created_at", added="missing", changed="stale").select(
-            F.lit(e).alias("table_name"), "*") for e in ENTITIES])
+    others = {e: df.where(F.col("delivery_no") != delivery) for e, df in wh.staging.items()}
+    return _silver_differences(wh, Warehouse(spark, f"{wh.root}-without-{delivery}", others).run_all())
+
+
+def history_full_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rebuild the dimension histories from all staged versions, late ones in their place in time; report what this corrects.
+
+    Histories cover the keys that they had and those that the refreshed one big table holds.
+    """
+    wh = warehouse(spark, sf_dir)
+    fresh = refreshed_warehouse(wh)
+    rebuilt = fresh.fork(f"{wh.root}-histories-{wh.current().run}")
+    if rebuilt.current().run == fresh.current().run:
+        found = {}
+        for name, versions in staged_histories(wh.staging).items():
+            key = versions.columns[0]
+            covered = wh.dimension(name).select(key).unionByName(fresh.obt().select(key)).distinct()
+            found[name] = versions.join(covered, key, "left_semi")
+        rebuilt.replace_histories(found)
+    return reduce(DataFrame.unionByName, [H.corrected_versions(wh.dimension(d), rebuilt.dimension(d)).select(
+        F.lit(d).alias("dimension"), "*") for d in DIMENSIONS])
 
 
 LAYERS = {"bronze": [f"bronze_{e}" for e in ENTITIES], "silver": [f"silver_{e}" for e in ENTITIES],

@@ -286,14 +286,27 @@ class Warehouse:
         offered = {e: replay_loads(df.where(F.col("delivery_no") <= upto)) for e, df in self.staging.items()}
         self._load_silver(state, offered, first=True)
         self._replace_gold(state)
-        for name, versions in histories({e: self._read(state, f"bronze_{e}") for e in ENTITIES}, self.cast_mode).items():
+        self._store_histories(state, histories({e: self._read(state, f"bronze_{e}") for e in ENTITIES}, self.cast_mode))
+        self._finish(state)
+
+    def _store_histories(self, state: Run, found: dict[str, DataFrame]) -> None:
+        """Write whole histories in place of those of the state."""
+        for name, versions in found.items():
+            state.folders[name] = {}
             state.buckets[name] = B.bucket_count(state.rows.get(f"silver_{name.removeprefix('dim_')}", 0), self.rows_per_bucket)
             is_open, counted = F.col("valid_to") == ts_literal(OPEN_END), Observation()
             rows = versions.withColumn("bucket", F.when(is_open, B.bucket_of(versions.columns[0], state.buckets[name])).otherwise(
                 B.CLOSED_BUCKET)).observe(counted, F.count_if(is_open).alias("open"))
             self._rewrite(state, name, [], rows.repartition("bucket", versions.columns[0]))
             state.rows[name] = counted.get["open"]
+
+    def replace_histories(self, found: dict[str, DataFrame]) -> Warehouse:
+        """Replace the dimension histories, by name, and keep all other tables."""
+        state = deepcopy(self.current())
+        state.run += 1
+        self._store_histories(state, found)
         self._finish(state)
+        return self
 
     def built(self) -> bool:
         """Whether the last build has loaded all deliveries that were staged when it ran."""

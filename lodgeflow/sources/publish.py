@@ -15,3 +15,15 @@ def write_table(df: DataFrame, root: str, name: str, layer: str | None = None) -
     named = df.toDF(*[c.lower() for c in df.columns])
     named.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(named.schema).parquet(path)
+
+
+def stored_once(df: DataFrame, path: str) -> DataFrame:
+    """Write a table unless an earlier run wrote it whole, and return it as stored.
+
+    A write that was stopped left no success mark, so it is repeated from the start.
+    """
+    context = df.sparkSession.sparkContext
+    mark = context._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not mark.getFileSystem(context._jsc.hadoopConfiguration()).exists(mark):
+        df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
