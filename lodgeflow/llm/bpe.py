@@ -180,19 +180,30 @@ def _vocabulary(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def _ids(texts: pa.Array, vocabulary: str | None) -> pa.Array:
+    """Token ids of each text, merged in groups of `GROUP_CHARS`."""
+    groups = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)) // GROUP_CHARS
+    parts = [pa.array([], pa.list_(pa.int32()))]
+    for start, stop in pairwise([0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(texts)]):
+        found = codec(_vocabulary(vocabulary)).encode(texts[start:stop].to_pylist())
+        bounds = np.cumsum([0, *map(len, found)]) // 4
+        parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32))))
+    return pa.concat_arrays(parts)
+
+
+def _texts(arrays: pa.Array, vocabulary: str | None) -> pa.Array:
+    own, values, bounds = codec(_vocabulary(vocabulary)), arrays.values.to_numpy(), arrays.offsets.to_pylist()
+    return pa.array((own.decode(values[i:j].tolist()) if known else None
+                     for i, j, known in zip(bounds, bounds[1:], arrays.is_valid().to_pylist())), pa.string())
+
+
 def encode(text: Column, vocabulary: str | None = None) -> Column:
     """Token ids of each whole text as an array; empty for NULL.
 
     Marked as nondeterministic, so that Spark doesn't encode once more for each use of the column."""
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        groups = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)) // GROUP_CHARS
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for start, stop in pairwise([0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(texts)]):
-            found = codec(_vocabulary(vocabulary)).encode(texts[start:stop].to_pylist())
-            bounds = np.cumsum([0, *map(len, found)]) // 4
-            parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32))))
-        return pa.concat_arrays(parts)
+        return _ids(texts, vocabulary)
 
     return ids.asNondeterministic()(text)
 
@@ -201,8 +212,19 @@ def decode(ids: Column, vocabulary: str | None = None) -> Column:
     """Text of each array of token ids; NULL for NULL."""
     @F.arrow_udf("string")
     def texts(arrays: pa.Array) -> pa.Array:
-        own, values, bounds = codec(_vocabulary(vocabulary)), arrays.values.to_numpy(), arrays.offsets.to_pylist()
-        return pa.array((own.decode(values[i:j].tolist()) if known else None
-                         for i, j, known in zip(bounds, bounds[1:], arrays.is_valid().to_pylist())), pa.string())
+        return _texts(arrays, vocabulary)
 
     return texts(ids)
+
+
+def encode_and_decode(text: Column, vocabulary: str | None = None) -> Column:
+    """A struct of the token ids of each text, as by `encode`, and the ``text`` that `decode` gives back for them.
+
+    One Python worker does both, where the two columns apart would take two for each task.
+    """
+    @F.arrow_udf("struct<ids:array<int>,text:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _ids(texts, vocabulary)
+        return pa.StructArray.from_arrays([ids, _texts(ids, vocabulary)], ["ids", "text"])
+
+    return both.asNondeterministic()(text)

@@ -28,11 +28,15 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def encoded_digests(docs: DataFrame) -> DataFrame:
-    encoded = docs.select("doc_id", bpe.encode(F.col("text")).alias("ids"))
+    """Digests of the token ids and of the decoded text of every row; NULL and empty texts have no ids.
+
+    Repeated rows stay, and columns besides ``doc_id`` and ``text`` are dropped.
+    """
+    encoded = docs.select("doc_id", bpe.encode_and_decode(F.col("text")).alias("coded"))
     return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

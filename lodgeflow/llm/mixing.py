@@ -49,32 +49,29 @@ def queued(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: i
     near to its target as whole documents in this order allow.  A document without words is taken with them but adds
     nothing.  Repeated rows are documents of their own.
     """
-    clear = docs.drop("mix")
-    sized = clear.withColumn("_size", word_count(F.col("text"))).withColumn("_order", F.xxhash64("doc_id", "text")).withColumn(
-        "_stretch", F.shiftright("_order", 64 - STRETCHES.bit_length() + 1)).withColumn("_queue", F.struct("source"))
-    stretches = sized.groupBy("source", "_stretch").agg(F.sum("_size").alias("_sum"))
-    targets = source_targets(stretches.groupBy("source").agg(F.sum("_sum").alias("source_size")), weights, max_repeats)
-    earlier = Window.partitionBy("source").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    starts = stretches.withColumn("_start", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
+    packed = docs.drop("mix").select(
+        F.struct("*").alias("doc"), "source", F.struct("source").alias("queue"), word_count(F.col("text")).alias("size"),
+        F.xxhash64("doc_id", "text").alias("order"))
+    sized = packed.withColumn("stretch", F.shiftright("order", 64 - STRETCHES.bit_length() + 1))
+    stretches = sized.groupBy("source", "stretch").agg(F.sum("size").alias("sum"))
+    targets = source_targets(stretches.groupBy("source").agg(F.sum("sum").alias("source_size")), weights, max_repeats)
+    earlier = Window.partitionBy("source").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stretches.withColumn("start", F.coalesce(F.sum("sum").over(earlier), F.lit(0)))
     plan = starts.alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source"))).select(
-        F.struct("s.source").alias("_queue"), "_stretch", "_start", "source_size", "target")
-    within = Window.partitionBy("_queue", "_stretch").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    position = F.col("_start") + F.col("_within")
-    middle = position - F.col("_size") / 2
+        F.struct("s.source").alias("queue"), "stretch", "start", "source_size", "target")
+    within = Window.partitionBy("queue", "stretch").orderBy("order", "doc.doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    position = F.col("start") + F.col("within")
+    middle = position - F.col("size") / 2
     passes = F.floor(F.try_divide(F.col("target") - middle, F.col("source_size"))) + 1
-    return (sized.withColumn("_within", F.sum("_size").over(within))
-            .join(plan, ["_queue", "_stretch"])
-            .withColumn("mix", F.struct(
-                F.col("_size").alias("size"), "source_size", "target", position.alias("position"),
-                F.coalesce(F.greatest(F.lit(0), F.least(F.lit(max_repeats), passes)), F.lit(0)).cast("int").alias("copies")))
-            .select(*clear.columns, "mix"))
+    copies = F.coalesce(F.greatest(F.lit(0), F.least(F.lit(max_repeats), passes)), F.lit(0)).cast("int")
+    return (sized.withColumn("within", F.sum("size").over(within)).join(plan, ["queue", "stretch"])
+            .select("doc.*", F.struct("size", "source_size", "target", position.alias("position"), copies.alias("copies")).alias("mix")))
 
 
 def mixed(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The mixed corpus: each document as often as it is taken, sorted by virtual finish time, so that every
     stretch of the result holds the sources in their target shares."""
-    own = [c for c in docs.columns if c != "mix"]
-    return (queued(docs, weights, max_repeats).where("mix.copies > 0")
-            .withColumn("_pass", F.explode(F.sequence(F.lit(0), F.col("mix.copies") - 1)))
-            .orderBy((F.col("_pass") * F.col("mix.source_size") + F.col("mix.position")) / F.col("mix.target"), "doc_id")
-            .select(*own))
+    taken = queued(docs, weights, max_repeats).where("mix.copies > 0").select(F.struct(*[c for c in docs.columns if c != "mix"]).alias("doc"), "mix")
+    return (taken.withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("mix.copies") - 1)))
+            .orderBy((F.col("pass") * F.col("mix.source_size") + F.col("mix.position")) / F.col("mix.target"), "doc.doc_id")
+            .select("doc.*"))

@@ -90,8 +90,11 @@ KINDS = (
 )
 
 
-def _spans(text: Column, order: int, kind: Kind) -> Column:
-    """Confirmed matches of one kind with their places, which follow from the lengths of the text between matches."""
+def _spans(text: Column, order: int, kind: Kind, wide: Column, lead: Column) -> Column:
+    """Confirmed matches of one kind with their places, which follow from the lengths of the text between matches.
+
+    Context words are looked for in ``wide``, which holds the text after ``lead`` other characters.
+    """
     gaps, matches = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     none = F.array().cast("array<struct<start:int,kind_order:int,kind:string,end:int,match:string>>")
     placed = F.aggregate(
@@ -105,7 +108,8 @@ def _spans(text: Column, order: int, kind: Kind) -> Column:
             .otherwise(a["found"]).alias("found")))["found"]
 
     def scored(s: Column) -> Column:
-        near = F.lower(text.substr(F.greatest(s["start"] + 1 - CONTEXT_CHARS, F.lit(1)), s["end"] - s["start"] + 2 * CONTEXT_CHARS))
+        first = F.greatest(lead + s["start"] + 1 - CONTEXT_CHARS, F.lit(1))
+        near = F.lower(wide.substr(first, s["end"] - s["start"] + 2 * CONTEXT_CHARS))
         score = F.lit(kind.score) + F.when(near.rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
         return F.struct(s["start"], s["kind_order"], s["kind"], s["end"], F.least(score, F.lit(1.0)).alias("score"))
 
@@ -114,6 +118,40 @@ def _spans(text: Column, order: int, kind: Kind) -> Column:
         "array<struct<start:int,kind_order:int,kind:string,end:int,score:double>>"))
 
 
+def _every_span(text: Column, wide: Column, lead: Column) -> Column:
+    every = F.concat(*[F.coalesce(_spans(text, i, k, wide, lead), F.array()) for i, k in enumerate(KINDS)])
+    return F.transform(F.array_sort(every), lambda s: F.struct(s["kind"], s["start"], s["end"], s["score"]))
+
+
+#: Longer texts are searched in pieces of about this many characters, as the time for one piece grows with its square.
+PIECE_CHARS = 8000
+#: A piece ends where no match can go on: after a space behind a small letter, or a character that no kind of match holds.
+PIECE = rf"(?s).{{{PIECE_CHARS}}}.*?(?:[a-z] |[^A-Za-z0-9._%+@ ()-]|\z)|.+\z"
+
+
+def _spans_by_piece(text: Column) -> Column:
+    """`_every_span` of a long text, piece by piece, each with the context that its neighbours hold."""
+    none = F.array().cast("array<struct<start:int,text:string>>")
+    pieces = F.aggregate(
+        F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), F.struct(F.lit(0).alias("at"), none.alias("found")),
+        lambda a, p: F.struct((a["at"] + F.length(p)).alias("at"), F.concat(
+            a["found"], F.array(F.struct(a["at"].alias("start"), p.alias("text")))).alias("found")))["found"]
+
+    def searched(all_pieces: Column) -> Column:
+        def one(piece: Column, i: Column) -> Column:
+            before = F.when(i > 0, F.right(F.get(all_pieces, i - 1)["text"], F.lit(CONTEXT_CHARS))).otherwise("")
+            after = F.coalesce(F.left(F.get(all_pieces, i + 1)["text"], F.lit(2 * CONTEXT_CHARS)), F.lit(""))
+            found = F.transform(F.array(F.concat(before, piece["text"], after)),
+                                lambda wide: _every_span(piece["text"], wide, F.length(before)))[0]
+            return F.transform(found, lambda s: F.struct(
+                s["kind"].alias("kind"), (s["start"] + piece["start"]).alias("start"), (s["end"] + piece["start"]).alias("end"),
+                s["score"].alias("score")))
+        return F.flatten(F.transform(all_pieces, one))
+
+    # The list of pieces is put in an array of its own, so that it is made once and not for each piece.
+    return F.transform(F.array(pieces), searched)[0]
+
+
 def personal_spans(text: Column) -> Column:
     """Spans of personal data in a text, an array of structs ``kind, start, end, score`` by start and then kind.
 
@@ -122,8 +160,7 @@ def personal_spans(text: Column) -> Column:
     97 for bank accounts, value or length for addresses and phones.  Social security numbers have no checksum and
     need a context word nearby.
     """
-    every = F.concat(*[F.coalesce(_spans(text, i, k), F.array()) for i, k in enumerate(KINDS)])
-    return F.transform(F.array_sort(every), lambda s: F.struct(s["kind"], s["start"], s["end"], s["score"]))
+    return F.when(F.length(text) > 2 * PIECE_CHARS, _spans_by_piece(text)).otherwise(_every_span(text, text, F.lit(0)))
 
 
 def with_personal_data(docs: DataFrame) -> DataFrame:

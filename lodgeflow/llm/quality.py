@@ -112,9 +112,10 @@ def judged(docs: DataFrame) -> DataFrame:
     Texts with fewer than 20 words, or with over 30% of their words in repeated passages, fail outright; NULL
     and empty texts do too.  The others stay if the label model finds them more likely good than bad.  The model
     is fitted to all documents through the counts of vote patterns, of which eight rules allow 3**8 at most.
+    Repeated rows are judged alike, and other columns stay as they are, whatever their names.
     """
     clear = docs.drop("quality")
-    measured = clear.withColumn("quality", _measured(F.col("text")))
+    measured = clear.select(F.struct("*").alias("doc"), _measured(F.col("text")).alias("quality"))
     voted = measured.withColumn("_votes", F.array(*votes(F.col("quality"))))
     found = voted.groupBy("_votes").agg(F.count("*").alias("n")).orderBy("_votes").collect()
     good = fit_label_model(np.array([r["_votes"] for r in found]), np.array([r["n"] for r in found])) if found else []
@@ -125,7 +126,7 @@ def judged(docs: DataFrame) -> DataFrame:
         100 * quality["n_repeat_words"] > MAX_REPEAT_PERCENT * quality["n_words"])
     return voted.join(F.broadcast(table), "_votes", "left").withColumn("quality", F.struct(
         "quality.*", failed.alias("base_failed"), F.col("_good").alias("probability"),
-        (~failed & (F.col("_good") > 0.5)).alias("kept"))).select(*clear.columns, "quality")
+        (~failed & (F.col("_good") > 0.5)).alias("kept"))).select("doc.*", "quality")
 
 
 def good_documents(docs: DataFrame) -> DataFrame:

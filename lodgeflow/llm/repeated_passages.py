@@ -157,8 +157,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     spans = repeated_spans(docs).groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("start", "edges")).alias("_spans"))
     own = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    joined = docs.select(*own, F.xxhash64("text").alias("_text_id")).join(
-        spans.withColumnRenamed("doc_id", "_doc_id"), (F.col("doc_id") == F.col("_doc_id")) & (F.col("_text_id") == F.col("text_id")), "left")
+    packed = docs.select(F.struct(*own).alias("doc"), "doc_id", F.xxhash64("text").alias("text_id"))
+    joined = packed.join(spans, ["doc_id", "text_id"], "left")
 
     @F.pandas_udf("text string, n_words long, n_removed long")
     def cut(texts: pd.Series, starts: pd.Series, edges: pd.Series) -> pd.DataFrame:
@@ -174,5 +174,5 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             rows.append((b" ".join(left).decode(), len(words), len(words) - len(left)))
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
-    result = joined.withColumn("_cut", cut.asNondeterministic()("text", F.col("_spans.start"), F.col("_spans.edges")))
-    return result.select(*[F.col("_cut.text").alias("text") if c == "text" else F.col(c) for c in own], "_cut.n_words", "_cut.n_removed")
+    result = joined.withColumn("_cut", cut.asNondeterministic()("doc.text", F.col("_spans.start"), F.col("_spans.edges")))
+    return result.select(*[F.col("_cut.text").alias("text") if c == "text" else F.col(f"doc.`{c}`") for c in own], "_cut.n_words", "_cut.n_removed")

@@ -149,4 +149,4 @@ def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits:
     groups = connected_components(fingerprint_links(classes.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
     kept = (classes.join(groups, "fingerprint", "left").groupBy(F.coalesce("component", "fingerprint").alias("group"))
             .agg(F.min("first").alias("first")).select("first._key"))
-    return docs.withColumn("_key", key).dropDuplicates(["_key"]).join(kept, "_key", "left_semi").select(*docs.columns)
+    return docs.select(F.struct("*").alias("doc"), key.alias("_key")).dropDuplicates(["_key"]).join(kept, "_key", "left_semi").select("doc.*")

@@ -203,10 +203,10 @@ def read_token_files(files: DataFrame) -> DataFrame:
     """One row per document of the listed files: ``doc_id``, ``start`` (tokens of all documents before it),
     ``n_tokens`` and ``ids_crc32``, the checksum of its ids as little-endian 32-bit integers."""
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    placed = files.withColumn("first", F.coalesce(F.sum("n_tokens").over(before), F.lit(0))).select("path", "first")
+    placed = files.withColumn("first", F.coalesce(F.sum("n_tokens").over(before), F.lit(0))).select("part", "path", "first")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for path, first in (row for b in batches for row in b.itertuples(index=False)):
+        for _, path, first in (row for b in batches for row in b.itertuples(index=False)):
             store, place = fs.FileSystem.from_uri(path)
             with store.open_input_file(place) as stream:
                 file = TokenFile(stream, stream.size())
@@ -215,7 +215,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
                         for i, s, ids in zip(file.doc_ids.tolist(), file.starts.tolist(), map(file.tokens, range(len(file.doc_ids))))]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    spread = placed.repartition(F.col("path"))
+    # With a number given, adaptive execution doesn't merge the tasks, which have little to read but much to do.
+    spread = placed.repartitionByRange(max(1, files.count()), "part")
     return spread.mapInPandas(read, "doc_id string, start long, n_tokens long, ids_crc32 long").withColumn(
         "doc_id", F.col("doc_id").cast("long"))
 
