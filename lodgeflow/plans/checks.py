@@ -106,8 +106,3 @@ def dq_test_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
         lines.append(_line(f"freshness_{e}", Q.ERROR, fresh.where(F.col("table_name") == e).agg(
             F.count_if(F.col("status") != Q.PASS).alias("failures"))))
     return reduce(DataFrame.unionByName, lines)
-
-
-def suite_failed(results: DataFrame) -> bool:
-    """True when any error-level test failed; warnings never fail a run."""
-    return results.where(F.col("status") == Q.ERROR).limit(1).count() > 0
