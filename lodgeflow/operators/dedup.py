@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, order_by: str = "created_at") -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | list[str], order_by: str = "created_at", placed_by: list[str] | None = None) -> DataFrame:
     """One row per non-NULL ``key``: the row with the largest ``order_by``.
 
+    A key may have several columns, of which only the first one has to be non-NULL.
+
     NULL ``order_by`` ranks lowest.  Ties go to the row that sorts last on the remaining
     columns in table order, NULL lowest, so exact repeats count once and the choice never
     depends on how rows are partitioned.
 
-    Written as a ``max`` of a struct grouped by key rather than a window: the aggregate
-    runs partially before the shuffle, so a key that repeats in many rows is reduced to one
-    row per input partition and never lands whole in one task.
+    Rows are shuffled first, by the key or by those of its columns that ``placed_by`` names, and the result stays
+    partitioned so.  Comparing whole rows means sorting them by key: before the shuffle a task would sort as many
+    rows as a block of the input holds, and hardly any of them repeat a key.
     """
-    rest = [c for c in df.columns if c not in (key, order_by)]
-    version = ", ".join(f"`{c}`" for c in [order_by, *rest])
-    picked = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.expr(f"max(struct({version}))").alias("_v"))
-    return picked.select(key, "_v.*").select(*df.columns)
+    keys = [key] if isinstance(key, str) else key
+    rest = [c for c in df.columns if c not in (*keys, order_by)]
+    version = ", ".join(f"`{c}`" for c in [order_by, *rest] if c not in keys)
+    rows = df.where(F.col(keys[0]).isNotNull()).repartition(*(placed_by or keys))
+    picked = rows.groupBy(*keys).agg(F.expr(f"max(struct({version}))").alias("_v"))
+    return picked.select(*keys, "_v.*").select(*df.columns)

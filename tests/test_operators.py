@@ -55,6 +55,12 @@ row_strategy = st.tuples(
 )
 
 
+def test_latest_per_key_sorts_only_after_the_shuffle(spark):
+    df = spark.createDataFrame([(1, "a", None)], "k int, v string, created_at timestamp_ntz")
+    plan = latest_per_key(df, "k")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("SortAggregate") < plan.index("Exchange")
+
+
 @settings(max_examples=25, deadline=None)
 @given(st.lists(row_strategy, min_size=0, max_size=14))
 def test_latest_per_key_matches_brute_force(spark, rows):
