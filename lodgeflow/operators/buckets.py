@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lodgeflow.operators.history import CLOSED, next_versions
 
 #: Rows that a bucket holds on average before the number of buckets is doubled; one task writes a bucket.
-ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_BUCKET = 500_000
 
 
 def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgeflow.operators.buckets import CLOSED_BUCKET, bucket_of
 from lodgeflow.operators.dedup import latest_per_key
 from lodgeflow.operators.history import versions_from_feed
 from lodgeflow.plans import models
@@ -19,19 +20,30 @@ from lodgeflow.sources.schemas import HISTORY_FEEDS, KEYS
 STILL_THERE = 2**31 - 1
 
 
-def silver_versions(bronze: DataFrame, entity: str, cast_mode: str = "round") -> DataFrame:
-    """All rows that silver ever held, with the deliveries ``since`` and ``until`` (exclusive) which they were there."""
-    key = KEYS[entity]
-    keyed = bronze.where(F.col(key).isNotNull()).withColumn("state", F.struct(key, "delivery_no"))
-    later = Window.partitionBy(key).orderBy("delivery_no")
-    newest = latest_per_key(keyed, "state").withColumn("until", F.coalesce(F.lead("delivery_no").over(later), F.lit(STILL_THERE)))
-    return models.silver_rows(entity, newest, cast_mode, F.col("delivery_no").alias("since"), F.col("until"))
-
+def silver_versions(bronze: DataFrame, entity: str, cast_mode: str = "round", buckets: int | None = None) -> DataFrame:
+    """All rows that silver ever held, with the deliveries ``since`` and ``until`` (exclusive) which they were there.
 
-def _reached(versions: DataFrame, key: str, spans: DataFrame) -> DataFrame:
-    """Pairs of versions and ``spans`` (``to``, ``since``, ``until``) that lead to their key while they are in silver."""
+    Rows are shuffled once, by key or, with a number of ``buckets``, by the key's ``bucket``, which is then added.
+    """
+    key = KEYS[entity]
+    # The source file would only decide between rows that are equal in all other columns.
+    rows, keys = bronze.drop("source_file"), [key]
+    if buckets:
+        rows, keys = rows.withColumn("bucket", bucket_of(key, buckets)), [key, "bucket"]
+    newest = latest_per_key(rows, [*keys, "delivery_no"], placed_by=keys[-1:])
+    later = Window.partitionBy(*keys).orderBy("delivery_no")
+    newest = newest.withColumn("until", F.coalesce(F.lead("delivery_no").over(later), F.lit(STILL_THERE)))
+    return models.silver_rows(entity, newest, cast_mode, F.col("delivery_no").alias("since"), F.col("until"),
+                              *[F.col(c) for c in keys[1:]])
+
+
+def _reached(versions: DataFrame, key: str, spans: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Versions that any of the ``spans`` (``to``, ``since``, ``until``) leads to while they are in silver.
+
+    An inner join gives the pairs of both instead.
+    """
     return versions.alias("v").join(spans.alias("s"), (F.col(f"v.{key}") == F.col("s.to")) & (F.col("v.since") < F.col("s.until"))
-                                    & (F.col("s.since") < F.col("v.until")))
+                                    & (F.col("s.since") < F.col("v.until")), how)
 
 
 def _spans(rows: DataFrame, to: str) -> DataFrame:
@@ -39,29 +51,36 @@ def _spans(rows: DataFrame, to: str) -> DataFrame:
     return rows.select(F.col(to).alias("to"), "since", "until").where(F.col("to").isNotNull()).distinct()
 
 
-def histories(bronze: dict[str, DataFrame], cast_mode: str = "round") -> dict[str, DataFrame]:
-    """The three dimension histories after all deliveries in the bronze tables were run in order."""
-    bookings, listings, hosts = (silver_versions(bronze[e], e, cast_mode) for e in ("bookings", "listings", "hosts"))
-    named = _reached(listings, "listing_id", _spans(bookings, "listing_id"))
-    led = named.select("v.host_id", F.greatest("v.since", "s.since").alias("since"), F.least("v.until", "s.until").alias("until"))
-    found = {"dim_bookings": bookings, "dim_listings": named.select("v.*"),
-             "dim_hosts": _reached(hosts, "host_id", _spans(led, "host_id")).select("v.*")}
-    return {name: closed_versions(rows, HISTORY_FEEDS[name]) for name, rows in found.items()}
+def reached_versions(versions: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The versions that each dimension history has after all deliveries were run in order, from the `silver_versions`."""
+    named = _spans(versions["bookings"], "listing_id")
+    pairs = _reached(versions["listings"].select("listing_id", "host_id", "since", "until"), "listing_id", named, "inner")
+    led = pairs.select("v.host_id", F.greatest("v.since", "s.since").alias("since"), F.least("v.until", "s.until").alias("until"))
+    return {"dim_bookings": versions["bookings"], "dim_listings": _reached(versions["listings"], "listing_id", named),
+            "dim_hosts": _reached(versions["hosts"], "host_id", _spans(led, "host_id"))}
+
 
+def closed_versions(rows: DataFrame, columns: list[str], buckets: int) -> DataFrame:
+    """Silver rows, one per key and time, as versions of a history, each closed by the key's next one.
 
-def closed_versions(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Distinct versions with the columns of a history, each closed by the key's next one."""
-    feed = rows.select(*columns[:-1], F.col("created_at").alias(columns[-1])).distinct()
-    after = F.lead("valid_from").over(Window.partitionBy(columns[0]).orderBy("valid_from"))
-    return versions_from_feed(feed, columns[0], columns[-1]).withColumn("valid_to", F.coalesce(after, "valid_to"))
+    Open versions have the ``bucket`` of their key.  Rows are shuffled and sorted by it before the ids and times of
+    the versions make them several times as long.
+    """
+    key, ts = columns[0], columns[-1]
+    feed = rows.select(*columns[:-1], F.col("created_at").alias(ts), bucket_of(key, buckets).alias("bucket"))
+    after = F.lead(ts).over(Window.partitionBy("bucket", key).orderBy(ts))
+    dated = feed.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).repartition("bucket").withColumn("after", after)
+    place = F.when(F.col("after").isNull(), F.col("bucket")).otherwise(CLOSED_BUCKET)
+    dated = dated.withColumn("bucket", place).sortWithinPartitions("bucket")
+    return versions_from_feed(dated, key, ts).withColumn("valid_to", F.coalesce("after", "valid_to")).drop("after")
 
 
-def staged_histories(staging: dict[str, DataFrame], cast_mode: str = "round") -> dict[str, DataFrame]:
-    """Histories of all staged keys with one version per timestamp, whichever delivery brought it and however late."""
+def staged_versions(staging: dict[str, DataFrame], cast_mode: str = "round") -> dict[str, DataFrame]:
+    """Versions of all staged keys for each history, one per timestamp, whichever delivery brought it and however late."""
     found = {}
-    for name, columns in HISTORY_FEEDS.items():
+    for name in HISTORY_FEEDS:
         entity = name.removeprefix("dim_")
-        dated = staging[entity].where(F.col(KEYS[entity]).isNotNull() & F.col("created_at").isNotNull())
-        versions = latest_per_key(dated.withColumn("state", F.struct(KEYS[entity], "created_at")), "state")
-        found[name] = closed_versions(models.silver_rows(entity, versions, cast_mode), columns)
+        key = KEYS[entity]
+        dated = staging[entity].drop("delivery_no", "source_file").where(F.col("created_at").isNotNull())
+        found[name] = models.silver_rows(entity, latest_per_key(dated, [key, "created_at"], placed_by=[key]), cast_mode)
     return found

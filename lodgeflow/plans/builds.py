@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lodgeflow.operators import history as H
 from lodgeflow.operators.compare import differing_rows
 from lodgeflow.operators.profile import column_profile
-from lodgeflow.plans.backlog import staged_histories
+from lodgeflow.plans.backlog import staged_versions
 from lodgeflow.plans.warehouse import DIMENSIONS, ENTITIES, Warehouse
 from lodgeflow.plans import models
 from lodgeflow.session import checkpoint_root
@@ -57,10 +57,13 @@ def built_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse | None:
 def warehouse_incremental_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the newest delivery on its own into the warehouse of all earlier ones; report what it changed per table.
 
-    If the newest delivery is loaded already, nothing is run and the report is that of its run.
+    If the newest delivery is loaded already, nothing is run and the report is that of its run.  Where it was loaded
+    together with earlier ones, it is run on its own in a warehouse beside the present one.
     """
     wh = open_warehouse(spark, sf_dir)
     newest = wh.last_offered()
+    if wh.current() and newest > 1 and [r.run for r in wh.records() if r.run >= newest - 1][:1] == [newest]:
+        wh = Warehouse(spark, f"{wh.root}-before-{newest}", wh.staging)
     wh.run_all(upto=newest - 1)
     wh.run_all(upto=newest)
     return wh.last_changes()
@@ -109,7 +112,7 @@ def history_full_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     rebuilt = fresh.fork(f"{wh.root}-histories-{wh.current().run}")
     if rebuilt.current().run == fresh.current().run:
         found = {}
-        for name, versions in staged_histories(wh.staging).items():
+        for name, versions in staged_versions(wh.staging).items():
             key = versions.columns[0]
             covered = wh.dimension(name).select(key).unionByName(fresh.obt().select(key)).distinct()
             found[name] = versions.join(covered, key, "left_semi")

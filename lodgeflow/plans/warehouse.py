@@ -23,19 +23,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.functions.expressions import OPEN_END, ts_literal
 from lodgeflow.operators import buckets as B
 from lodgeflow.operators.dedup import latest_per_key
 from lodgeflow.operators.history import versions_from_feed
 from lodgeflow.operators.incremental import incremental_append, replay_loads
 from lodgeflow.plans import models
-from lodgeflow.plans.backlog import histories
-from lodgeflow.sources.schemas import FACT_COLUMNS, HISTORY_SCHEMAS, KEYS, OBT_SCHEMA, SILVER_SCHEMAS, STAGING_SCHEMAS
+from lodgeflow.plans.backlog import STILL_THERE, closed_versions, reached_versions, silver_versions
+from lodgeflow.sources.schemas import FACT_COLUMNS, HISTORY_FEEDS, HISTORY_SCHEMAS, KEYS, OBT_SCHEMA, SILVER_SCHEMAS, STAGING_SCHEMAS
 
 ENTITIES = ("bookings", "listings", "hosts")
 DIMENSIONS = tuple(models.DIMENSION_FEEDS)
 SCHEMAS = ({f"bronze_{e}": STAGING_SCHEMAS[e] for e in ENTITIES} | {f"silver_{e}": SILVER_SCHEMAS[e] for e in ENTITIES}
            | {"obt": OBT_SCHEMA, "fact": type(OBT_SCHEMA)([OBT_SCHEMA[c] for c in FACT_COLUMNS])} | HISTORY_SCHEMAS)
+#: Compression of stored tables.
+CODEC = "zstd"
 #: Tables of the build report, in layer order.
 BUILT_TABLES = [t for t in SCHEMAS if t not in DIMENSIONS]
 
@@ -171,10 +172,10 @@ class Warehouse:
         """Write the run's folder of a table; returns its folders by bucket, or the one folder by run."""
         folder = f"{self.root}/{table}/run-{state.run:06d}"
         if not bucketed:
-            df.write.mode("overwrite").parquet(folder)
+            df.write.mode("overwrite").option("compression", CODEC).parquet(folder)
             written = {str(state.run): folder}
         else:
-            df.write.mode("overwrite").partitionBy("bucket").parquet(folder)
+            df.write.mode("overwrite").option("compression", CODEC).partitionBy("bucket").parquet(folder)
             files = self.spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles()
             names = {f.rsplit("/", 2)[1] for f in files if "bucket=" in f.rsplit("/", 2)[1]}
             written = {n.removeprefix("bucket="): f"{folder}/{n}" for n in names}
@@ -243,10 +244,10 @@ class Warehouse:
     def _replace_gold(self, state: Run) -> None:
         """Build the one big table and the fact table from silver.
 
-        Rows sorted by date within each file let month filters of the reports skip row groups.
+        The join leaves rows of a listing side by side, so its attributes take hardly any space in the files.
         """
         obt = models.obt(*[self._read(state, f"silver_{e}") for e in ENTITIES])
-        state.folders["obt"] = self._write(obt.sortWithinPartitions("booking_date"), state, "obt")
+        state.folders["obt"] = self._write(obt, state, "obt")
         state.folders["fact"] = self._write(models.fact(self._read(state, "obt")), state, "fact")
         state.rows["obt"] = state.rows["fact"] = state.rows.get("silver_bookings", 0)
 
@@ -267,12 +268,12 @@ class Warehouse:
     def run_all(self, upto: int | None = None) -> Warehouse:
         """Load every delivery after the last finished run, in order.  Deliveries are numbered from 1.
 
-        A warehouse without tables takes all but the newest of them in one run.
+        A warehouse without tables takes all of them in one run.
         """
         last = self.last_offered()
         end = last if upto is None else upto
-        if self.current() is None and end > 2:
-            self._run_backlog(end - 1, last)
+        if self.current() is None and end > 1:
+            self._run_backlog(end, last)
         for run in range(self.current().run + 1 if self.current() else 1, end + 1):
             self.run_delivery(run, {e: df.where(F.col("delivery_no") == run) for e, df in self.staging.items()}, last)
         return self
@@ -284,24 +285,44 @@ class Warehouse:
         """
         state = Run(upto, offered=last)
         offered = {e: replay_loads(df.where(F.col("delivery_no") <= upto)) for e, df in self.staging.items()}
-        self._load_silver(state, offered, first=True)
+        versions = {e: self._fill_silver(state, e, rows) for e, rows in offered.items()}
         self._replace_gold(state)
-        self._store_histories(state, histories({e: self._read(state, f"bronze_{e}") for e in ENTITIES}, self.cast_mode))
+        self._store_histories(state, reached_versions(versions))
         self._finish(state)
 
+    def _fill_silver(self, state: Run, entity: str, offered: DataFrame, one_load: bool = False) -> DataFrame:
+        """Fill the bronze and silver tables of an entity; returns all versions that silver held after any delivery.
+
+        With ``one_load`` all rows count as one delivery, so only the newest version of each key was ever in silver.
+        Versions that later deliveries replaced are written beside the table and removed when the run ends.
+        """
+        self._append_bronze(state, entity, offered, first=True)
+        table, bronze, counted = f"silver_{entity}", f"bronze_{entity}", Observation()
+        state.buckets[table] = B.bucket_count(state.rows[bronze], self.rows_per_bucket)
+        rows = self._read(state, bronze)
+        rows = rows.withColumn("delivery_no", F.lit(1)) if one_load else rows
+        versions = silver_versions(rows, entity, self.cast_mode, state.buckets[table])
+        current = F.col("until") == STILL_THERE
+        placed = versions.withColumn("bucket", F.when(current, F.col("bucket")).otherwise(B.CLOSED_BUCKET))
+        written = self._write(placed.observe(counted, F.count_if(current).alias("n")), state, table, bucketed=True)
+        state.rows[table] = counted.get["n"]
+        state.folders[table] = {part: f for part, f in written.items() if part != str(B.CLOSED_BUCKET)}
+        self._superseded.update(set(written.values()) - set(state.folders[table].values()))
+        versions = versions.drop("bucket")
+        return self.spark.read.schema(versions.schema).parquet(*written.values()) if written else versions
+
     def _store_histories(self, state: Run, found: dict[str, DataFrame]) -> None:
-        """Write whole histories in place of those of the state."""
-        for name, versions in found.items():
+        """Write whole histories, from the silver rows of their versions, in place of those of the state."""
+        for name, rows in found.items():
             state.folders[name] = {}
             state.buckets[name] = B.bucket_count(state.rows.get(f"silver_{name.removeprefix('dim_')}", 0), self.rows_per_bucket)
-            is_open, counted = F.col("valid_to") == ts_literal(OPEN_END), Observation()
-            rows = versions.withColumn("bucket", F.when(is_open, B.bucket_of(versions.columns[0], state.buckets[name])).otherwise(
-                B.CLOSED_BUCKET)).observe(counted, F.count_if(is_open).alias("open"))
-            self._rewrite(state, name, [], rows.repartition("bucket", versions.columns[0]))
+            counted, is_open = Observation(), F.col("bucket") != B.CLOSED_BUCKET
+            versions = closed_versions(rows, HISTORY_FEEDS[name], state.buckets[name])
+            self._rewrite(state, name, [], versions.observe(counted, F.count_if(is_open).alias("open")))
             state.rows[name] = counted.get["open"]
 
     def replace_histories(self, found: dict[str, DataFrame]) -> Warehouse:
-        """Replace the dimension histories, by name, and keep all other tables."""
+        """Replace the dimension histories, by name, by those of the given silver rows, and keep all other tables."""
         state = deepcopy(self.current())
         state.run += 1
         self._store_histories(state, found)
@@ -321,7 +342,8 @@ class Warehouse:
         state = Run(before.run + 1, {k: v for k, v in before.folders.items() if k in DIMENSIONS},
                     {k: v for k, v in before.rows.items() if k in DIMENSIONS}, {},
                     {k: v for k, v in before.buckets.items() if k in DIMENSIONS})
-        self._load_silver(state, self.staging, first=True)
+        for entity, rows in self.staging.items():
+            self._fill_silver(state, entity, rows, one_load=True)
         self._replace_gold(state)
         self._finish(state)
         return self

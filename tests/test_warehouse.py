@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow.operators.compare import differing_rows
 from lodgeflow.operators.profile import column_profile
-from lodgeflow.plans import history_sql, model_sql, replay
+from lodgeflow.plans import builds, history_sql, model_sql, replay
 from lodgeflow.plans.warehouse import DIMENSIONS, ENTITIES, Warehouse
 from lodgeflow.sources.publish import write_table
 from lodgeflow.sources.staging import scan_source
@@ -58,6 +58,20 @@ def test_full_build_matches_one_pass_plan_and_sql(spark, staged_dir, scratch_dir
     assert counts["bronze_bookings"] == 13 and counts["silver_bookings"] == 9 and counts["obt"] == 9
 
 
+def test_first_build_writes_every_table_once(spark, staged_dir, scratch_dir):
+    wh = new_warehouse(spark, staged_dir, os.path.join(scratch_dir, "wh")).run_all()
+    assert [r.run for r in wh.records()] == [3]
+    for table in ("silver_bookings", "obt", "fact", "dim_bookings"):
+        assert os.listdir(os.path.join(scratch_dir, "wh", table)) == ["run-000003"]
+
+
+def test_newest_delivery_runs_alone_after_a_build_of_all(spark, staged_dir, scratch_dir):
+    stepwise = new_warehouse(spark, staged_dir, os.path.join(scratch_dir, "steps")).run_all(upto=2).run_all()
+    built = builds.warehouse(spark, staged_dir)
+    assert norm(builds.warehouse_incremental_run(spark, staged_dir).collect()) == norm(stepwise.last_changes().collect())
+    assert [r.run for r in built.records()] == [3] and [r.run for r in stepwise.records()] == [2, 3]
+
+
 def test_history_of_built_rows(spark, staged_dir, scratch_dir):
     wh = new_warehouse(spark, staged_dir, os.path.join(scratch_dir, "wh")).run_all()
     hosts = sorted((r.host_id, str(r.valid_from), str(r.valid_to)) for r in wh.dimension("dim_hosts").collect())
