@@ -30,6 +30,16 @@ def versions_from_feed(feed: DataFrame, key: str, ts: str) -> DataFrame:
     )
 
 
+#: Columns of a version that follow from its key and time, so they need not be stored or compared.
+DERIVED = ["scd_id", "updated_at", "valid_from"]
+
+
+def with_derived(stored: DataFrame, key: str, ts: str) -> DataFrame:
+    """Versions stored without the `DERIVED` columns, as a whole history."""
+    return stored.select(*[c for c in stored.columns if c != "valid_to"], version_id(key, ts).alias("scd_id"),
+                         F.col(ts).alias("updated_at"), F.col(ts).alias("valid_from"), "valid_to")
+
+
 def scd2_merge(open_versions: DataFrame | None, feed: DataFrame, key: str, ts: str) -> DataFrame:
     """Apply a feed to the open versions of a history.
 

@@ -21,7 +21,11 @@ def hot_keys(rows: DataFrame, key: str, rows_per_bucket: int) -> DataFrame:
     Only the ``MAX_HOT_KEYS`` most frequent ones count, so the table is small enough to be broadcast.  Any other key has
     less than that share of all rows.
     """
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return hottest(rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")), key, rows_per_bucket)
+
+
+def hottest(counts: DataFrame, key: str, rows_per_bucket: int) -> DataFrame:
+    """The `hot_keys` of rows that are counted already, as ``n`` per key."""
     return counts.where(F.col("n") > rows_per_bucket).orderBy(F.desc("n"), key).limit(MAX_HOT_KEYS).select(
         F.col(key).alias("_hot_key"), F.ceil(F.col("n") / F.lit(rows_per_bucket)).cast("int").alias("_buckets"))
 

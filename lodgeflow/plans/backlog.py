@@ -23,6 +23,7 @@ STILL_THERE = 2**31 - 1
 def silver_versions(bronze: DataFrame, entity: str, cast_mode: str = "round", buckets: int | None = None) -> DataFrame:
     """All rows that silver ever held, with the deliveries ``since`` and ``until`` (exclusive) which they were there.
 
+    ``after`` is the time of the key's next version.
     Rows are shuffled once, by key or, with a number of ``buckets``, by the key's ``bucket``, which is then added.
     """
     key = KEYS[entity]
@@ -32,8 +33,9 @@ def silver_versions(bronze: DataFrame, entity: str, cast_mode: str = "round", bu
         rows, keys = rows.withColumn("bucket", bucket_of(key, buckets)), [key, "bucket"]
     newest = latest_per_key(rows, [*keys, "delivery_no"], placed_by=keys[-1:])
     later = Window.partitionBy(*keys).orderBy("delivery_no")
-    newest = newest.withColumn("until", F.coalesce(F.lead("delivery_no").over(later), F.lit(STILL_THERE)))
-    return models.silver_rows(entity, newest, cast_mode, F.col("delivery_no").alias("since"), F.col("until"),
+    newest = newest.select("*", F.coalesce(F.lead("delivery_no").over(later), F.lit(STILL_THERE)).alias("until"),
+                           F.lead("created_at").over(later).alias("after"))
+    return models.silver_rows(entity, newest, cast_mode, F.col("delivery_no").alias("since"), F.col("until"), F.col("after"),
                               *[F.col(c) for c in keys[1:]])
 
 
@@ -47,13 +49,23 @@ def _reached(versions: DataFrame, key: str, spans: DataFrame, how: str = "left_s
 
 
 def _spans(rows: DataFrame, to: str) -> DataFrame:
-    """Distinct times in which any row leads to a key; there are few per key, however many rows name it."""
-    return rows.select(F.col(to).alias("to"), "since", "until").where(F.col("to").isNotNull()).distinct()
+    """Times in which any row leads to a key.  Of those that end together, the longest one covers all."""
+    return rows.where(F.col(to).isNotNull()).groupBy(F.col(to).alias("to"), "until").agg(
+        F.min("since").alias("since"), F.count(F.lit(1)).alias("n"))
 
 
-def reached_versions(versions: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The versions that each dimension history has after all deliveries were run in order, from the `silver_versions`."""
-    named = _spans(versions["bookings"], "listing_id")
+def named_listings(bookings: DataFrame) -> DataFrame:
+    """When bookings lead to each listing ``to``, and how many (``n``) do so until then, from their `silver_versions`."""
+    return _spans(bookings, "listing_id")
+
+
+def reached_versions(versions: dict[str, DataFrame], named: DataFrame) -> dict[str, DataFrame]:
+    """The versions that each dimension history has after all deliveries were run in order.
+
+    Takes the `silver_versions` and the `named_listings`.  The next version of a listing or host may never be reached, so
+    only bookings keep the time ``after`` which they were replaced.
+    """
+    versions = versions | {e: versions[e].drop("after") for e in ("listings", "hosts")}
     pairs = _reached(versions["listings"].select("listing_id", "host_id", "since", "until"), "listing_id", named, "inner")
     led = pairs.select("v.host_id", F.greatest("v.since", "s.since").alias("since"), F.least("v.until", "s.until").alias("until"))
     return {"dim_bookings": versions["bookings"], "dim_listings": _reached(versions["listings"], "listing_id", named),
@@ -63,15 +75,16 @@ def reached_versions(versions: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def closed_versions(rows: DataFrame, columns: list[str], buckets: int) -> DataFrame:
     """Silver rows, one per key and time, as versions of a history, each closed by the key's next one.
 
-    Open versions have the ``bucket`` of their key.  Rows are shuffled and sorted by it before the ids and times of
-    the versions make them several times as long.
+    Open versions have the ``bucket`` of their key.  Rows that know the time ``after`` which the next one holds lie by
+    bucket already and are not shuffled.
     """
     key, ts = columns[0], columns[-1]
-    feed = rows.select(*columns[:-1], F.col("created_at").alias(ts), bucket_of(key, buckets).alias("bucket"))
-    after = F.lead(ts).over(Window.partitionBy("bucket", key).orderBy(ts))
-    dated = feed.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).repartition("bucket").withColumn("after", after)
-    place = F.when(F.col("after").isNull(), F.col("bucket")).otherwise(CLOSED_BUCKET)
-    dated = dated.withColumn("bucket", place).sortWithinPartitions("bucket")
+    known = [c for c in rows.columns if c == "after"]
+    dated = rows.select(*columns[:-1], F.col("created_at").alias(ts), bucket_of(key, buckets).alias("bucket"), *known).where(
+        F.col(key).isNotNull() & F.col(ts).isNotNull())
+    if not known:
+        dated = dated.repartition("bucket").withColumn("after", F.lead(ts).over(Window.partitionBy("bucket", key).orderBy(ts)))
+    dated = dated.withColumn("bucket", F.when(F.col("after").isNull(), F.col("bucket")).otherwise(CLOSED_BUCKET))
     return versions_from_feed(dated, key, ts).withColumn("valid_to", F.coalesce("after", "valid_to")).drop("after")
 
 

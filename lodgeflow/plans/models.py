@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow.functions import expressions as E
 from lodgeflow.operators.dedup import latest_per_key
-from lodgeflow.operators.joins import JoinSpec, hot_keys, join_chain
+from lodgeflow.operators.joins import JoinSpec, hot_keys, hottest, join_chain
 from lodgeflow.sources.schemas import FACT_COLUMNS, HISTORY_FEEDS, KEYS, OBT_COLUMNS
 
 
@@ -82,7 +82,8 @@ def silver_rows(entity: str, newest: DataFrame, cast_mode: str = "round", *more:
 ROWS_PER_TASK = 1_000_000
 
 
-def obt(bookings: DataFrame, listings: DataFrame, hosts: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def obt(bookings: DataFrame, listings: DataFrame, hosts: DataFrame, rows_per_task: int = ROWS_PER_TASK,
+        counts: DataFrame | None = None) -> DataFrame:
     """The one big table: one row per silver booking, 27 columns.
 
     Listings left-join their host first, and bookings then left-join the result on
@@ -91,13 +92,15 @@ def obt(bookings: DataFrame, listings: DataFrame, hosts: DataFrame, rows_per_tas
 
     A listing with more than ``rows_per_task`` bookings is split over one join task per that
     many rows by a hash of the booking id, and its one row is copied to each of them.
-    Bookings without a listing are spread by the same hash.
+    Bookings without a listing are spread by the same hash.  ``counts`` has the bookings of each listing as ``n``, if
+    they are known.
     """
+    hot = hot_keys(bookings, "listing_id", rows_per_task) if counts is None else hottest(counts, "listing_id", rows_per_task)
     listed = with_hosts(listings, hosts)
     return join_chain([
         JoinSpec(bookings, "b", {c: c for c in bookings.columns}),
         JoinSpec(listed, "d", {c: c for c in listed.columns if c != "listing_id"}, join_on=("b.listing_id", "listing_id"),
-                 hot=hot_keys(bookings, "listing_id", rows_per_task), spread_by="b.booking_id"),
+                 hot=hot, spread_by="b.booking_id"),
     ]).select(*OBT_COLUMNS)
 
 

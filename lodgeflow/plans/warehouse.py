@@ -25,16 +25,18 @@ from pyspark.sql import functions as F
 
 from lodgeflow.operators import buckets as B
 from lodgeflow.operators.dedup import latest_per_key
-from lodgeflow.operators.history import versions_from_feed
+from lodgeflow.operators.history import DERIVED, versions_from_feed, with_derived
 from lodgeflow.operators.incremental import incremental_append, replay_loads
 from lodgeflow.plans import models
-from lodgeflow.plans.backlog import STILL_THERE, closed_versions, reached_versions, silver_versions
+from lodgeflow.plans.backlog import STILL_THERE, closed_versions, named_listings, reached_versions, silver_versions
 from lodgeflow.sources.schemas import FACT_COLUMNS, HISTORY_FEEDS, HISTORY_SCHEMAS, KEYS, OBT_SCHEMA, SILVER_SCHEMAS, STAGING_SCHEMAS
 
 ENTITIES = ("bookings", "listings", "hosts")
 DIMENSIONS = tuple(models.DIMENSION_FEEDS)
 SCHEMAS = ({f"bronze_{e}": STAGING_SCHEMAS[e] for e in ENTITIES} | {f"silver_{e}": SILVER_SCHEMAS[e] for e in ENTITIES}
            | {"obt": OBT_SCHEMA, "fact": type(OBT_SCHEMA)([OBT_SCHEMA[c] for c in FACT_COLUMNS])} | HISTORY_SCHEMAS)
+#: Columns as stored.  What follows from the other columns of a history is added when it is read.
+STORED = {t: type(s)([f for f in s if t not in DIMENSIONS or f.name not in DERIVED]) for t, s in SCHEMAS.items()}
 #: Compression of stored tables.
 CODEC = "zstd"
 #: Tables of the build report, in layer order.
@@ -124,7 +126,10 @@ class Warehouse:
         folders = [f for part, f in state.folders.get(name, {}).items() if parts is None or part in parts]
         if not folders:
             return self.spark.createDataFrame([], SCHEMAS[name])
-        return self.spark.read.schema(SCHEMAS[name]).parquet(*folders)
+        stored = self.spark.read.schema(STORED[name]).parquet(*folders)
+        if name not in DIMENSIONS:
+            return stored
+        return with_derived(stored, models.DIMENSION_FEEDS[name]["key"], models.DIMENSION_FEEDS[name]["updated_at"])
 
     def bronze(self, entity: str) -> DataFrame:
         return self.table(f"bronze_{entity}")
@@ -155,9 +160,7 @@ class Warehouse:
         if changed:
             silver = {e: self._read(state, f"silver_{e}") for e in ENTITIES}
             reached = models.reached_listings(silver, changed)
-            folder = self._write(reached, state, "reached")
-            reached = self.spark.read.schema(reached.schema).parquet(*folder.values())
-            self._superseded.update(folder.values())
+            reached = self._set_aside(reached, state, "reached")
             feeds = {name: models.dimension_feed(reached, name) for name in ("dim_listings", "dim_hosts")}
             if "bookings" in changed:
                 feeds["dim_bookings"] = models.dimension_feed(changed["bookings"], "dim_bookings")
@@ -168,15 +171,22 @@ class Warehouse:
         self._finish(state)
         return state
 
+    def _set_aside(self, df: DataFrame, state: Run, name: str) -> DataFrame:
+        """Keep an interim result that several tables need until the run ends."""
+        folder = self._write(df, state, name)
+        self._superseded.update(folder.values())
+        return self.spark.read.schema(df.schema).parquet(*folder.values())
+
     def _write(self, df: DataFrame, state: Run, table: str, bucketed: bool = False) -> dict[str, str]:
         """Write the run's folder of a table; returns its folders by bucket, or the one folder by run."""
         folder = f"{self.root}/{table}/run-{state.run:06d}"
+        df = df.drop(*DERIVED) if table in DIMENSIONS else df
         if not bucketed:
             df.write.mode("overwrite").option("compression", CODEC).parquet(folder)
             written = {str(state.run): folder}
         else:
             df.write.mode("overwrite").option("compression", CODEC).partitionBy("bucket").parquet(folder)
-            files = self.spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles()
+            files = self.spark.read.schema(STORED[table]).parquet(folder).inputFiles()
             names = {f.rsplit("/", 2)[1] for f in files if "bucket=" in f.rsplit("/", 2)[1]}
             written = {n.removeprefix("bucket="): f"{folder}/{n}" for n in names}
         self._written.update(written.values())
@@ -241,12 +251,12 @@ class Warehouse:
         state.rows[table] = state.rows.get(table, 0) + counted.get["inserted"]
         state.replaced[table] = counted.get["replaced"]
 
-    def _replace_gold(self, state: Run) -> None:
-        """Build the one big table and the fact table from silver.
+    def _replace_gold(self, state: Run, counts: DataFrame | None = None) -> None:
+        """Build the one big table and the fact table from silver, given the bookings of each listing if they are counted.
 
         The join leaves rows of a listing side by side, so its attributes take hardly any space in the files.
         """
-        obt = models.obt(*[self._read(state, f"silver_{e}") for e in ENTITIES])
+        obt = models.obt(*[self._read(state, f"silver_{e}") for e in ENTITIES], counts=counts)
         state.folders["obt"] = self._write(obt, state, "obt")
         state.folders["fact"] = self._write(models.fact(self._read(state, "obt")), state, "fact")
         state.rows["obt"] = state.rows["fact"] = state.rows.get("silver_bookings", 0)
@@ -254,8 +264,9 @@ class Warehouse:
     def _merge_history(self, state: Run, name: str, feed: DataFrame, touched: list[str]) -> None:
         """Merge a feed of changed keys into the open versions of a history."""
         spec, counted = models.DIMENSION_FEEDS[name], Observation()
-        rows = B.merged_versions(self._read(state, name, touched), versions_from_feed(feed, spec["key"], spec["updated_at"]),
-                                 spec["key"], state.buckets[name])
+        old, fresh = (df.drop("scd_id", "valid_from") for df in (
+            self._read(state, name, touched), versions_from_feed(feed, spec["key"], spec["updated_at"])))
+        rows = B.merged_versions(old, fresh, spec["key"], state.buckets[name])
         self._rewrite(state, name, touched, rows.observe(counted, F.count_if("added").alias("added")).drop("added"))
         state.rows[name] = state.rows.get(name, 0) + counted.get["added"]
 
@@ -286,8 +297,9 @@ class Warehouse:
         state = Run(upto, offered=last)
         offered = {e: replay_loads(df.where(F.col("delivery_no") <= upto)) for e, df in self.staging.items()}
         versions = {e: self._fill_silver(state, e, rows) for e, rows in offered.items()}
-        self._replace_gold(state)
-        self._store_histories(state, reached_versions(versions))
+        named = self._set_aside(named_listings(versions["bookings"]), state, "named")
+        self._replace_gold(state, named.where(F.col("until") == STILL_THERE).select(F.col("to").alias("listing_id"), "n"))
+        self._store_histories(state, reached_versions(versions, named))
         self._finish(state)
 
     def _fill_silver(self, state: Run, entity: str, offered: DataFrame, one_load: bool = False) -> DataFrame:
@@ -311,11 +323,18 @@ class Warehouse:
         versions = versions.drop("bucket")
         return self.spark.read.schema(versions.schema).parquet(*written.values()) if written else versions
 
+    def _history_buckets(self, state: Run, name: str) -> int:
+        return B.bucket_count(state.rows.get(f"silver_{name.removeprefix('dim_')}", 0), self.rows_per_bucket)
+
+    def history_buckets(self) -> dict[str, int]:
+        """Buckets that a whole history of the present silver tables is stored in."""
+        return {name: self._history_buckets(self.current(), name) for name in DIMENSIONS}
+
     def _store_histories(self, state: Run, found: dict[str, DataFrame]) -> None:
         """Write whole histories, from the silver rows of their versions, in place of those of the state."""
         for name, rows in found.items():
             state.folders[name] = {}
-            state.buckets[name] = B.bucket_count(state.rows.get(f"silver_{name.removeprefix('dim_')}", 0), self.rows_per_bucket)
+            state.buckets[name] = self._history_buckets(state, name)
             counted, is_open = Observation(), F.col("bucket") != B.CLOSED_BUCKET
             versions = closed_versions(rows, HISTORY_FEEDS[name], state.buckets[name])
             self._rewrite(state, name, [], versions.observe(counted, F.count_if(is_open).alias("open")))

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from lodgeflow.operators.compare import differing_rows
 from lodgeflow.operators.profile import column_profile
 from lodgeflow.plans import builds, history_sql, model_sql, replay
+from lodgeflow.plans.backlog import closed_versions, silver_versions
 from lodgeflow.plans.warehouse import DIMENSIONS, ENTITIES, Warehouse
 from lodgeflow.sources.publish import write_table
+from lodgeflow.sources.schemas import HISTORY_FEEDS
 from lodgeflow.sources.staging import scan_source
 from tests.builders import write_staged
 
@@ -155,3 +157,16 @@ def test_column_profile(spark, scratch_dir):
     assert found["flag"] == (2, 30000, 10000, 2) and found["text"] == (3, 30000, 0, 2)
     assert abs(found["id"][3] - 30000) < 1500 and os.path.isdir(os.path.join(scratch_dir, "gold", "t"))
     assert [r.distinct_values for r in column_profile(stored.limit(0)).collect()] == [0, 0, 0]
+
+
+def test_booking_history_follows_from_stored_versions_without_a_shuffle(spark, staged_dir, scratch_dir):
+    wh = new_warehouse(spark, staged_dir, os.path.join(scratch_dir, "wh")).run_all()
+    [folder] = {os.path.dirname(f) for f in wh.current().folders["dim_bookings"].values()}
+    stored = spark.read.parquet(folder)
+    assert not {"scd_id", "updated_at", "valid_from"} & set(stored.columns)
+    versions = silver_versions(wh.bronze("bookings"), "bookings", buckets=2)
+    path = os.path.join(scratch_dir, "versions")
+    versions.write.parquet(path)
+    history = closed_versions(spark.read.parquet(path), HISTORY_FEEDS["dim_bookings"], 2).drop("bucket")
+    assert "Exchange" not in history._jdf.queryExecution().executedPlan().toString()
+    assert norm(history.collect()) == norm(wh.dimension("dim_bookings").collect())
