@@ -103,7 +103,10 @@ def transitions(history: DataFrame, key: str, attr: str, order_by: str = "valid_
 
 
 def corrected_versions(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Versions of a rebuilt history that the old one lacks (``added``) or holds with other values (``changed``)."""
+    """Versions of a rebuilt history that the old one lacks (``added``) or holds with other values (``changed``).
+
+    Versions are matched by key and time, so what follows from these is equal and takes no part in the shuffle.
+    """
     key = old.columns[0]
-    named = [h.withColumn("version", F.struct(F.col(key).alias("record_id"), "valid_from")) for h in (old, new)]
+    named = [h.withColumn("version", F.struct(F.col(key).alias("record_id"), "valid_from")).drop(*DERIVED) for h in (old, new)]
     return differing_rows(*named, "version", "valid_to").select("record_id.*", "change", "valid_to_before", "valid_to_after")

@@ -88,12 +88,18 @@ def closed_versions(rows: DataFrame, columns: list[str], buckets: int) -> DataFr
     return versions_from_feed(dated, key, ts).withColumn("valid_to", F.coalesce("after", "valid_to")).drop("after")
 
 
-def staged_versions(staging: dict[str, DataFrame], cast_mode: str = "round") -> dict[str, DataFrame]:
-    """Versions of all staged keys for each history, one per timestamp, whichever delivery brought it and however late."""
+def staged_versions(staging: dict[str, DataFrame], buckets: dict[str, int], cast_mode: str = "round") -> dict[str, DataFrame]:
+    """Versions of all staged keys for each history, one per timestamp, whichever delivery brought it and however late.
+
+    They lie by the ``buckets`` of their history and know the time ``after`` which the next one holds.
+    """
     found = {}
     for name in HISTORY_FEEDS:
         entity = name.removeprefix("dim_")
         key = KEYS[entity]
         dated = staging[entity].drop("delivery_no", "source_file").where(F.col("created_at").isNotNull())
-        found[name] = models.silver_rows(entity, latest_per_key(dated, [key, "created_at"], placed_by=[key]), cast_mode)
+        placed = dated.withColumn("bucket", bucket_of(key, buckets[name]))
+        newest = latest_per_key(placed, [key, "bucket", "created_at"], placed_by=["bucket"])
+        after = F.lead("created_at").over(Window.partitionBy(key, "bucket").orderBy("created_at"))
+        found[name] = models.silver_rows(entity, newest.withColumn("after", after), cast_mode, F.col("after"))
     return found

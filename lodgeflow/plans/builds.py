@@ -112,10 +112,13 @@ def history_full_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     rebuilt = fresh.fork(f"{wh.root}-histories-{wh.current().run}")
     if rebuilt.current().run == fresh.current().run:
         found = {}
-        for name, versions in staged_versions(wh.staging).items():
+        for name, versions in staged_versions(wh.staging, rebuilt.history_buckets()).items():
             key = versions.columns[0]
-            covered = wh.dimension(name).select(key).unionByName(fresh.obt().select(key)).distinct()
-            found[name] = versions.join(covered, key, "left_semi")
+            # The refreshed one big table holds every staged booking.
+            if name != "dim_bookings":
+                covered = wh.dimension(name).select(key).unionByName(fresh.obt().select(key)).distinct()
+                versions = versions.join(covered, key, "left_semi").drop("after")
+            found[name] = versions
         rebuilt.replace_histories(found)
     return reduce(DataFrame.unionByName, [H.corrected_versions(wh.dimension(d), rebuilt.dimension(d)).select(
         F.lit(d).alias("dimension"), "*") for d in DIMENSIONS])

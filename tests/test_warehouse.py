@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgeflow.operators.compare import differing_rows
+from lodgeflow.operators.history import corrected_versions
 from lodgeflow.operators.profile import column_profile
 from lodgeflow.plans import builds, history_sql, model_sql, replay
 from lodgeflow.plans.backlog import closed_versions, silver_versions
@@ -170,3 +171,12 @@ def test_booking_history_follows_from_stored_versions_without_a_shuffle(spark, s
     history = closed_versions(spark.read.parquet(path), HISTORY_FEEDS["dim_bookings"], 2).drop("bucket")
     assert "Exchange" not in history._jdf.queryExecution().executedPlan().toString()
     assert norm(history.collect()) == norm(wh.dimension("dim_bookings").collect())
+
+
+def test_corrected_versions_are_found_without_their_ids(spark, staged_dir, scratch_dir):
+    wh = new_warehouse(spark, staged_dir, os.path.join(scratch_dir, "wh")).run_all()
+    history = wh.dimension("dim_hosts")
+    later = history.withColumn("host_name", F.when(F.col("host_id") == 3, "Renamed").otherwise(F.col("host_name")))
+    found = corrected_versions(history.where("host_id <> 2"), later)
+    assert "md5" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.record_id, r.change) for r in found.collect()} == {(2, "added"), (3, "changed")}
