@@ -8,7 +8,7 @@ older than it, or without a timestamp.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.expressions import MARK_FLOOR, ts_literal
@@ -30,6 +30,16 @@ def incremental_append(source: DataFrame, target: DataFrame | None, ts: str = "c
     return source.where(F.col(ts) > high_water_mark(target, ts).scalar())
 
 
+def depends_on(source: DataFrame, batch_no: int, batch: str = "delivery_no", ts: str = "created_at") -> Column:
+    """Condition for the rows that loading ``source`` with or without one batch may treat differently.
+
+    The batch itself appends rows above the mark of the earlier ones.  Later batches skip rows for its sake only up to its
+    largest timestamp.
+    """
+    low, high = (high_water_mark(source.where(c), ts).scalar() for c in (F.col(batch) < batch_no, F.col(batch) <= batch_no))
+    return F.coalesce((F.col(ts) > low) & (F.col(ts) <= high), F.lit(True))
+
+
 FIRST_RUN = 1
 
 

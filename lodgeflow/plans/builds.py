@@ -10,11 +10,12 @@ from __future__ import annotations
 import hashlib
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.operators import history as H
 from lodgeflow.operators.compare import differing_rows
+from lodgeflow.operators.incremental import depends_on
 from lodgeflow.operators.profile import column_profile
 from lodgeflow.plans.backlog import staged_versions
 from lodgeflow.plans.warehouse import DIMENSIONS, ENTITIES, Warehouse
@@ -75,10 +76,11 @@ def refreshed_warehouse(wh: Warehouse) -> Warehouse:
     return fresh.refresh() if fresh.current().run == wh.current().run else fresh
 
 
-def _silver_differences(old: Warehouse, new: Warehouse, **changes: str) -> DataFrame:
-    """Current records that differ between two warehouses."""
+def _silver_differences(old: Warehouse, new: Warehouse, within: dict[str, Column] | None = None, **changes: str) -> DataFrame:
+    """Current records that differ between two warehouses, which they can only ``within`` a condition by entity."""
     return reduce(DataFrame.unionByName, [
-        differing_rows(old.silver(e), new.silver(e), KEYS[e], "created_at", **changes).select(F.lit(e).alias("table_name"), "*")
+        differing_rows(old.silver(e), new.silver(e), KEYS[e], "created_at", within=(within or {}).get(e), **changes).select(
+            F.lit(e).alias("table_name"), "*")
         for e in ENTITIES])
 
 
@@ -99,7 +101,8 @@ def delivery_rollback(spark: SparkSession, sf_dir: str, delivery: int = FAULTY_D
     """
     wh = warehouse(spark, sf_dir)
     others = {e: df.where(F.col("delivery_no") != delivery) for e, df in wh.staging.items()}
-    return _silver_differences(wh, Warehouse(spark, f"{wh.root}-without-{delivery}", others).run_all())
+    within = {e: depends_on(df, delivery) for e, df in wh.staging.items()}
+    return _silver_differences(wh, Warehouse(spark, f"{wh.root}-without-{delivery}", others).run_all(), within)
 
 
 def history_full_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -29,6 +29,8 @@ from lodgeflow.operators.history import DERIVED, versions_from_feed, with_derive
 from lodgeflow.operators.incremental import incremental_append, replay_loads
 from lodgeflow.plans import models
 from lodgeflow.plans.backlog import STILL_THERE, closed_versions, named_listings, reached_versions, silver_versions
+from lodgeflow.session import shuffles_removed
+from lodgeflow.sources.publish import CODEC
 from lodgeflow.sources.schemas import FACT_COLUMNS, HISTORY_FEEDS, HISTORY_SCHEMAS, KEYS, OBT_SCHEMA, SILVER_SCHEMAS, STAGING_SCHEMAS
 
 ENTITIES = ("bookings", "listings", "hosts")
@@ -37,8 +39,6 @@ SCHEMAS = ({f"bronze_{e}": STAGING_SCHEMAS[e] for e in ENTITIES} | {f"silver_{e}
            | {"obt": OBT_SCHEMA, "fact": type(OBT_SCHEMA)([OBT_SCHEMA[c] for c in FACT_COLUMNS])} | HISTORY_SCHEMAS)
 #: Columns as stored.  What follows from the other columns of a history is added when it is read.
 STORED = {t: type(s)([f for f in s if t not in DIMENSIONS or f.name not in DERIVED]) for t, s in SCHEMAS.items()}
-#: Compression of stored tables.
-CODEC = "zstd"
 #: Tables of the build report, in layer order.
 BUILT_TABLES = [t for t in SCHEMAS if t not in DIMENSIONS]
 
@@ -181,11 +181,12 @@ class Warehouse:
         """Write the run's folder of a table; returns its folders by bucket, or the one folder by run."""
         folder = f"{self.root}/{table}/run-{state.run:06d}"
         df = df.drop(*DERIVED) if table in DIMENSIONS else df
+        writer = df.write.mode("overwrite").option("compression", CODEC)
+        with shuffles_removed(self.spark):
+            (writer.partitionBy("bucket") if bucketed else writer).parquet(folder)
         if not bucketed:
-            df.write.mode("overwrite").option("compression", CODEC).parquet(folder)
             written = {str(state.run): folder}
         else:
-            df.write.mode("overwrite").option("compression", CODEC).partitionBy("bucket").parquet(folder)
             files = self.spark.read.schema(STORED[table]).parquet(folder).inputFiles()
             names = {f.rsplit("/", 2)[1] for f in files if "bucket=" in f.rsplit("/", 2)[1]}
             written = {n.removeprefix("bucket="): f"{folder}/{n}" for n in names}

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +33,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove what each write within has shuffled as soon as it ends.
+
+    Otherwise shuffle files stay on the disks until the driver happens to collect its garbage, so a job that writes many
+    tables needs room for the shuffles of all of them.
+    """
+    before = spark.conf.get(_REMOVE_SHUFFLES, None)
+    spark.conf.set(_REMOVE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_REMOVE_SHUFFLES) if before is None else spark.conf.set(_REMOVE_SHUFFLES, before)
+
+
 def input_fingerprint(*paths: str, salt: str = "") -> str:
     """Short digest naming a set of inputs, so stored state built from them can be reused.
 

@@ -4,6 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from lodgeflow.session import shuffles_removed
+
+#: Compression of stored tables.
+CODEC = "zstd"
+
+
+def _write(df: DataFrame, path: str) -> None:
+    with shuffles_removed(df.sparkSession):
+        df.write.mode("overwrite").option("compression", CODEC).parquet(path)
+
 
 def write_table(df: DataFrame, root: str, name: str, layer: str | None = None) -> DataFrame:
     """Create or replace a table in the folder of its layer under ``root``, and return it as stored.
@@ -13,7 +23,7 @@ def write_table(df: DataFrame, root: str, name: str, layer: str | None = None) -
     """
     path = f"{root.rstrip('/')}/{(layer or 'default').strip()}/{name}"
     named = df.toDF(*[c.lower() for c in df.columns])
-    named.write.mode("overwrite").parquet(path)
+    _write(named, path)
     return df.sparkSession.read.schema(named.schema).parquet(path)
 
 
@@ -25,5 +35,5 @@ def stored_once(df: DataFrame, path: str) -> DataFrame:
     context = df.sparkSession.sparkContext
     mark = context._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
     if not mark.getFileSystem(context._jsc.hadoopConfiguration()).exists(mark):
-        df.write.mode("overwrite").parquet(path)
+        _write(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from lodgeflow.operators.compare import differing_rows
 from lodgeflow.operators.history import corrected_versions
+from lodgeflow.operators.incremental import depends_on
 from lodgeflow.operators.profile import column_profile
 from lodgeflow.plans import builds, history_sql, model_sql, replay
 from lodgeflow.plans.backlog import closed_versions, silver_versions
 from lodgeflow.plans.warehouse import DIMENSIONS, ENTITIES, Warehouse
 from lodgeflow.sources.publish import write_table
-from lodgeflow.sources.schemas import HISTORY_FEEDS
+from lodgeflow.sources.schemas import HISTORY_FEEDS, KEYS
 from lodgeflow.sources.staging import scan_source
 from tests.builders import write_staged
 
@@ -151,6 +152,28 @@ def test_refresh_repairs_what_the_mark_kept_out(spark, staged_dir, scratch_dir):
     assert fresh.bronze("bookings").count() == wh.staging["bookings"].count()
 
 
+def test_shuffles_of_a_build_are_removed(spark, staged_dir, scratch_dir):
+    def shuffled():
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+        return {name for name in blocks.mkString(" ").split() if name.startswith("shuffle_")}
+
+    before = shuffled()
+    new_warehouse(spark, staged_dir, os.path.join(scratch_dir, "wh")).run_all()
+    assert not shuffled() - before
+
+
+def test_only_disputed_rows_are_compared_whole(spark, staged_dir, scratch_dir):
+    staging = {e: scan_source(spark, staged_dir, e) for e in ENTITIES}
+    whole = Warehouse(spark, os.path.join(scratch_dir, "all"), staging).run_all()
+    for batch in (1, 2, 3):
+        others = {e: df.where(F.col("delivery_no") != batch) for e, df in staging.items()}
+        without = Warehouse(spark, os.path.join(scratch_dir, f"without-{batch}"), others).run_all()
+        for e in ENTITIES:
+            args = whole.silver(e), without.silver(e), KEYS[e], "created_at"
+            found = differing_rows(*args, within=depends_on(staging[e], batch))
+            assert norm(found.collect()) == norm(differing_rows(*args).collect())
+
+
 def test_column_profile(spark, scratch_dir):
     rows = spark.range(30000).selectExpr("id AS Id", "if(id % 3 = 0, null, id % 2 = 0) AS flag", "if(id < 9, '', ' ') AS text")
     stored = write_table(rows, scratch_dir, "t", " gold ")
