@@ -19,9 +19,11 @@ SPAN = ("since", "until")
 
 def with_absence(versions: DataFrame, key: str) -> DataFrame:
     """Versions marked as ``known``, and one row without attributes for the deliveries before a key's first version."""
-    first = versions.groupBy(key).agg(F.min("since").alias("until"))
-    absent = first.select(key, "until", F.lit(0).alias("since"), F.lit(False).alias("known"))
-    return versions.withColumn("known", F.lit(True)).unionByName(absent, allowMissingColumns=True)
+    first, known = F.min("since").over(Window.partitionBy(key)), F.col("known")
+    marked = versions.withColumn("first", first).withColumn("known", F.explode(
+        F.when(F.col("since") == F.col("first"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))))
+    absent = {"since": F.lit(0), "until": F.col("first")}
+    return marked.select(*[F.when(known, F.col(c)).otherwise(absent.get(c)).alias(c) for c in versions.columns if c != key], key, "known")
 
 
 def _during(left: str, right: str) -> Column:
@@ -53,17 +55,18 @@ def listing_states(listings: DataFrame, hosts: DataFrame) -> DataFrame:
     return _common_span(joined, "listing", "host")
 
 
-def obt_states(bookings: DataFrame, listed: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def obt_states(bookings: DataFrame, listed: DataFrame, rows_per_task: int = ROWS_PER_TASK, hot: DataFrame | None = None) -> DataFrame:
     """States of the one big table's rows: its columns, ``listing_known``, ``host_known``, ``since`` and ``until`` (exclusive).
 
     Takes the silver versions of bookings and the `listing_states`.  The states of a booking follow each other without a
-    gap.  Frequent listings are split over several tasks as in the one big table.
+    gap.  Frequent listings are split over several tasks as in the one big table; ``hot`` has them if they are known.
+    Further columns of both sides are kept.
     """
     joined = join_chain([
-        JoinSpec(bookings, "b", {c: c for c in SILVER_SCHEMAS["bookings"].names} | {f"{c}_booking": c for c in SPAN}),
+        JoinSpec(bookings, "b", {c: c for c in bookings.columns if c not in ("after", *SPAN)} | {f"{c}_booking": c for c in SPAN}),
         JoinSpec(listed, "d", {c: c for c in listed.columns if c not in ("listing_id", *SPAN)} | {f"{c}_listing": c for c in SPAN},
                  join_on=("b.listing_id", "listing_id"), also=_during("b", "d"),
-                 hot=hot_keys(bookings, "listing_id", rows_per_task), spread_by="b.booking_id"),
+                 hot=hot_keys(bookings, "listing_id", rows_per_task) if hot is None else hot, spread_by="b.booking_id"),
     ])
     return _common_span(joined, "booking", "listing")
 
@@ -73,22 +76,61 @@ def all_versions(bronze: dict[str, DataFrame], after: int = 0, cast_mode: str =
     return {e: silver_versions(df, e, cast_mode).where(F.col("until") > after) for e, df in bronze.items()}
 
 
-def change_feed(bronze: dict[str, DataFrame], after: int = 0) -> DataFrame:
+#: Columns of the one big table that follow from a booking's listing.
+LISTING_COLUMNS = [c for c in OBT_COLUMNS if c not in SILVER_SCHEMAS["bookings"].names]
+
+
+def _differing(columns: list[str], before: str) -> Column:
+    """Names of the columns whose values differ from those in the struct ``before``."""
+    return F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"{before}.{c}")), F.lit(c)) for c in columns]))
+
+
+def _with_changes(states: DataFrame, key: str, columns: list[str], name: str) -> DataFrame:
+    """States with the columns that differ from the key's state before (``<name>_changes``, NULL for its first one), the
+    delivery that began them (``<name>_since``), and the state ``before``."""
+    earlier = Window.partitionBy(key).orderBy("since")
+    compared = states.withColumn("before", F.lag(F.struct(*columns)).over(earlier))
+    return compared.withColumns({f"{name}_changes": F.when(F.col("before").isNotNull(), _differing(columns, "before")),
+                                 f"{name}_since": F.col("since")})
+
+
+def _with_left_listing(bookings: DataFrame, listed: DataFrame, hot: DataFrame) -> DataFrame:
+    """Versions of bookings with ``moved``, and for those that moved from another listing its state until then as ``left``."""
+    own = [c for c in bookings.columns if c != "before"]
+    moved = F.col("before").isNotNull() & ~F.col("before.listing_id").eqNullSafe(F.col("listing_id"))
+    versions = bookings.select(*own, moved.alias("moved"), F.when(moved, F.col("before.listing_id")).alias("left_id"))
+    states = listed.select("listing_id", *SPAN, F.struct(*LISTING_COLUMNS).alias("left"))
+    left = join_chain([
+        JoinSpec(versions.where("left_id is not null"), "m", {c: c for c in (*own, "moved")}),
+        JoinSpec(states, "p", {"left": "left"}, join_on=("m.left_id", "listing_id"), hot=hot, spread_by="m.booking_id",
+                 also=(F.col("p.since") < F.col("m.since")) & (F.col("m.since") <= F.col("p.until"))),
+    ])
+    others = versions.where("left_id is null").drop("left_id")
+    return others.unionByName(left, allowMissingColumns=True)
+
+
+def change_feed(bronze: dict[str, DataFrame], after: int = 0, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Rows of the one big table that each delivery later than ``after`` inserted or updated, as they stood after it.
 
     ``changed_columns`` names the columns that an update changed.  A version that repeats all values is no change.
+    Bookings and listings are each compared with their own state before, so the wide rows of both are not shuffled.
     """
     versions = all_versions(bronze, after)
-    states = obt_states(versions["bookings"], listing_states(versions["listings"], versions["hosts"]))
-    row = F.struct(*OBT_COLUMNS)
-    before = F.lag("row").over(Window.partitionBy("row.booking_id").orderBy("since"))
-    compared = states.select("since", row.alias("row")).withColumn("before", before)
-    differing = F.array_compact(F.array(*[
-        F.when(~F.col(f"row.{c}").eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in OBT_COLUMNS]))
-    is_new = F.col("before").isNull()
-    found = compared.where(F.col("since") > after).select(
+    listed = listing_states(versions["listings"], versions["hosts"])
+    bookings = _with_changes(versions["bookings"].drop("after"), "booking_id", SILVER_SCHEMAS["bookings"].names, "booking")
+    hot = hot_keys(versions["bookings"], "listing_id", rows_per_task)
+    states = obt_states(_with_left_listing(bookings, listed, hot),
+                        _with_changes(listed, "listing_id", LISTING_COLUMNS, "listing").drop("before"), hot=hot)
+    none = F.array().cast("array<string>")
+    begins = F.col("since") == F.col("booking_since")
+    is_new = begins & F.col("booking_changes").isNull()
+    by_listing = F.when(begins & F.col("moved"), _differing(LISTING_COLUMNS, "left")).when(
+        F.col("since") == F.col("listing_since"), F.col("listing_changes"))
+    changed = F.when(is_new, none).otherwise(F.concat(
+        F.when(begins, F.col("booking_changes")).otherwise(none), F.coalesce(by_listing, none)))
+    found = states.where(F.col("since") > after).select(
         F.col("since").alias("delivery_no"), F.when(is_new, "insert").otherwise("update").alias("change"),
-        F.when(is_new, F.array().cast("array<string>")).otherwise(differing).alias("changed_columns"), "row.*")
+        changed.alias("changed_columns"), *OBT_COLUMNS)
     return found.where((F.col("change") == "insert") | (F.size("changed_columns") > 0))
 
 

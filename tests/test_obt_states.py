@@ -53,6 +53,12 @@ def test_feed_of_built_deliveries(spark, built):
     assert rows_of(change_feed(bronze, after=2).collect()) == [r for r in expected if r[0] == 3]
 
 
+def test_feed_compares_before_it_joins(spark, built):
+    feed = change_feed({e: replay.bronze(spark, built, e) for e in ENTITIES})
+    plan = feed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Window")  # so joined rows are not shuffled again
+
+
 def test_splitting_frequent_listings_keeps_every_state(spark):
     versions = all_versions({e: replay.bronze(spark, data_dir("odd"), e) for e in ENTITIES})
     listed = listing_states(versions["listings"], versions["hosts"])
