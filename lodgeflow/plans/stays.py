@@ -18,15 +18,24 @@ def occupancy(obt: DataFrame) -> DataFrame:
     """Nights taken per listing and month, nights taken more than once, and the share of the month that is taken.
 
     A booking takes ``nights_booked`` nights from its date on, also those of the next month.  Cancelled bookings and
-    rows without a listing, a date or a night count for nothing.
+    rows without a listing, a date or a night count for nothing.  The nights of a booking within a month are the bits of one
+    number, so a booking gives a row per month and not one per night.
     """
     cancelled = F.coalesce(F.lower(F.trim("booking_status")) == "cancelled", F.lit(False))
-    stays = obt.where("listing_id is not null and booking_date is not null and nights_booked >= 1").where(~cancelled)
-    nights = stays.select("listing_id", F.explode(F.sequence(
-        "booking_date", F.date_add("booking_date", F.col("nights_booked") - 1))).alias("night"))
-    taken = nights.groupBy("listing_id", "night").agg(F.count(F.lit(1)).alias("n"))
-    months = taken.groupBy("listing_id", F.last_day("night").alias("last")).agg(
-        F.count(F.lit(1)).cast("int").alias("booked_nights"), F.count_if(F.col("n") > 1).cast("int").alias("overbooked_nights"))
+    stays = obt.where("listing_id is not null and booking_date is not null and nights_booked >= 1").where(~cancelled).select(
+        "listing_id", F.col("booking_date").alias("first"), F.date_add("booking_date", F.col("nights_booked") - 1).alias("last"))
+    parts = stays.select("*", F.explode(F.expr("sequence(trunc(first, 'MM'), last, interval 1 month)")).alias("month")).select(
+        "listing_id", "month", F.greatest("first", "month").alias("first"), F.least("last", F.last_day("month")).alias("last"))
+    nights = parts.select("listing_id", "month", F.expr(
+        "shiftleft(shiftleft(1L, datediff(last, first) + 1) - 1, day(first) - 1)").alias("nights"))
+    # One shuffle serves both steps; the bookings of a frequent listing are spread by month.
+    same = nights.repartition("listing_id", "month").groupBy("listing_id", "month", "nights").agg(
+        (F.count(F.lit(1)) > 1).alias("repeated"))
+    taken = same.groupBy("listing_id", "month").agg(F.expr("""aggregate(collect_list(struct(nights, repeated)),
+        struct(0L as once, 0L as again), (found, stay) -> struct(found.once | stay.nights as once,
+            found.again | if(stay.repeated, stay.nights, found.once & stay.nights) as again))""").alias("taken"))
+    months = taken.select("listing_id", F.last_day("month").alias("last"), F.bit_count("taken.once").alias("booked_nights"),
+                          F.bit_count("taken.again").alias("overbooked_nights"))
     return months.select("listing_id", E.month_key("last").alias("month"), "booked_nights", "overbooked_nights",
                          (F.col("booked_nights") / F.dayofmonth("last")).alias("occupancy"))
 

@@ -22,6 +22,24 @@ def test_nights_count_once_in_their_own_month(spark):
     assert sorted(map(tuple, found.collect())) == [(5, "2024-02", 2, 0, 2 / 29), (5, "2024-03", 1, 1, 1 / 31)]
 
 
+def test_overlapping_stays_take_each_night_once(spark):
+    rows = [(1, 5, 1, day("2023-12-30"), 65, "confirmed", None), (2, 5, 1, day("2024-01-31"), 2, "", None),
+            (3, 6, 1, day("2024-01-01"), 31, "", None), (4, 6, 1, day("2024-01-01"), 31, "", None), (5, 6, 1, day("2024-01-31"), 1, "", None)]
+    found = stays.occupancy(spark.createDataFrame(rows, OBT))
+    assert sorted(map(tuple, found.collect())) == [
+        (5, "2023-12", 2, 0, 2 / 31), (5, "2024-01", 31, 1, 1.0), (5, "2024-02", 29, 1, 1.0), (5, "2024-03", 3, 0, 3 / 31),
+        (6, "2024-01", 31, 31, 1.0)]
+
+
+def test_stays_are_shuffled_once_and_not_by_night(spark):
+    rows = [(i, i, 1, day("2024-01-01"), 20, "", None) for i in range(50)]
+    found = stays.occupancy(spark.createDataFrame(rows, OBT))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("Initial Plan")[0]
+    assert final.count("Exchange hashpartitioning") == 1 and "night#" not in final
+
+
 def test_attributes_are_those_of_the_booking_date(spark):
     rows = [(1, 5, 8, day("2024-01-01"), 1, "", None), (2, 5, 8, day("2024-02-01"), 1, "", None), (3, 5, 8, day("2024-02-02"), 1, "", None),
             (4, 5, 8, None, 1, "", None), (5, None, None, day("2024-02-02"), 1, "", None), (6, 6, 9, day("2024-02-02"), 1, "", None),
