@@ -26,7 +26,7 @@ from lodgeflow.sources.schemas import KEYS
 from lodgeflow.sources.staging import scan_source
 
 # Bumped whenever the stored layout or a table's meaning changes, so old state is not reused.
-STATE_VERSION = "warehouse-4"
+STATE_VERSION = "warehouse-5"
 
 _OPEN: dict[tuple[str, str], Warehouse] = {}
 

@@ -8,6 +8,9 @@ never appends twice.  Versions are logged after they are written.
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,6 +21,7 @@ from lodgeflow.operators.dedup import latest_per_key
 from lodgeflow.operators.history import CLOSED, OPEN, scd2_merge
 from lodgeflow.operators.upsert import upsert
 from lodgeflow.plans import models
+from lodgeflow.session import shuffles_removed
 from lodgeflow.sources.schemas import KEYS, SILVER_SCHEMAS, STAGING_SCHEMAS
 from lodgeflow.streaming.deliveries import delivery_numbers, run_per_delivery
 from lodgeflow.streaming.state import VersionLog
@@ -89,7 +93,13 @@ class BronzeStream:
 
 class SilverStream:
     """Upsert the newest version of each key of every appended bronze delivery into a
-    stored silver table, one delivery per micro-batch."""
+    stored silver table, one delivery per micro-batch.
+
+    The table is stored in a few parts, of which a newer one replaces the keys of older ones.
+    A batch upserts its rows into the newest parts that are no larger than itself and leaves
+    larger ones as they are, so a row is rewritten a few times and not with every delivery.
+    The log notes the parts after each batch, oldest first, as deliveries with their size.
+    """
 
     def __init__(self, spark: SparkSession, bronze_root: str, root: str, entity: str = "bookings",
                  cast_mode: str = "round"):
@@ -97,32 +107,36 @@ class SilverStream:
         self.entity, self.cast_mode = entity, cast_mode
         self.log = VersionLog(spark, f"{self.root}/_versions")
 
-    def _version(self, v: int) -> str:
-        return f"{self.root}/run={v}"
+    def _parts(self, version: int | None) -> list[list[int]]:
+        return [] if version is None else json.loads(self.log.entries()[version])
+
+    def _rows(self, parts: list[list[int]]) -> DataFrame:
+        """The rows of some parts, each key as the newest of them has it."""
+        stored = [self.spark.read.schema(SILVER_SCHEMAS[self.entity]).parquet(f"{self.root}/run={d}") for d, _ in parts]
+        if len(stored) == 1:
+            return stored[0]
+        numbered = reduce(DataFrame.unionByName, [df.withColumn("part", F.lit(i)) for i, df in enumerate(stored)])
+        return latest_per_key(numbered, KEYS[self.entity], "part").drop("part")
 
     def apply(self, delivery: int, batch_id: int | None = None) -> None:
         batch = _partition(self.spark, self.bronze_root, delivery, STAGING_SCHEMAS[self.entity])
-        newest = latest_per_key(batch, KEYS[self.entity])
-        if self.entity == "listings":
-            src = models.project_silver_listings(newest, self.cast_mode)
-        else:
-            src = models.SILVER_PROJECTIONS[self.entity](newest)
-        prev = self.log.before(delivery)
-        target = None if prev is None else self.spark.read.schema(SILVER_SCHEMAS[self.entity]).parquet(self._version(prev))
-        upsert(target, src, KEYS[self.entity]).write.mode("overwrite").parquet(self._version(delivery))
-        self.log.add(delivery)
+        src = models.silver_rows(self.entity, latest_per_key(batch, KEYS[self.entity]), self.cast_mode)
+        parts, merged, size = self._parts(self.log.before(delivery)), [], batch.count()
+        while parts and parts[-1][1] <= size:
+            merged.insert(0, parts.pop())
+            size += merged[0][1]
+        table = upsert(self._rows(merged) if merged else None, src, KEYS[self.entity])
+        with shuffles_removed(self.spark):
+            table.write.mode("overwrite").parquet(f"{self.root}/run={delivery}")
+        self.log.add(delivery, json.dumps([*parts, [delivery, size]]))
 
     def run(self, deliveries: list[int]) -> "SilverStream":
         run_per_delivery(self.spark, deliveries, f"{self.root}/_checkpoint", self.apply)
         return self
 
     def result(self) -> DataFrame:
-        schema = SILVER_SCHEMAS[self.entity]
-        v = self.log.latest()
-        if v is None:
-            return self.spark.read.schema(schema).parquet(self.bronze_root).where(F.lit(False)).select(
-                *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
-        return self.spark.read.schema(schema).parquet(self._version(v))
+        parts = self._parts(self.log.latest())
+        return self._rows(parts) if parts else self.spark.createDataFrame([], SILVER_SCHEMAS[self.entity])
 
 
 HOST_HISTORY_COLUMNS = ["host_id", "host_name", "host_since", "is_superhost", "response_rate", "created_at"]

@@ -5,8 +5,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from lodgeflow.plans import replay
+from lodgeflow.sources.schemas import STAGING_SCHEMAS
 from lodgeflow.sources.staging import scan_source
 from lodgeflow.streaming.loads import BronzeStream, HostHistoryStream, SilverStream
 from tests.builders import HOSTS, write_staged
@@ -40,6 +42,24 @@ def test_bronze_and_silver_streams_resume_and_match_batch_loads(spark, staged_di
     assert norm(silver.result().collect()) == norm(replay.silver(spark, staged_dir, "bookings").collect())
 
 
+def test_silver_stream_rewrites_rows_a_few_times_only(spark, scratch_dir):
+    days = [dt.datetime(2024, 1, d) for d in range(1, 17)]
+    # Each delivery brings 20 new bookings and changes 5 of every earlier one.
+    rows = [(i, d, day) for d, day in enumerate(days, 1) for k in range(d) for i in range(20 * k, 20 * k + (20 if k == d - 1 else 5))]
+    staged = spark.createDataFrame(rows, "booking_id long, delivery_no int, created_at timestamp_ntz")
+    staged = staged.select(*[(F.col(f.name) if f.name in staged.columns else F.col("delivery_no") if f.name == "nights_booked"
+                              else F.lit(None)).cast(f.dataType).alias(f.name) for f in STAGING_SCHEMAS["bookings"]])
+    bronze = os.path.join(scratch_dir, "bronze")
+    staged.write.partitionBy("delivery_no").parquet(bronze)
+    silver = SilverStream(spark, bronze, os.path.join(scratch_dir, "silver")).run(list(range(1, 17)))
+    newest = {i: d for i, d, _ in rows}
+    assert {r.booking_id: r.nights_booked for r in silver.result().collect()} == newest and silver.result().count() == len(newest)
+    written = sum(spark.read.parquet(os.path.join(silver.root, f"run={d}")).count() for d in range(1, 17))
+    assert written < 2 * len(rows)
+    silver.apply(16)
+    assert silver.result().count() == len(newest)
+
+
 def brute_host_history(rows):
     """Per delivery, newest row per host, then the timestamp rule against the open version."""
     end = dt.datetime(9999, 12, 31)
