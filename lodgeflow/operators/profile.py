@@ -14,11 +14,11 @@ def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: its name and position, and its rows, NULLs and distinct non-NULL values.
 
     All columns are counted in one pass.  Distinct values go into mergeable sketches of a fixed size, so no value is
-    shuffled.  Sketches ignore empty texts, hence the letter in front.
+    shuffled.  They take 64-bit hashes of the values, which cost less than their texts.
     """
     counts = df.agg(F.count(F.lit(1)).alias("rows"), *[F.struct(
         F.count(c).alias("filled"),
-        F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), F.col(c).cast("string")), SKETCH_SIZE)).alias("distinct"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.when(F.col(c).isNotNull(), F.xxhash64(c)), SKETCH_SIZE)).alias("distinct"),
     ).alias(f"c{i}") for i, c in enumerate(df.columns)])
     return counts.select(F.inline(F.array(*[F.struct(
         F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"), F.col("rows").alias("row_count"),

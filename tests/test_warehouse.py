@@ -181,6 +181,8 @@ def test_column_profile(spark, scratch_dir):
     assert found["flag"] == (2, 30000, 10000, 2) and found["text"] == (3, 30000, 0, 2)
     assert abs(found["id"][3] - 30000) < 1500 and os.path.isdir(os.path.join(scratch_dir, "gold", "t"))
     assert [r.distinct_values for r in column_profile(stored.limit(0)).collect()] == [0, 0, 0]
+    # Values are hashed as they are stored; making texts of them took most of the time.
+    assert "as string" not in column_profile(stored)._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_booking_history_follows_from_stored_versions_without_a_shuffle(spark, staged_dir, scratch_dir):
